@@ -5,8 +5,6 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import as_column
-
 _MICROSECOND = datetime.timedelta(microseconds=1)
 _MICROSECONDS_PER_DAY = datetime.timedelta(days=1) // _MICROSECOND
 
@@ -18,12 +16,6 @@ def local_date(instant: Column | str, utc_offset: datetime.timedelta) -> Column:
     return F.date_from_unix_date((midnight / _MICROSECONDS_PER_DAY).cast("int"))
 
 
-def only_month_start(date: Column | str) -> Column:
-    """``date`` if it is the first of a month, otherwise null."""
-    date = as_column(date)
-    return F.when(F.dayofmonth(date) == 1, date)
-
-
 def calendar_parts(date: Column | str) -> dict[str, Column]:
     """Month, quarter and year of a date, by name."""
     return {"month": F.month(date), "quarter": F.quarter(date), "year": F.year(date)}

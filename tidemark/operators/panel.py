@@ -5,6 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 
 
+def distribute(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into all shuffle partitions, ahead of heavy work on few bytes.
+
+    Adaptive execution sizes partitions by bytes, and would fit every model on one core.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @dataclass(frozen=True)
 class Panel:
     """Names the columns that identify a series and the date column that orders it.
@@ -41,14 +49,15 @@ class Panel:
         """The rows of a series up to and including the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @property
+    def all_rows(self) -> WindowSpec:
+        """Like ``whole``, but evaluated in the same pass as the ordered frames beside it."""
+        return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def split_by(self, *keys: str) -> "Panel":
         """The same panel with each series divided further by ``keys``."""
         return Panel((*self.keys, *keys), self.time)
 
     def distribute(self, df: DataFrame) -> DataFrame:
-        """Shuffle by series into all shuffle partitions, ahead of heavy work on few bytes.
-
-        Adaptive execution sizes partitions by bytes, and would fit every model on one core.
-        """
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(partitions, *self.keys)
+        """:func:`distribute` by series."""
+        return distribute(df, *self.keys)

@@ -39,6 +39,16 @@ def performance(returns: DataFrame, by: Sequence[Column | str], *extra: Column)
     )
 
 
+def _moves(column: str, paired_with: str) -> Column:
+    """Aggregate: whether ``column`` varies over the rows where both columns have a value."""
+    return F.stddev_samp(F.when(F.col(paired_with).isNotNull(), F.col(column))) >= _MIN_DEVIATION
+
+
+def return_correlation(own: str, benchmark: str) -> Column:
+    """Aggregate: the correlation of two daily returns; null if either is constant."""
+    return F.when(_moves(own, benchmark) & _moves(benchmark, own), correlation(own, benchmark))
+
+
 def benchmark_stats(
     pairs: DataFrame, by: Sequence[Column | str], own: str, benchmark: str, *extra: Column
 ) -> DataFrame:
@@ -48,14 +58,12 @@ def benchmark_stats(
     and correlation.
     """
     active = F.col(own) - F.col(benchmark)
-    own_moves = F.stddev_samp(own) >= _MIN_DEVIATION
-    benchmark_moves = F.stddev_samp(benchmark) >= _MIN_DEVIATION
     stats = pairs.groupBy(*by).agg(
         F.count("*").alias("n_obs"),
         *extra,
         (finance.TRADING_DAYS * F.avg(active)).alias("excess_return"),
         finance.annualized_volatility(active).alias("tracking_error"),
-        F.when(benchmark_moves, F.regr_slope(own, benchmark)).alias("beta"),
-        F.when(own_moves & benchmark_moves, correlation(own, benchmark)).alias("correlation"),
+        F.when(_moves(benchmark, own), F.regr_slope(own, benchmark)).alias("beta"),
+        return_correlation(own, benchmark).alias("correlation"),
     )
     return stats.where(F.col("n_obs") >= 2)

@@ -74,8 +74,7 @@ def position(panel: Panel) -> Column:
 
 def series_length(panel: Panel) -> Column:
     """The number of rows of the row's series."""
-    everything = panel.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.count("*").over(everything)
+    return F.count("*").over(panel.all_rows)
 
 
 def in_earliest(panel: Panel, fraction: float) -> Column:

@@ -45,6 +45,19 @@ def pair_with_benchmarks(
     return df.join(broadcast_calendar(returns, time), time)
 
 
+def with_benchmark_columns(
+    df: DataFrame, time: str, wide_quotes: DataFrame, benchmarks: Sequence[str]
+) -> DataFrame:
+    """Add one column per benchmark with its simple return on the row's date, if it has one."""
+    returns = (
+        index_returns(wide_quotes, benchmarks)
+        .groupBy(F.col("trade_date").alias(time))
+        .pivot("benchmark", list(benchmarks))
+        .max("simple_return")
+    )
+    return df.join(broadcast_calendar(returns, time), time, "left")
+
+
 def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns of the bank, debt, equity and gold benchmarks."""
     return index_returns(read_table(spark, data_dir, WIDE_QUOTES))

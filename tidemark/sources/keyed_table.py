@@ -20,6 +20,8 @@ class KeyedTable:
     stopped write leaves the table as it was, and an upsert writes only the rows it changes.
     After ``max_changes`` upserts the table is rewritten as a new snapshot. Older folders stay
     for readers that still use them. One process writes at a time.
+
+    Files are sorted by ``sort_by``, so that a filter on that column skips most of each file.
     """
 
     def __init__(
@@ -28,12 +30,14 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        sort_by: str | None = None,
         max_changes: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
+        self.sort_by = sort_by
         self.max_changes = max_changes
 
     def exists(self) -> bool:
@@ -65,7 +69,8 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str) -> None:
         taken = [int(name.split("-")[0]) for name in self._folder_names()]
         folder = files.child(self.path, f"{max(taken, default=0) + 1:010d}-{kind}")
-        rows.select(*self.schema.names).write.parquet(folder)
+        rows = rows.select(*self.schema.names)
+        (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write.parquet(folder)
         files.write_text(self.spark, files.child(folder, _COMMITTED), "")
 
     def _folder_names(self) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.sources import files
-from tidemark.sources.csv_files import reload_csv, write_csv
+from tidemark.sources.csv_files import read_csv, reload_csv, write_csv
 from tidemark.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -35,12 +35,16 @@ class Outputs:
     def load_csv(self, name: str, schema: StructType | str) -> DataFrame:
         return reload_csv(self.spark, self.path(f"{name}.csv"), schema)
 
+    def read_csv(self, name: str, columns: str) -> DataFrame:
+        """Some columns of a saved CSV, found by their header names."""
+        return read_csv(self.spark, self.path(f"{name}.csv"), columns)
+
     def save_parquet(self, df: DataFrame, name: str) -> DataFrame:
         self._save(df, f"{name}.parquet", lambda rows, path: rows.write.parquet(path, "overwrite"))
         return self.load_parquet(name, df.schema)
 
-    def load_parquet(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(f"{name}.parquet"))
+    def load_parquet(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(self.path(f"{name}.parquet"), "parquet", schema)
 
     def _save(self, df: DataFrame, name: str, write: Callable[[DataFrame, str], None]) -> None:
         written = Observation()
