@@ -177,9 +177,9 @@ def least_ar_errors_sum(y, x, order, with_trend, first):
     sums = np.append(np.arange(-2, 0.9, 0.1), np.arange(0.9, 1.06, 0.008)) if order else [0]
     seconds = np.arange(-0.9, 0.91, 0.1) if order == 2 else [0]
     best, reach = min(product(sums, seconds), key=sum_at), np.array([0.1, 0.1 * (order == 2)])
-    for _ in range(20 if order else 0):
-        best = min((best + reach * move for move in product((0, -1, 1), repeat=2)), key=sum_at)
-        reach *= 0.6
+    while order and reach[0] > 1e-5:
+        move = min(product((0, -1, 1), repeat=2), key=lambda move: sum_at(best + reach * move))
+        best, reach = best + reach * move, reach if any(move) else reach / 2
     return sum_at(best)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.panel import Panel
+from tidemark.operators.tables import drop_missing
 
 # A regressor is dependent if the ones before it leave less than this share of its variation.
 _DEPENDENT = 1e-12
@@ -49,14 +50,14 @@ def regress(
     """
     moments = _moments([*xs, y], lambda aggregate: aggregate)
     named = [moment.alias(name) for name, moment in moments.items()]
-    return _solve(df.dropna(subset=[*xs, y]).groupBy(*by).agg(*named, *extra), xs)
+    return _solve(drop_missing(df, [*xs, y]).groupBy(*by).agg(*named, *extra), xs)
 
 
 def regress_rolling(df: DataFrame, panel: Panel, y: str, xs: Sequence[str], rows: int) -> DataFrame:
     """:func:`regress` over each row and the ``rows - 1`` before it, where there are as many."""
     frame = panel.ordered.rowsBetween(1 - rows, 0)
     moments = _moments([*xs, y], lambda aggregate: aggregate.over(frame))
-    windows = df.dropna(subset=[*xs, y]).withColumns(moments)
+    windows = drop_missing(df, [*xs, y]).withColumns(moments)
     return _solve(windows.where(F.col("n_obs") == rows), xs)
 
 

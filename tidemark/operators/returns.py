@@ -9,7 +9,7 @@ from tidemark.functions import finance
 from tidemark.functions.numeric import finite
 from tidemark.functions.statistics import correlation
 from tidemark.operators.panel import Panel
-from tidemark.operators.windows import lag, pct_change
+from tidemark.operators.windows import lag
 
 # Daily returns whose standard deviation is below this count as constant.
 _MIN_DEVIATION = 1e-12
@@ -17,11 +17,14 @@ _MIN_DEVIATION = 1e-12
 
 def with_returns(prices: DataFrame, panel: Panel, price: str) -> DataFrame:
     """Add ``simple_return`` and ``log_return`` since the series' previous row, however old."""
-    simple = pct_change(panel, price)
     # The ratio of two extreme prices can leave the range of a double while its logarithm doesn't.
-    log_ratio = F.log(price) - F.log(lag(panel, price))
-    log_return = F.coalesce(finite(finance.log_return(simple)), log_ratio)
-    return prices.withColumns({"simple_return": simple, "log_return": log_return})
+    log_ratio = F.log(price) - F.log("_previous")
+    return (
+        prices.withColumn("_previous", lag(panel, price))
+        .withColumn("simple_return", F.try_divide(price, "_previous") - 1)
+        .withColumn("log_return", F.coalesce(finite(finance.log_return("simple_return")), log_ratio))
+        .drop("_previous")
+    )
 
 
 def daily_returns(prices: DataFrame, panel: Panel, price: str) -> DataFrame:

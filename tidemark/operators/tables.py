@@ -2,6 +2,8 @@
 
 import datetime
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,23 @@ def _is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, DoubleType | FloatType)
 
 
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly expression, such as a parse, that is to run once per row.
+
+    The optimizer copies a projected expression into each filter on it, but not a generated one.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def drop_missing(df: DataFrame, subset: Sequence[str] | None = None, how: str = "any") -> DataFrame:
+    """Drop the rows where 'any' or 'all' of the columns, by default all columns, are null.
+
+    Unlike ``dropna``, this filter reaches a Parquet scan, and planning stays fast on wide tables.
+    """
+    present = [F.isnotnull(name) for name in subset or df.columns]
+    return df.where(reduce({"any": and_, "all": or_}[how], present))
+
+
 def between_dates(df: DataFrame, time: str, start: datetime.date, end: datetime.date) -> DataFrame:
     """The rows dated from ``start`` to ``end``, both included."""
     return df.where(F.col(time).between(start, end))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.documents import json_integer, objects, parse_document
 from tidemark.functions.text import ISO_WITH_TIME, parse_date, resource_url
 from tidemark.operators.dedupe import keep_greatest
-from tidemark.operators.tables import stage_counts
+from tidemark.operators.tables import drop_missing, stage_counts
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import BROKER_FUNDS, SCHEME_PAGES, SCHEMES
@@ -117,6 +117,11 @@ def with_attributes(df: DataFrame, directory: DataFrame) -> DataFrame:
     return df.join(directory.select("scheme_code", *ATTRIBUTES), "scheme_code", "left")
 
 
+def with_category(df: DataFrame, directory: DataFrame) -> DataFrame:
+    """Keep the schemes whose category is known, and add it as ``scheme_type``."""
+    return df.join(drop_missing(directory.select("scheme_code", "scheme_type")), "scheme_code")
+
+
 def master_stage_counts(schemes: DataFrame, broker_funds: DataFrame) -> DataFrame:
     """The rows left after each step of :func:`build_master`, without building the pairs."""
     listings = broker_funds.groupBy("tradingsymbol").agg(

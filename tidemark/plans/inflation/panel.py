@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.calendars import broadcast_calendar, split_by_date
+from tidemark.operators.tables import drop_missing, tag
 from tidemark.operators.windows import interpolate
 from tidemark.plans.inflation.series import (
     SERIES,
@@ -67,7 +68,7 @@ def with_drivers(
 
 def _complete_months(monthly: DataFrame) -> DataFrame:
     recent = monthly.where(F.col("month_start") >= FIRST_MONTH)
-    return recent.select(*SERIES.row_key, "cpi", *DRIVERS).dropna()
+    return drop_missing(recent, ["cpi", *DRIVERS]).select(*SERIES.row_key, "cpi", *DRIVERS)
 
 
 def _obstacle(cutoff: datetime.date, per_series: Callable[[Column], Column]) -> Column:
@@ -101,7 +102,7 @@ def excluded_series(
     obstacle = _obstacle(cutoff, lambda aggregate: aggregate)
     judged = _complete_months(monthly).groupBy("series_id").agg(obstacle.alias("reason"))
     unjudged = inflation.select("series_id").distinct().join(judged, "series_id", "left_anti")
-    return judged.dropna().unionByName(unjudged.withColumn("reason", F.lit("no_complete_month")))
+    return drop_missing(judged).unionByName(tag(unjudged, reason="no_complete_month"))
 
 
 def training_rows(df: DataFrame) -> DataFrame:

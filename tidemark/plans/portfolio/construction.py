@@ -9,7 +9,7 @@ from tidemark.functions.finance import MIN_VOLATILITY, TRADING_DAYS
 from tidemark.operators.panel import Panel
 from tidemark.plans.funds.nav import nav_returns
 from tidemark.plans.funds.performance import FULL_YEAR
-from tidemark.plans.funds.schemes import fund_directory
+from tidemark.plans.funds.schemes import fund_directory, with_category
 from tidemark.plans.portfolio.measures import against_benchmarks, sharpe_ratios
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import NAV_QUOTES, WIDE_QUOTES
@@ -28,12 +28,8 @@ def select_holdings(ratios: DataFrame, directory: DataFrame, n_holdings: int = H
     """
     if n_holdings < 1:
         raise ValueError(f"A portfolio needs at least one holding, not {n_holdings}")
-    categories = directory.select("scheme_code", "scheme_type").dropna()
-    candidates = (
-        ratios.where((F.col("n_obs") >= FULL_YEAR) & F.col("sharpe").isNotNull())
-        .join(categories, "scheme_code")
-        .withColumn("holding_year", F.col("year") + 1)
-    )
+    rated = ratios.where((F.col("n_obs") >= FULL_YEAR) & F.col("sharpe").isNotNull())
+    candidates = with_category(rated, directory).withColumn("holding_year", F.col("year") + 1)
     portfolio = Window.partitionBy(*PORTFOLIO)
     rank = F.row_number().over(portfolio.orderBy(F.round("sharpe", 6).desc(), "scheme_code"))
     picks = candidates.withColumn("pick_rank", rank).where(F.col("pick_rank") <= n_holdings)

@@ -10,7 +10,7 @@ from tidemark.functions.numeric import positive
 from tidemark.operators.calendars import broadcast_calendar
 from tidemark.operators.panel import Panel
 from tidemark.operators.returns import daily_returns
-from tidemark.operators.tables import between_dates, quote_field, tag
+from tidemark.operators.tables import between_dates, drop_missing, quote_field, tag
 from tidemark.plans.prices.candles import HISTORY_END, HISTORY_START
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import BENCHMARKS, WIDE_QUOTES
@@ -30,7 +30,7 @@ def index_returns(wide_quotes: DataFrame, benchmarks: Sequence[str] = BENCHMARKS
         F.col("quote_date").alias("trade_date"),
         positive("close").alias("closing_value"),
     )
-    return daily_returns(closes.dropna(), BENCHMARK_DAYS, "closing_value")
+    return daily_returns(drop_missing(closes), BENCHMARK_DAYS, "closing_value")
 
 
 def pair_with_benchmarks(

@@ -9,6 +9,7 @@ from tidemark.functions.finance import TRADING_DAYS
 from tidemark.operators.calendars import attach_as_of
 from tidemark.operators.panel import Panel
 from tidemark.operators.returns import performance
+from tidemark.operators.tables import drop_missing
 from tidemark.operators.windows import rolling_std
 from tidemark.plans.funds.nav import nav_daily_returns
 from tidemark.plans.prices.benchmarks import BENCHMARK_DAYS, index_returns
@@ -37,4 +38,4 @@ def regime_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_table(spark, data_dir, WIDE_QUOTES)
     returns = with_regime(nav_daily_returns(spark, data_dir), "nav_date", quotes)
     worst = F.min("simple_return").alias("worst_return")
-    return performance(returns.dropna(subset="regime"), ["scheme_code", "regime"], worst)
+    return performance(drop_missing(returns, ["regime"]), ["scheme_code", "regime"], worst)

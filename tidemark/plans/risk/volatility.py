@@ -15,6 +15,7 @@ from tidemark.models.regression import regress
 from tidemark.operators.calendars import resample_monthly
 from tidemark.operators.packing import pack
 from tidemark.operators.panel import Panel
+from tidemark.operators.tables import drop_missing
 from tidemark.operators.windows import lag, rolling_mean
 from tidemark.plans.prices.candles import CLOSES, load_returns
 from tidemark.workspace import materialize
@@ -107,7 +108,7 @@ def volatility_forecast_model(
     spark: SparkSession, data_dir: str, first_test_month: datetime.date = FIRST_TEST_MONTH
 ) -> DataFrame:
     """Month-ahead volatility forecasts for months that the model has not seen."""
-    outlook = volatility_outlook(load_returns(spark, data_dir)).dropna(subset="actual")
+    outlook = drop_missing(volatility_outlook(load_returns(spark, data_dir)), ["actual"])
     forecasts = with_learned_volatility(outlook, first_test_month)
     unseen = forecasts.where(F.col("month_start") >= first_test_month)
     return unseen.select(*MONTHS.row_key, "actual", "previous", "predicted")

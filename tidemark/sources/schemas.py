@@ -20,7 +20,7 @@ class Table:
     name: str
     schema: str
     spread_by: tuple[str, ...] = ()
-    header_aliases: Mapping[str, str] = field(default_factory=dict)
+    header_aliases: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
 SCHEMES = Table(

@@ -23,7 +23,7 @@ def naive_errors(figures: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Per series, how far its last figure up to ``cutoff`` is from each later figure."""
     is_known = F.col("month_start") <= cutoff
     forecast = F.last(F.when(is_known, F.col("figure")), ignorenulls=True).over(SERIES.so_far)
-    later = figures.withColumn("forecast", forecast).where(~is_known).dropna(subset="forecast")
+    later = figures.withColumn("forecast", forecast).where(~is_known & F.isnotnull("forecast"))
     return later.groupBy("series_id", "forecast").agg(
         F.count("*").cast("int").alias("n_months"),
         rmse("figure", "forecast").alias("rmse"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.calendars import resample_monthly
 from tidemark.operators.dedupe import overlay, superseding
 from tidemark.operators.returns import with_returns
+from tidemark.operators.tables import drop_missing
 from tidemark.plans.prices.candles import CLOSES, RETURN_COLUMNS, candle_closes
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
@@ -76,7 +77,7 @@ def stream_price_returns(
         returns.upsert(repaired_returns(returns.read(), materialize(candle_closes(candles))))
 
     follow(data_dir, CANDLES, outputs, "price_returns", apply_batch, pace)
-    return returns.read().dropna(subset="simple_return").select(*CLOSES.row_key, *RETURN_COLUMNS)
+    return drop_missing(returns.read(), ["simple_return"]).select(*CLOSES.row_key, *RETURN_COLUMNS)
 
 
 def stream_monthly_closes(
