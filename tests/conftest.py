@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests import odd_tables
 from tidemark.session import build_session
 
 
@@ -29,3 +30,23 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the end of the test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
