@@ -11,7 +11,9 @@ def normal_cdf(z):
 
 
 def chi_squared_tail(x, even_degrees):
-    return math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(even_degrees // 2))
+    return math.exp(-x / 2) * sum(
+        (x / 2) ** k / math.factorial(k) for k in range(even_degrees // 2)
+    )
 
 
 def is_constant(values):
@@ -55,7 +57,9 @@ def adf(y):
 
     def fit(k, first):
         at = np.arange(first, n - 1)
-        return ols([np.ones(len(at)), y[at], *[change[at - j] for j in range(1, k + 1)]], change[at])
+        return ols(
+            [np.ones(len(at)), y[at], *[change[at - j] for j in range(1, k + 1)]], change[at]
+        )
 
     fits = [fit(k, most) for k in range(most + 1)] if n >= 24 else [None]
     if any(each is None or each[2] @ each[2] < 1e-20 for each in fits):
@@ -162,7 +166,9 @@ def ar_errors_given(y, x, ar, with_trend, first):
     """Residuals, beta and delta of the best regression for fixed autoregressive coefficients."""
     t = np.arange(first, len(y))
     target = y[t] - sum(a * y[t - j] for j, a in enumerate(ar, 1))
-    design = np.column_stack([x[t] - sum(a * x[t - j] for j, a in enumerate(ar, 1)), t * with_trend])
+    design = np.column_stack(
+        [x[t] - sum(a * x[t - j] for j, a in enumerate(ar, 1)), t * with_trend]
+    )
     solution = np.linalg.lstsq(design, target)[0]
     return target - design @ solution, solution[:-1], solution[-1]
 
@@ -206,7 +212,8 @@ def arimax_forecast(y, x, future_x, d, with_trend):
         previous = row
         means.append(level)
     psi = phi ** np.arange(len(future_x))
-    return np.array(means), np.sqrt(np.mean(residuals**2) * np.cumsum((psi.cumsum() if d else psi) ** 2))
+    psi = psi.cumsum() if d else psi
+    return np.array(means), np.sqrt(np.mean(residuals**2) * np.cumsum(psi**2))
 
 
 def garch_likelihood(returns, alpha, beta):

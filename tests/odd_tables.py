@@ -72,7 +72,8 @@ _QUOTES = [
     ("29-02-2024", "0011.50", 1),
     ("31-12-2024", "11500", 9),
     ("01-01-2025", "11500000", 1),
-    *[(text, "10", 1) for text in ("29-02-2023", "2022-01-05", "05-01-22", "05-01-2022\n", "", None)],
+    *[(text, "10", 1) for text in ("29-02-2023", "2022-01-05", "05-01-22", "05-01-2022\n")],
+    *[(text, "10", 1) for text in ("", None)],
     *[
         ("06-01-2022", text, 1)
         for text in ("0.0", "-1", "+1", "1e3", "1,000", ".5", "5.", "5d", "\t5", "NaN", "9" * 400)
@@ -172,7 +173,9 @@ def write(folder: Path) -> str:
     ]
     figures += [(1, text, 99.0, moment(999)) for text in ("3/15/2015", "13/1/2015", "Mar-15", None)]
     figures += [(1, "4/1/2015", value, moment(999)) for value in (-0.5, -0.7, None)]
-    food = [(k, month(i), rng.normal(5), moment(i)) for k in (1, 2, 3, 8, 77) for i in range(12, 150)]
+    food = [
+        (k, month(i), rng.normal(5), moment(i)) for k in (1, 2, 3, 8, 77) for i in range(12, 150)
+    ]
     food += [(9, month(i), 2.0, moment(i)) for i in range(12, 152)]
     food += [(1, month(141), 0.0, moment(999)), (1, None, 1.0, moment(1))]
     rates = [
@@ -182,7 +185,9 @@ def write(folder: Path) -> str:
         for d in (3, 17)
         if i != 40
     ]
-    rates += [("policy", month(i).replace(day=1 + i % 2), 4 + i % 3.0, moment(i)) for i in range(5, 85, 7)]
+    rates += [
+        ("policy", month(i).replace(day=1 + i % 2), 4 + i % 3.0, moment(i)) for i in range(5, 85, 7)
+    ]
     rates += [("tbill", day("2022-01-04"), rate, moment(1)) for rate in (4.0, 5.0, math.nan, None)]
     closes = [10.0, None, 11.0, 0.0, math.nan, 12.0, 12.5, 11.5]
     tables = {

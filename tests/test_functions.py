@@ -12,6 +12,7 @@ from tidemark.functions import distributions, documents, series, statistics, tex
 from tidemark.functions.dates import local_date
 from tidemark.functions.finance import annualized_return, sharpe_ratio
 from tidemark.functions.numeric import finite, positive
+from tidemark.models.stationarity import kpss
 
 
 @pytest.fixture
@@ -43,7 +44,14 @@ def test_dates_are_read_in_any_known_layout(apply, x):
 
 
 def test_dates_must_be_real_and_spelled_exactly(apply, x):
-    spellings = ["30-02-2020", "01-01-0000", "01-01-20", "001-01-2020", "01-01-2020\n", "2020-01-01"]
+    spellings = [
+        "30-02-2020",
+        "01-01-0000",
+        "01-01-20",
+        "001-01-2020",
+        "01-01-2020\n",
+        "2020-01-01",
+    ]
     assert apply(text.parse_date(x, text.DAY_FIRST), spellings, "string") == [None] * 6
     with pytest.raises(ValueError, match="Unknown date layouts"):
         text.parse_date(x, "yy.MM")
@@ -79,7 +87,9 @@ def test_normal_tail_keeps_its_relative_accuracy(apply, x):
     ("degrees", "critical_value"), [(1, 3.841459), (2, 5.991465), (5, 11.070498), (12, 21.026070)]
 )
 def test_chi_squared_tail_at_tabulated_values(apply, x, degrees, critical_value):
-    tails = apply(distributions.chi_squared_upper_tail(x, degrees), [0.0, critical_value, 1e6, None])
+    tails = apply(
+        distributions.chi_squared_upper_tail(x, degrees), [0.0, critical_value, 1e6, None]
+    )
     assert_close(tails, [1, 0.05, 0, None], atol=1e-7)
 
 
@@ -121,15 +131,10 @@ def test_series_statistics_on_known_answers(apply, x):
     arrays = [[1.0, 2.0, 3.0, 4.0, 5.0], [0.1] * 30, [], None]
     first, *rest = apply(series.autocorrelations(x, 2), arrays, "array<double>")
     assert first == pytest.approx([0.4, -0.1]) and rest == [None] * 3
-    statistic = apply(series.kpss(x, lags=0).statistic, arrays, "array<double>")
+    statistic = apply(kpss(x, lags=0).statistic, arrays, "array<double>")
     assert_close(statistic, [0.52, None, None, None])
 
 
-def test_differencing_order_follows_the_degree_of_a_trend(apply, x):
-    arrays = [[float(t**degree) for t in range(100)] for degree in range(4)] + [[1.0]]
-    assert apply(series.differencing_order(x), arrays, "array<double>") == [0, 1, 2, 2, 0]
-
-
 def test_all_outcomes_of_the_two_stationarity_tests(apply, x):
     cases = [(0.05, 0.06), (0.06, 0.05), (0.05, 0.05), (0.06, 0.06), (None, 0.1)]
     outcome = F.struct(*series.stationarity_class(x.adf, x.kpss).values())

@@ -23,7 +23,9 @@ def monthly(spark):
     """A panel of one monthly series per list of values, in reversed row order."""
 
     def build(*series):
-        rows = [(key, month(i), x) for key, values in enumerate(series) for i, x in enumerate(values)]
+        rows = [
+            (key, month(i), x) for key, values in enumerate(series) for i, x in enumerate(values)
+        ]
         return spark.createDataFrame(rows[::-1], SCHEMA)
 
     return build
@@ -54,7 +56,9 @@ def test_returns_around_zero_and_extreme_prices(monthly):
 
 def test_rolling_values_need_a_full_window(monthly):
     df = monthly([1.0, 2.0, 4.0, 8.0, None])
-    assert_close(in_order(df, windows.rolling_mean(PANEL, "x", 3)), [None, None, 7 / 3, 14 / 3, None])
+    assert_close(
+        in_order(df, windows.rolling_mean(PANEL, "x", 3)), [None, None, 7 / 3, 14 / 3, None]
+    )
     deviations = in_order(df, windows.rolling_std(PANEL, "x", 3, shift=1))
     assert_close(deviations, [None, None, None, 1.527525, 3.055050], 1e-6)
     assert_close(in_order(df, windows.expanding_mean(PANEL, "x")), [1, 1.5, 7 / 3, 3.75, 3.75])
@@ -158,7 +162,9 @@ def test_series_functions_skip_what_they_cannot_take(monthly):
         return {"scaled": values * factor, "inverse": 1 / values[:, 0]}
 
     df = monthly([2.0, 4.0], [2.0, 4.0], [2.0, 4.0], [0.0, 1.0, 2.0], [7.0], [1.0, None])
-    packed = pack(df, PANEL, ["x"]).coalesce(1).withColumn("r", rescale("x", factor=F.col("key") % 2))
+    packed = pack(df, PANEL, ["x"]).coalesce(1).withColumn(
+        "r", rescale("x", factor=F.col("key") % 2)
+    )
     assert [row[1] for row in rows_of(packed, "key", "r.inverse")] == [0.5] * 3 + [None] * 3
     rows = unpack(packed, ["key"], date="date", x="r.scaled")
     assert in_order(rows, F.col("x")) == [0, 0, 2, 4, 0, 0, 0, 1, 2, None, None, None]
@@ -171,7 +177,9 @@ def crowd():
     cost = rng.integers(0, 30, 3000)
     group = rng.choice(["large", "small", None], 3000, p=[0.9, 0.06, 0.04])
     gain = (cost // 2 + rng.integers(0, 9, 3000)).astype(float)
-    return pd.DataFrame({"id": rng.permutation(3000) * 7, "g": group, "cost": cost * 1.0, "gain": gain})
+    return pd.DataFrame(
+        {"id": rng.permutation(3000) * 7, "g": group, "cost": cost * 1.0, "gain": gain}
+    )
 
 
 def test_serial_numbers_run_across_partitions(spark, crowd):

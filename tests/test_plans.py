@@ -14,16 +14,15 @@ WITHOUT_PYTHON = [
     "approx_category_var",
     "approx_nav_coverage",
     "classical_decomposition",
-    "coefficient_stability",
     "daily_excess_returns",
     "driver_correlation",
+    "driver_regression",
     "factor_exposures",
     "forecast_features",
     "fund_benchmark_stats",
     "fund_drawdowns",
     "fund_tail_risk",
     "inflation_acf",
-    "kpss_test",
     "nav_monthly_average",
     "portfolio_turnover",
     "recursive_linear_forecast",
@@ -68,7 +67,8 @@ def test_top_holdings_are_cut_before_the_shuffle(spark, small_data_dir):
 def test_diagnostics_run_each_test_once_without_joins(spark, small_data_dir):
     plan = plan_of(jobs()["inflation_diagnostics"](spark, small_data_dir))
     assert plan.count("Exchange") == 2 and "Join" not in plan
-    assert [plan.count(f"{call}(") for call in ("stl", "adf", "canova_hansen")] == [2, 1, 1]
+    calls = ("stl", "adf", "kpss_of_stack", "canova_hansen")
+    assert [plan.count(f"{call}(") for call in calls] == [2, 1, 1, 1]
 
 
 def test_scans_read_only_what_they_need(spark, small_data_dir, configure):

@@ -30,9 +30,13 @@ def releases(series_id, by_month):
 @given(quotes, st.integers(1, 5))
 def test_log_returns_add_up_whatever_the_layout(spark, deliveries, partitions):
     rows = [(code, f"{d}-1-2020", str(nav), moment(at)) for code, d, at, nav in deliveries]
-    found = frame(nav_returns(spark.createDataFrame(rows * 2, NAV_QUOTES.schema).repartition(partitions)))
+    found = frame(
+        nav_returns(spark.createDataFrame(rows * 2, NAV_QUOTES.schema).repartition(partitions))
+    )
     for code in (1, 2):
-        winners = list({d: nav for c, d, _, nav in sorted(deliveries) if c == code and nav}.values())
+        winners = list(
+            {d: nav for c, d, _, nav in sorted(deliveries) if c == code and nav}.values()
+        )
         own = found[found.scheme_code == code]
         assert list(own.nav) == winners[1:]
         if winners:

@@ -58,7 +58,9 @@ def test_nearest_peers_are_the_most_similar_funds(spark, data_dir, fund_returns,
         cosines = unit.T @ unit
         best = [cosines[code].drop(code).nlargest(3) for code in cosines]
         assert_close(peers.similarity, np.concatenate(best))
-        assert_close(peers.similarity, [cosines.at[p.scheme_code, p.peer_code] for p in peers.itertuples()])
+        assert_close(
+            peers.similarity, [cosines.at[p.scheme_code, p.peer_code] for p in peers.itertuples()]
+        )
 
 
 def test_risk_clusters_are_tight_settled_and_repeatable(spark, data_dir, full_years):
@@ -134,7 +136,8 @@ def test_volatility_forecast_beats_repeating_last_month(spark, data_dir, returns
     ]
     assert_close(found[["instrument_token", "actual", "previous"]], expected)
     assert found.month_start.min() == day("2024-01-01") and (found.predicted >= 0).all()
-    assert (found.predicted - found.actual).abs().mean() < (found.previous - found.actual).abs().mean()
+    errors = found[["predicted", "previous"]].sub(found.actual, axis=0).abs().mean()
+    assert errors.predicted < errors.previous
 
 
 def test_allocation_study_compares_both_models_in_every_regime(spark, data_dir):

@@ -54,7 +54,9 @@ def test_jobs_accept_their_inputs_as_csv(spark, odd_dir, tmp_path):
 
 def test_performance_accepts_a_saved_history(spark, odd_dir, tmp_path):
     responses.nav_history_extract(spark, odd_dir, str(tmp_path))
-    found = performance.annual_performance(spark, odd_dir, history_csv=f"{tmp_path}/nav_history.csv")
+    found = performance.annual_performance(
+        spark, odd_dir, history_csv=f"{tmp_path}/nav_history.csv"
+    )
     expected = [(1, 2022, 2), (1, 2024, 1), (777, 2024, 1)]
     assert rows_of(found, "scheme_code", "year", "n_obs") == expected
     unusable = Outputs(spark, str(tmp_path)).load_parquet("unusable_responses")
@@ -67,7 +69,9 @@ def test_performance_accepts_a_saved_history(spark, odd_dir, tmp_path):
 
 
 def test_chosen_symbols_and_dates_limit_the_returns(spark, odd_dir, caplog):
-    found = instrument_daily_returns(spark, odd_dir, symbols=["ONE", "NONE"], start=day("2025-12-31"))
+    found = instrument_daily_returns(
+        spark, odd_dir, symbols=["ONE", "NONE"], start=day("2025-12-31")
+    )
     assert rows_of(found, "instrument_token", "trade_date") == [(5, day("2026-01-01"))]
     assert "Not in the instrument list: NONE" in caplog.text
 
@@ -76,7 +80,11 @@ def test_bad_inputs_are_refused_with_the_reason(spark, tmp_path):
     spark.range(1).toDF("scheme_code").write.parquet(f"{tmp_path}/schemes.parquet")
     as_text = INFLATION.schema.replace("double", "string")
     spark.createDataFrame([], as_text).write.parquet(f"{tmp_path}/inflation.parquet")
-    reasons = {CANDLES: "neither candles", SCHEMES: "lacks the columns", INFLATION: "cpi_yoy:string"}
+    reasons = {
+        CANDLES: "neither candles",
+        SCHEMES: "lacks the columns",
+        INFLATION: "cpi_yoy:string",
+    }
     for table, reason in reasons.items():
         with pytest.raises(InputError, match=reason):
             check_tables(spark, str(tmp_path), table)

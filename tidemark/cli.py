@@ -41,12 +41,16 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
         parser.add_argument("--live", dest=name, **live)
     elif kind in _OPTION_TYPES and name != "output_dir":
         flag = "--" + name.replace("_", "-")
-        parser.add_argument(flag, default=default, help=f"default: {default}", **_OPTION_TYPES[kind])
+        parser.add_argument(
+            flag, default=default, help=f"default: {default}", **_OPTION_TYPES[kind]
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="tidemark", description="Run one job and save its result.")
+    parser = argparse.ArgumentParser(
+        prog="tidemark", description="Run one job and save its result."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)

@@ -54,16 +54,19 @@ def objects(items: Column) -> Column:
     return F.filter(items, lambda item: item.isNotNull())
 
 
-def is_text(leaf: Column) -> Column:
-    """Whether a variant leaf was a JSON string."""
-    return F.schema_of_variant(leaf) == "STRING"
-
-
 def json_integer(leaf: Column) -> Column:
     """A variant leaf that was a JSON integer; null for ``"12"``, ``1.5`` or anything else."""
-    return F.when(F.schema_of_variant(leaf) == "BIGINT", leaf.try_cast("bigint"))
+    return F.when(F.schema_of_variant(leaf) == "BIGINT", F.to_json(leaf).try_cast("bigint"))
 
 
 def json_number(leaf: Column) -> Column:
     """A variant leaf that was a JSON number, as a double; null for anything else."""
-    return F.when(~F.schema_of_variant(leaf).isin("STRING", "BOOLEAN"), leaf.try_cast("double"))
+    return F.when(F.schema_of_variant(leaf) != "STRING", F.to_json(leaf).try_cast("double"))
+
+
+def json_spelling(leaf: Column) -> Column:
+    """A variant leaf that was a JSON string, with any escapes left in; null for anything else.
+
+    That is enough to read a date or a number, at a third of the cost of a cast to string.
+    """
+    return F.when(F.schema_of_variant(leaf) == "STRING", F.btrim(F.to_json(leaf), F.lit('"')))

@@ -1,28 +1,12 @@
 """Statistics of a whole series, held as an array in time order (see ``operators.packing``)."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.arrays import (
-    bind,
-    centred,
-    differences,
-    lagged_product,
-    one_to,
-    total,
-    varies,
-)
-from tidemark.functions.distributions import chi_squared_upper_tail, normal_upper_tail
-from tidemark.functions.numeric import finite
+from tidemark.functions.arrays import bind, centred, lagged_product, one_to, total, varies
+from tidemark.functions.distributions import chi_squared_upper_tail
 from tidemark.functions.statistics import SIGNIFICANCE
 
-# Shorter series are not tested for stationarity.
-MIN_TEST_LENGTH = 24
-
-# KPSS critical values for level stationarity and their p-values (Kwiatkowski et al. 1992).
-_KPSS_TABLE = ((0.347, 0.10), (0.463, 0.05), (0.574, 0.025), (0.739, 0.01))
 _Z_95 = 1.96
 
 
@@ -37,7 +21,9 @@ def autocorrelations(values: Column, max_lag: int) -> Column:
     def of_errors(errors: Column) -> Column:
         return bind(
             _sum_of_squares(errors),
-            lambda scale: F.transform(lags, lambda k: F.try_divide(lagged_product(errors, k), scale)),
+            lambda scale: F.transform(
+                lags, lambda k: F.try_divide(lagged_product(errors, k), scale)
+            ),
         )
 
     return F.when(varies(values), bind(centred(values), of_errors))
@@ -105,82 +91,6 @@ def residual_tests(residuals: Column, lags: int = 12) -> Column:
     return bind(bind(centred(residuals), measure), report)
 
 
-def _kpss_bandwidth(errors: Column) -> Column:
-    """The automatic number of lags of Hobijn, Franses and Ooms (1998)."""
-    n = F.size(errors)
-
-    def choose(products: Column) -> Column:
-        level = _sum_of_squares(errors) + 2 * total(products)
-        slope = 2 * total(F.transform(products, lambda product, index: (index + 1) * product))
-        wanted = 1.1447 * (n * F.try_divide(slope, level) ** 2) ** (1 / 3)
-        return F.when(level != 0, F.least(wanted, n - 1).cast("int"))
-
-    pilot_lags = one_to((n ** (2 / 9)).cast("int"))
-    return bind(F.transform(pilot_lags, lambda j: lagged_product(errors, j)), choose)
-
-
-def _kpss_p_value(statistic: Column) -> Column:
-    p_value = F.when(statistic <= _KPSS_TABLE[0][0], _KPSS_TABLE[0][1])
-    for (low, p_low), (high, p_high) in pairwise(_KPSS_TABLE):
-        slope = (p_high - p_low) / (high - low)
-        p_value = p_value.when(statistic < high, p_low + (statistic - low) * slope)
-    return p_value.when(statistic.isNotNull(), _KPSS_TABLE[-1][1])
-
-
-def kpss(values: Column, lags: int | None = None) -> Column:
-    """The KPSS test of level stationarity: ``statistic``, ``p_value`` and ``lags_used``.
-
-    Null for a constant series and, when the lags are chosen automatically, for a short one.
-    """
-    n = F.size(values)
-
-    def test(errors: Column, used: Column) -> Column:
-        long_run = _sum_of_squares(errors) + 2 * total(
-            one_to(used), lambda j: (1 - j / (used + 1)) * lagged_product(errors, j)
-        )
-        squared_totals = F.aggregate(
-            errors,
-            F.array(F.lit(0.0), F.lit(0.0)),
-            lambda sums, e: F.array(sums[0] + e, sums[1] + (sums[0] + e) ** 2),
-        )[1]
-        return bind(
-            finite(F.try_divide(squared_totals, n * long_run)),
-            lambda statistic: F.struct(
-                statistic.alias("statistic"),
-                _kpss_p_value(statistic).alias("p_value"),
-                used.alias("lags_used"),
-            ),
-        )
-
-    def of_errors(errors: Column) -> Column:
-        chosen = _kpss_bandwidth(errors) if lags is None else F.lit(lags)
-        return bind(chosen, lambda used: test(errors, used))
-
-    shortest = MIN_TEST_LENGTH if lags is None else lags + 1
-    return F.when((n >= shortest) & varies(values), bind(centred(values), of_errors))
-
-
-def differencing_order(values: Column) -> Column:
-    """The fewest differences, at most 2, after which KPSS no longer rejects stationarity."""
-    rejects = F.transform(
-        F.array(values, differences(values)),
-        lambda series: F.coalesce(kpss(series).p_value <= SIGNIFICANCE, F.lit(False)),
-    )
-    return bind(rejects, lambda both: F.when(~both[0], 0).when(~both[1], 1).otherwise(2))
-
-
-def adf_p_value(statistic: Column) -> Column:
-    """The p-value of a Dickey-Fuller statistic with a constant (MacKinnon 1994)."""
-
-    def approximate(s: Column) -> Column:
-        z = F.when(s <= -1.61, 2.1659 + 1.4412 * s + 0.038269 * s**2).otherwise(
-            1.7339 + 0.93202 * s - 0.12745 * s**2 - 0.010368 * s**3
-        )
-        return F.when(s < -18.83, 0.0).when(s > 2.74, 1.0).otherwise(normal_upper_tail(-z))
-
-    return bind(statistic, approximate)
-
-
 def stationarity_class(adf_p: Column, kpss_p: Column) -> dict[str, Column]:
     """The joint ``verdict`` of both tests, with the differencing ``d`` and trend it calls for."""
     by_adf, by_kpss = adf_p <= SIGNIFICANCE, kpss_p > SIGNIFICANCE

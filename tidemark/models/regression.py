@@ -1,17 +1,19 @@
 """Ordinary least squares from cross-products.
 
 Spark aggregates the means and covariances, so a group may have any number of rows. The normal
-equations are then solved with the sweep operator (Goodnight 1979): as column arithmetic for
-grouped and rolling regressions, and in NumPy for the models that solve many per series.
+equations are then solved with the sweep operator (Goodnight 1979): as column arithmetic for one
+regression per group, and in NumPy for the models that solve many per series.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.packing import pack, series_function, unpack
 from tidemark.operators.panel import Panel
 from tidemark.operators.tables import drop_missing
 
@@ -48,30 +50,50 @@ def regress(
     ``se_intercept`` and ``se_<x>``, ``residual_variance``, ``r_squared`` and any ``extra``
     aggregates. The results are null where the regressors are linearly dependent.
     """
-    moments = _moments([*xs, y], lambda aggregate: aggregate)
-    named = [moment.alias(name) for name, moment in moments.items()]
-    return _solve(drop_missing(df, [*xs, y]).groupBy(*by).agg(*named, *extra), xs)
+    variables = [*xs, y]
+    pairs = combinations_with_replacement(range(len(variables)), 2)
+    moments = [
+        F.count("*").alias("n_obs"),
+        *[F.avg(name).alias(f"_mean_{i}") for i, name in enumerate(variables)],
+        *[F.covar_pop(variables[i], variables[j]).alias(_cell(i, j)) for i, j in pairs],
+    ]
+    return _solve(drop_missing(df, variables).groupBy(*by).agg(*moments, *extra), xs)
+
 
+def regress_rolling(
+    df: DataFrame, panel: Panel, y: str, xs: Sequence[str], rows: int
+) -> DataFrame:
+    """``intercept`` and ``beta_<x>`` over each row and the ``rows - 1`` before it, if they exist.
 
-def regress_rolling(df: DataFrame, panel: Panel, y: str, xs: Sequence[str], rows: int) -> DataFrame:
-    """:func:`regress` over each row and the ``rows - 1`` before it, where there are as many."""
-    frame = panel.ordered.rowsBetween(1 - rows, 0)
-    moments = _moments([*xs, y], lambda aggregate: aggregate.over(frame))
-    windows = drop_missing(df, [*xs, y]).withColumns(moments)
-    return _solve(windows.where(F.col("n_obs") == rows), xs)
+    Spark would aggregate a sliding frame anew for every row, so NumPy slides over each series.
+    """
+    terms = ["intercept", *[f"beta_{x}" for x in xs]]
+
+    @series_function(", ".join(f"`{term}` array<double>" for term in terms), min_length=rows)
+    def fit_windows(*series: np.ndarray):
+        windows = sliding_window_view(np.dstack(series), rows, 1)
+        means = windows.mean(-1)
+        centred = windows - means[..., None]
+        covariances = centred @ centred.mT / rows
+        scale = np.diagonal(covariances, axis1=-2, axis2=-1) + _DEPENDENT * means**2
+        swept, kept = sweep(covariances, len(xs), scale)
+        slopes = np.where(kept.all(-1, keepdims=True), swept[..., :-1, -1], np.nan)
+        intercept = means[..., -1] - np.vecdot(slopes, means[..., :-1])
+        return dict(zip(terms, [intercept, *np.moveaxis(slopes, -1, 0)]))
+
+    packed = pack(drop_missing(df, [*xs, y]), panel, [*xs, y])
+    return unpack(
+        packed.withColumn("_fits", fit_windows(*xs, y)),
+        panel.keys,
+        **{panel.time: F.slice(panel.time, rows, F.size(panel.time))},
+        **{term: F.col("_fits")[term] for term in terms},
+    )
 
 
 def _cell(i: int, j: int) -> str:
     return f"_cov_{min(i, j)}_{max(i, j)}"
 
 
-def _moments(variables: Sequence[str], scope: Callable[[Column], Column]) -> dict[str, Column]:
-    moments = {"n_obs": F.count("*")} | {f"_mean_{i}": F.avg(v) for i, v in enumerate(variables)}
-    for i, j in combinations_with_replacement(range(len(variables)), 2):
-        moments[_cell(i, j)] = F.covar_pop(variables[i], variables[j])
-    return {name: scope(aggregate) for name, aggregate in moments.items()}
-
-
 def _swept_cell(i: int, j: int, pivot: int) -> str:
     if i == j == pivot:
         return "-_reciprocal"
@@ -99,7 +121,9 @@ def _solve(moments: DataFrame, xs: Sequence[str]) -> DataFrame:
     unexplained = f"IF({_cell(k, k)} < 0, 0, {_cell(k, k)})"
     noise = f"try_divide({unexplained}, n_obs - {k + 1})"
     fitted_mean = " + ".join(f"{_cell(j, k)} * _mean_{j}" for j in range(k))
-    leverage = " - ".join(f"{_cell(i, j)} * _mean_{i} * _mean_{j}" for i in range(k) for j in range(k))
+    leverage = " - ".join(
+        f"{_cell(i, j)} * _mean_{i} * _mean_{j}" for i in range(k) for j in range(k)
+    )
     return swept.selectExpr(
         *[f"`{name}`" for name in others],
         f"_mean_{k} - ({fitted_mean}) AS intercept",

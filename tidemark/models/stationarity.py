@@ -7,12 +7,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.series import MIN_TEST_LENGTH, adf_p_value, kpss, stationarity_class
+from tidemark.functions.series import stationarity_class
 from tidemark.models.regression import sweep
 from tidemark.operators.packing import series_function
 
+# Shorter series are not tested for stationarity.
+MIN_TEST_LENGTH = 24
+
 # What remains of a column after a fit is rounding noise below this share of its length.
 _NEGLIGIBLE = 1e-10
+# KPSS critical values for level stationarity and their p-values (Kwiatkowski et al. 1992).
+_KPSS_TABLE = {0.347: 0.10, 0.463: 0.05, 0.574: 0.025, 0.739: 0.01}
 # The 5% critical values of the Canova-Hansen statistic for quarterly and monthly series.
 _SEASONAL_CRITICAL_VALUES = {4: 1.01, 12: 2.74}
 
@@ -24,9 +29,20 @@ def _dickey_fuller_columns(values: np.ndarray, lags: int) -> np.ndarray:
     return np.dstack([np.ones_like(level), level, newest_first[..., 1:], newest_first[..., :1]])
 
 
-@series_function("statistic double, lags_used int, n_obs int", MIN_TEST_LENGTH)
+def _dickey_fuller_p_value(s: float) -> float:
+    """The approximation of MacKinnon (1994) for a regression with a constant."""
+    if s < -18.83 or s > 2.74:
+        return float(s > 0)
+    if s <= -1.61:
+        z = 2.1659 + 1.4412 * s + 0.038269 * s**2
+    else:
+        z = 1.7339 + 0.93202 * s - 0.12745 * s**2 - 0.010368 * s**3
+    return math.erfc(-z / math.sqrt(2)) / 2
+
+
+@series_function("statistic double, p_value double, lags_used int, n_obs int", MIN_TEST_LENGTH)
 def adf(values: np.ndarray, lags: int | None = None):
-    """The augmented Dickey-Fuller statistic with a constant; null if a fit is singular or perfect.
+    """The augmented Dickey-Fuller test with a constant; null if a fit is singular or perfect.
 
     Without ``lags``, their number is the one with the lowest AIC on a common sample.
     """
@@ -47,7 +63,42 @@ def adf(values: np.ndarray, lags: int | None = None):
         refit = np.linalg.qr(_dickey_fuller_columns(values[chosen == k], k)[..., level_last], "r")
         noise = np.abs(refit[:, -1, -1]) / math.sqrt(n - 1 - k - (k + 2))
         statistic[chosen == k] = np.sign(refit[:, -2, -2]) * refit[:, -2, -1] / noise
-    return {"statistic": statistic, "lags_used": chosen, "n_obs": n - 1 - chosen}
+    return {
+        "statistic": statistic,
+        "p_value": np.array([_dickey_fuller_p_value(s) for s in statistic]),
+        "lags_used": chosen,
+        "n_obs": n - 1 - chosen,
+    }
+
+
+def kpss_of_stack(values: np.ndarray, lags: int | None = None):
+    """The KPSS test of level stationarity; null for a constant series.
+
+    Without ``lags``, their number follows Hobijn, Franses and Ooms (1998), and a short series is
+    not tested.
+    """
+    n = values.shape[1]
+    errors = values - values.mean(1, keepdims=True)
+
+    def autocovariance(j: int) -> np.ndarray:
+        return np.vecdot(errors[:, j:], errors[:, : n - j]) / n
+
+    pilot = range(1, int(n ** (2 / 9)) + 1)
+    level = autocovariance(0) + 2 * sum(autocovariance(j) for j in pilot)
+    slope = 2 * sum(j * autocovariance(j) for j in pilot)
+    automatic = np.floor(1.1447 * (n * (slope / level) ** 2) ** (1 / 3))
+    wanted = np.where(n >= MIN_TEST_LENGTH, automatic, np.nan) if lags is None else lags
+    testable = (np.ptp(values, axis=1) > 0) & np.isfinite(wanted)
+    used = np.where(testable, np.minimum(wanted, n - 1), np.nan)
+    long_run = np.where(testable, autocovariance(0), np.nan)
+    for j in range(1, int(np.nan_to_num(used).max()) + 1):
+        long_run += 2 * np.maximum(1 - j / (used + 1), 0) * autocovariance(j)
+    statistic = (errors.cumsum(1) ** 2).sum(1) / n**2 / long_run
+    p_value = np.interp(statistic, list(_KPSS_TABLE), list(_KPSS_TABLE.values()))
+    return {"statistic": statistic, "p_value": p_value, "lags_used": used}
+
+
+kpss = series_function("statistic double, p_value double, lags_used int")(kpss_of_stack)
 
 
 @series_function("statistic double, lags_used int, seasonal_d int")
@@ -85,7 +136,5 @@ def canova_hansen(values: np.ndarray, period: int = 12):
 
 def with_stationarity(packed: DataFrame, column: str) -> DataFrame:
     """Add ``adf_p``, ``kpss_p``, ``verdict``, ``d`` and ``with_trend`` for a packed series."""
-    tested = packed.withColumns(
-        {"adf_p": adf_p_value(adf(column).statistic), "kpss_p": kpss(F.col(column)).p_value}
-    )
+    tested = packed.withColumns({"adf_p": adf(column).p_value, "kpss_p": kpss(column).p_value})
     return tested.withColumns(stationarity_class(F.col("adf_p"), F.col("kpss_p")))

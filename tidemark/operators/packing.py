@@ -41,6 +41,12 @@ def unpack(packed: DataFrame, keep: Sequence[str], /, **arrays: Column | str) ->
     return packed.select(*keep, *named).select(*keep, F.inline(F.arrays_zip(*arrays)))
 
 
+def keep_where(packed: DataFrame, flags: str, columns: Sequence[str]) -> DataFrame:
+    """Cut the arrays in ``columns`` to the positions where the array ``flags`` is true."""
+    flagged = F.col(flags)
+    return packed.withColumns({name: F.filter(name, lambda _, i: flagged[i]) for name in columns})
+
+
 def series_function(returns: str, min_length: int = 1) -> Callable[[Kernel], Callable[..., Column]]:
     """Make a column function of a NumPy kernel that handles a stack of series.
 
@@ -49,7 +55,7 @@ def series_function(returns: str, min_length: int = 1) -> Callable[[Kernel], Cal
     and gives one value or one row per series for each field of the struct ``returns``.
 
     A series shorter than ``min_length``, or with a missing value, gives a null struct. A result
-    that isn't finite gives a null field. So no series can fail the job or affect another.
+    that isn't finite becomes null. So no series can fail the job or affect another.
     """
 
     def decorate(kernel: Kernel) -> Callable[..., Column]:
@@ -121,4 +127,5 @@ def _to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values, mask=missing).cast(kind)
     offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(offsets, values.ravel(), kind, mask=pa.array(missing.any(1)))
+    items = pa.array(values.ravel(), mask=missing.ravel())
+    return pa.ListArray.from_arrays(offsets, items, kind, mask=pa.array(missing.all(1)))

@@ -1,6 +1,7 @@
 """What makes a long table a set of time series."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 
@@ -34,22 +35,22 @@ class Panel:
         """The columns that identify a row."""
         return [*self.keys, self.time]
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         """All rows of a series."""
         return Window.partitionBy(*self.keys)
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
         """The rows of a series in date order."""
         return self.whole.orderBy(self.time)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         """The rows of a series up to and including the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
+    @cached_property
     def all_rows(self) -> WindowSpec:
         """Like ``whole``, but evaluated in the same pass as the ordered frames beside it."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -19,10 +19,11 @@ def with_returns(prices: DataFrame, panel: Panel, price: str) -> DataFrame:
     """Add ``simple_return`` and ``log_return`` since the series' previous row, however old."""
     # The ratio of two extreme prices can leave the range of a double while its logarithm doesn't.
     log_ratio = F.log(price) - F.log("_previous")
+    log_return = F.coalesce(finite(finance.log_return("simple_return")), log_ratio)
     return (
         prices.withColumn("_previous", lag(panel, price))
         .withColumn("simple_return", F.try_divide(price, "_previous") - 1)
-        .withColumn("log_return", F.coalesce(finite(finance.log_return("simple_return")), log_ratio))
+        .withColumn("log_return", log_return)
         .drop("_previous")
     )
 

@@ -2,8 +2,6 @@
 
 import datetime
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +17,18 @@ def conform(df: DataFrame, schema: str, rename: Mapping[str, str] | None = None)
         value = F.col(field.name).try_cast(field.dataType)
         return (finite(value) if _is_floating(field) else value).alias(field.name)
 
-    return df.withColumnsRenamed(dict(rename or {})).select(*map(convert, StructType.fromDDL(schema)))
+    renamed = df.withColumnsRenamed(dict(rename or {}))
+    return renamed.select(*map(convert, StructType.fromDDL(schema)))
 
 
 def _is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, DoubleType | FloatType)
 
 
+def _is_numeric(field: StructField) -> bool:
+    return isinstance(field.dataType, NumericType)
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression, such as a parse, that is to run once per row.
 
@@ -39,8 +42,8 @@ def drop_missing(df: DataFrame, subset: Sequence[str] | None = None, how: str =
 
     Unlike ``dropna``, this filter reaches a Parquet scan, and planning stays fast on wide tables.
     """
-    present = [F.isnotnull(name) for name in subset or df.columns]
-    return df.where(reduce({"any": and_, "all": or_}[how], present))
+    present = [f"`{name}` IS NOT NULL" for name in subset or df.columns]
+    return df.where({"any": " AND ", "all": " OR "}[how].join(present))
 
 
 def between_dates(df: DataFrame, time: str, start: datetime.date, end: datetime.date) -> DataFrame:
@@ -86,19 +89,28 @@ def profile(df: DataFrame) -> DataFrame:
     Distinct values are not counted for floating-point columns.
     """
 
-    def describe(field: StructField) -> Column:
-        value = F.col(field.name)
-        number = (value if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
-        n_distinct = F.lit(None).cast("bigint") if _is_floating(field) else F.count_distinct(value)
+    def cell(field: StructField) -> Column:
+        value, nothing = F.col(field.name), F.lit(None)
         return F.struct(
             F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(value)).alias("n_null"),
-            n_distinct.alias("n_distinct"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+            value.isNull().alias("is_null"),
+            (nothing if _is_floating(field) else value).cast("string").alias("text"),
+            (value if _is_numeric(field) else nothing).cast("double").alias("number"),
         )
 
-    described = df.agg(F.array(*map(describe, df.schema)).alias("columns"))
-    return described.select(F.inline("columns"))
+    cells = df.select(F.inline(F.array(*map(cell, df.schema))))
+    described = cells.groupBy("column_name").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("is_null").alias("n_null"),
+        F.count_distinct("text").alias("n_distinct"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+    )
+    types = F.create_map(*[F.lit(part) for name_and_type in df.dtypes for part in name_and_type])
+    columns = df.sparkSession.tvf.explode(types).toDF("column_name", "data_type")
+    n_distinct = F.when(~F.col("data_type").isin("double", "float"), F.col("n_distinct"))
+    return (
+        columns.join(described, "column_name", "left")
+        .fillna(0, ["n_rows", "n_null", "n_distinct"])
+        .withColumn("n_distinct", n_distinct)
+    )

@@ -54,7 +54,9 @@ def summarize_categories(described: DataFrame) -> DataFrame:
     funds = described.where((F.col("n_obs") >= FULL_YEAR) & F.col("annualized_return").isNotNull())
     members = {"scheme_type": F.col("scheme_type"), "amc": F.col("amc"), "all": F.lit("all")}
     memberships = [
-        F.struct(F.lit(name).alias("dimension"), F.coalesce(member, F.lit("unknown")).alias("member"))
+        F.struct(
+            F.lit(name).alias("dimension"), F.coalesce(member, F.lit("unknown")).alias("member")
+        )
         for name, member in members.items()
     ]
     group = ["year", "dimension", "member"]

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.documents import is_text, json_integer, json_number, parse_document
+from tidemark.functions.documents import json_integer, json_number, json_spelling, parse_document
 from tidemark.functions.numeric import positive
-from tidemark.functions.text import resource_url
-from tidemark.plans.funds.nav import valid_nav, valid_nav_date
+from tidemark.functions.text import parse_decimal, resource_url
+from tidemark.plans.funds.nav import valid_nav_date
 from tidemark.plans.funds.schemes import (
     ATTRIBUTES,
     ATTRIBUTES_SCHEMA,
@@ -28,7 +28,7 @@ HISTORY_SCHEMA = (
     "nav_date date, nav double"
 )
 _BODY_SCHEMA = (
-    "struct<meta: struct<scheme_code: variant>, data: array<struct<date: string, nav: variant>>>"
+    "struct<meta: struct<scheme_code: variant>, data: array<struct<date: variant, nav: variant>>>"
 )
 
 # Turns requests (requested_code, url) into rows shaped like the nav_payloads table.
@@ -40,7 +40,9 @@ def recorded_service(payloads: DataFrame) -> NavService:
     return lambda requests: payloads.join(requests, "requested_code", "left_semi")
 
 
-def live_service(fetch: Fetch = http_get, timeout: float = 30.0, concurrency: int = 8) -> NavService:
+def live_service(
+    fetch: Fetch = http_get, timeout: float = 30.0, concurrency: int = 8
+) -> NavService:
     """Answer each request by calling ``fetch`` on the executors."""
 
     def answer(requests: DataFrame) -> DataFrame:
@@ -77,18 +79,15 @@ def unusable_responses(payloads: DataFrame) -> DataFrame:
     return responses.select(*payloads.columns, problem.alias("problem"))
 
 
-def _item_nav(leaf: Column) -> Column:
-    as_text = valid_nav(leaf.try_cast("string"))
-    return F.when(is_text(leaf), as_text).otherwise(positive(json_number(leaf)))
-
-
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row per item of :func:`read_responses`; an invalid ``nav_date`` or ``nav`` is null."""
     item = F.col("item")
+    nav = F.coalesce(parse_decimal("nav"), json_number(item.nav))
     return (
         responses.withColumn("item", F.explode_outer("items"))
         .where(item.isNotNull())
-        .withColumns({"nav_date": valid_nav_date(item.date), "nav": _item_nav(item.nav)})
+        .withColumns({"nav_date": json_spelling(item.date), "nav": json_spelling(item.nav)})
+        .withColumns({"nav_date": valid_nav_date("nav_date"), "nav": positive(nav)})
         .drop("body", "items", "item", "problem")
     )
 

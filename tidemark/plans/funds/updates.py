@@ -62,10 +62,14 @@ def _pending_changes(store: KeyedTable, data_dir: str) -> DataFrame:
         store.replace(clean_quotes(read_table(spark, data_dir, NAV_QUOTES)))
     payloads = read_table(spark, data_dir, NAV_PAYLOADS)
     requested = requested_from(fund_directory(spark, data_dir), payloads)
-    changes = materialize(nav_changes(requested, store.read()))
-    counts = changes.agg(*[F.count_if(F.col("change") == kind) for kind in ("inserted", "updated")])
-    log.info("Merging %d inserted and %d updated NAV values", *counts.first())
-    return changes
+    return nav_changes(requested, store.read())
+
+
+def _commit_changes(store: KeyedTable, changes: DataFrame) -> DataFrame:
+    saved = store.upsert(changes, notes=["change"])
+    counts = saved.agg(*[F.count_if(F.col("change") == kind) for kind in ("inserted", "updated")])
+    log.info("Merged %d inserted and %d updated NAV values", *counts.first())
+    return saved
 
 
 def nav_store_upsert(
@@ -79,8 +83,7 @@ def nav_store_upsert(
     store = nav_store(Outputs(spark, output_dir))
     changes = _pending_changes(store, data_dir)
     before = store.read()
-    store.upsert(changes)
-    return _with_changes(before, changes)
+    return _with_changes(before, _commit_changes(store, changes))
 
 
 def annual_performance_refresh(
@@ -92,12 +95,12 @@ def annual_performance_refresh(
     """
     outputs = Outputs(spark, output_dir)
     store = nav_store(outputs)
-    changes = _pending_changes(store, data_dir)
+    changes = materialize(_pending_changes(store, data_dir))
     schema = f"scheme_code bigint, year int, {METRICS_SCHEMA}, is_refreshed boolean"
     yearly = KeyedTable(spark, outputs.path("performance_store"), schema, SCHEME_YEAR)
     if not yearly.exists():
         yearly.replace(_flagged_performance(store.read().withColumn("is_new", F.lit(False))))
     # The NAVs are committed last: after a stop, the next run finds the same changes again.
     yearly.upsert(affected_performance(store.read(), changes))
-    store.upsert(changes)
+    _commit_changes(store, changes)
     return yearly.read()

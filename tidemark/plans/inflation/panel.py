@@ -2,6 +2,8 @@
 
 import datetime
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tidemark.plans.inflation.series import (
     monthly_grid,
 )
 from tidemark.plans.prices.rates import clean_rates, with_rate_in_force
-from tidemark.sources.schemas import FOOD_INFLATION, INFLATION, MARKET_RATES
+from tidemark.sources.schemas import FOOD_INFLATION, INFLATION, MARKET_RATES, InputError
 from tidemark.sources.tables import read_table
 
 # Food inflation, the crude oil price, the exchange rate and the central bank's policy rate.
@@ -66,43 +68,43 @@ def with_drivers(
     return with_policy.select(*SERIES.row_key, "cpi", "is_filled", *DRIVERS)
 
 
-def _complete_months(monthly: DataFrame) -> DataFrame:
-    recent = monthly.where(F.col("month_start") >= FIRST_MONTH)
-    return drop_missing(recent, ["cpi", *DRIVERS]).select(*SERIES.row_key, "cpi", *DRIVERS)
+def with_split(monthly: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFrame:
+    """Add each month's ``split``, and the ``obstacle`` that keeps its series from being modelled.
 
-
-def _obstacle(cutoff: datetime.date, per_series: Callable[[Column], Column]) -> Column:
-    """Why a series can't be modelled, if so. ``per_series`` scopes an aggregate to the series."""
+    The split is null for such a series, for a month without all drivers and before FIRST_MONTH.
+    """
     if cutoff.day != 1:
-        raise ValueError(f"The cut-off must be the first of a month, not {cutoff}")
+        raise InputError(f"The cut-off must be the first of a month, not {cutoff}")
+    month = F.col("month_start")
+    is_usable = reduce(and_, map(F.isnotnull, DRIVERS), month >= FIRST_MONTH)
+    trains = is_usable & (month <= cutoff)
 
     def in_training(aggregate: Callable[[Column], Column], column: str) -> Column:
-        return per_series(aggregate(F.when(F.col("month_start") <= cutoff, F.col(column))))
+        return aggregate(F.when(trains, F.col(column))).over(SERIES.all_rows)
 
-    return (
+    obstacle = (
         F.when(in_training(F.count, "cpi") < MIN_TRAINING_MONTHS, "too_few_training_months")
         .when(in_training(F.max, "month_start") < cutoff, "ends_before_cutoff")
         .when(in_training(F.min, "cpi") == in_training(F.max, "cpi"), "constant_cpi")
         .when(in_training(F.min, "food") == in_training(F.max, "food"), "constant_food")
     )
+    split = F.when(is_usable & F.isnull("obstacle"), split_by_date("month_start", cutoff))
+    return SERIES.distribute(monthly).withColumn("obstacle", obstacle).withColumn("split", split)
 
 
 def modelling_panel(monthly: DataFrame, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """The complete months of the series that can be modelled, each in a ``split``."""
-    obstacle = _obstacle(cutoff, lambda aggregate: aggregate.over(SERIES.all_rows))
-    judged = _complete_months(monthly).withColumn("obstacle", obstacle)
-    kept = judged.where(F.col("obstacle").isNull()).drop("obstacle")
-    return kept.withColumn("split", split_by_date("month_start", cutoff))
+    """The months that are in a ``split``: the complete ones of the series that can be modelled."""
+    months = drop_missing(with_split(monthly, cutoff), ["split"])
+    return months.select(*SERIES.row_key, "cpi", *DRIVERS, "split")
 
 
 def excluded_series(
     inflation: DataFrame, monthly: DataFrame, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
     """The series of the raw table that :func:`modelling_panel` leaves out, with the ``reason``."""
-    obstacle = _obstacle(cutoff, lambda aggregate: aggregate)
-    judged = _complete_months(monthly).groupBy("series_id").agg(obstacle.alias("reason"))
+    judged = with_split(monthly, cutoff).selectExpr("series_id", "obstacle AS reason").distinct()
     unjudged = inflation.select("series_id").distinct().join(judged, "series_id", "left_anti")
-    return drop_missing(judged).unionByName(tag(unjudged, reason="no_complete_month"))
+    return drop_missing(judged).unionByName(tag(unjudged, reason="no_figures"))
 
 
 def training_rows(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tidemark.models.decomposition import impute_seasonal
 from tidemark.operators.calendars import regularize
 from tidemark.operators.dedupe import latest_value
 from tidemark.operators.panel import Panel
+from tidemark.operators.tables import with_column_once
 from tidemark.operators.windows import interpolate
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import INFLATION
@@ -25,7 +26,8 @@ def _published_date() -> Column:
 
 def cpi_figures(inflation: DataFrame) -> DataFrame:
     """Every release of consumer price inflation, typed."""
-    return inflation.withColumns({"month_start": _published_date(), "figure": finite("cpi_yoy")})
+    dated = with_column_once(inflation, "month_start", _published_date())
+    return dated.withColumn("figure", finite("cpi_yoy"))
 
 
 def food_figures(food_inflation: DataFrame) -> DataFrame:

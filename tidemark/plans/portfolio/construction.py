@@ -20,7 +20,9 @@ HOLDINGS = 5
 PORTFOLIO = ("scheme_type", "holding_year")
 
 
-def select_holdings(ratios: DataFrame, directory: DataFrame, n_holdings: int = HOLDINGS) -> DataFrame:
+def select_holdings(
+    ratios: DataFrame, directory: DataFrame, n_holdings: int = HOLDINGS
+) -> DataFrame:
     """Per category, the best Sharpe ratios of a full year, to hold through the next one.
 
     Weights are inverse to volatility. Spark keeps each task's best rows before the shuffle, so a
@@ -95,7 +97,9 @@ def holding_turnover(holdings: DataFrame) -> DataFrame:
 def risk_contributions(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each holding's share of its portfolio's variance, over the prior year's shared dates."""
     holding = [*PORTFOLIO, "scheme_code"]
-    sized = materialize(holdings.withColumn("size", F.count("*").over(Window.partitionBy(*PORTFOLIO))))
+    sized = materialize(
+        holdings.withColumn("size", F.count("*").over(Window.partitionBy(*PORTFOLIO)))
+    )
     day = Window.partitionBy(*PORTFOLIO, "nav_date")
     days = (
         _holding_returns(sized, quotes, years_before=1)
@@ -127,7 +131,9 @@ def risk_contributions(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_selection(spark: SparkSession, data_dir: str, n_holdings: int = HOLDINGS) -> DataFrame:
+def portfolio_selection(
+    spark: SparkSession, data_dir: str, n_holdings: int = HOLDINGS
+) -> DataFrame:
     """The holdings and weights of every category's portfolio in every year."""
     ratios, directory = sharpe_ratios(spark, data_dir), fund_directory(spark, data_dir)
     return select_holdings(ratios, directory, n_holdings)

@@ -36,7 +36,10 @@ def candle_closes(
 ) -> DataFrame:
     """From raw candles to one close per instrument and date on the market's own clock."""
     typed = candles.withColumns(
-        {"trade_date": local_date("candle_ts", utc_offset), "closing_value": positive("close_price")}
+        {
+            "trade_date": local_date("candle_ts", utc_offset),
+            "closing_value": positive("close_price"),
+        }
     )
     return latest_closes(typed)
 

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.documents import json_number, parse_columns
+from tidemark.functions.documents import json_number, json_spelling, parse_columns
 from tidemark.functions.numeric import positive
 from tidemark.functions.text import ISO, parse_date
 from tidemark.operators.calendars import date_ranges
@@ -21,13 +21,13 @@ _REQUEST = ["instrument_token", "from_date", "to_date"]
 
 
 def _chunk_rows() -> Column:
-    return parse_columns("body", {"date": "string", "closing_value": "variant"})
+    return parse_columns("body", {"date": "variant", "closing_value": "variant"})
 
 
 def chunk_closes(chunks: DataFrame) -> DataFrame:
     """From raw chunks to one close per instrument and date."""
     pairs = chunks.select("instrument_token", "fetched_at", F.inline(_chunk_rows()))
-    typed = pairs.withColumns(
+    typed = pairs.withColumn("date", json_spelling(F.col("date"))).withColumns(
         {
             "trade_date": parse_date("date", ISO),
             "closing_value": positive(json_number(F.col("closing_value"))),

@@ -47,7 +47,7 @@ def allocate(forecasts: DataFrame, target: float) -> DataFrame:
 
 
 def monthly_allocation(weights: DataFrame) -> DataFrame:
-    """Per model and month, the invested ``exposure`` and the ``turnover`` since the month before."""
+    """Per model and month, the invested ``exposure`` and the ``turnover`` that led to it."""
     is_new = F.col("age") == 0
     trades = (
         weights.withColumn("age", F.explode(F.lit([0, 1])))

@@ -54,24 +54,26 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, "snapshot")
+        self._commit(rows.select(*self.schema.names), "snapshot")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, which have distinct non-null keys, in place of any stored ones."""
+    def upsert(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+        """Insert ``rows``, which have distinct non-null keys, in place of any stored ones.
+
+        Returns the rows as saved. Their ``notes`` columns stay with this write only.
+        """
         n_folders = len(self._current_folders())
-        if n_folders == 0:
-            self.replace(rows)
-        elif n_folders > self.max_changes:
-            self.replace(overlay(self.read(), rows.select(*self.schema.names), self.keys))
-        else:
-            self._commit(rows, "changes")
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
+        kind = "changes" if n_folders else "snapshot"
+        saved = self._commit(rows.select(*self.schema.names, *notes), kind)
+        if n_folders > self.max_changes:
+            self.replace(self.read())
+        return saved
+
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         taken = [int(name.split("-")[0]) for name in self._folder_names()]
         folder = files.child(self.path, f"{max(taken, default=0) + 1:010d}-{kind}")
-        rows = rows.select(*self.schema.names)
         (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write.parquet(folder)
         files.write_text(self.spark, files.child(folder, _COMMITTED), "")
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _folder_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name[0].isdigit()]

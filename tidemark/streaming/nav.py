@@ -18,7 +18,11 @@ _LATEST_SCHEMA = (
     f"{NAV_SCHEMA}, previous_date date, previous_nav double, previous_fetched_at timestamp, "
     "simple_return double"
 )
-_PREVIOUS = {"nav_date": "previous_date", "nav": "previous_nav", "fetched_at": "previous_fetched_at"}
+_PREVIOUS = {
+    "nav_date": "previous_date",
+    "nav": "previous_nav",
+    "fetched_at": "previous_fetched_at",
+}
 
 
 def newest_two(state: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -28,7 +32,9 @@ def newest_two(state: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     touched = state.join(quotes.select("scheme_code").distinct(), "scheme_code", "left_semi")
     previous = [F.col(stored).alias(name) for name, stored in _PREVIOUS.items()]
-    known = touched.select("scheme_code", F.inline(F.array(F.struct(*_PREVIOUS), F.struct(*previous))))
+    known = touched.select(
+        "scheme_code", F.inline(F.array(F.struct(*_PREVIOUS), F.struct(*previous)))
+    )
     paired = latest_nav(typed_quotes(quotes).unionByName(known)).withColumns(
         {
             **{stored: lag(NAV, name) for name, stored in _PREVIOUS.items()},

@@ -41,7 +41,9 @@ def repaired_returns(stored: DataFrame, closes: DataFrame) -> DataFrame:
         .select(*closes.columns, F.struct("simple_return", "log_return").alias("stored"))
     )
     winners = superseding(closes, nearby, CLOSES.row_key, "closing_value", "fetched_at")
-    history = overlay(nearby, winners.drop("change").withColumn("stored", F.lit(None)), CLOSES.row_key)
+    history = overlay(
+        nearby, winners.drop("change").withColumn("stored", F.lit(None)), CLOSES.row_key
+    )
     beside_new = F.bool_or(F.col("stored").isNull()).over(CLOSES.ordered.rowsBetween(-1, 1))
     linked = with_returns(history, CLOSES, "closing_value").withColumns(
         {"next_date": F.lead("trade_date").over(CLOSES.ordered), "is_affected": beside_new}
