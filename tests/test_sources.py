@@ -90,6 +90,16 @@ def test_bad_inputs_are_refused_with_the_reason(spark, tmp_path):
             check_tables(spark, str(tmp_path), table)
 
 
+def test_saving_replaces_neither_foreign_files_nor_its_own_input(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    (tmp_path / "notes.csv").write_text("kept")
+    saved = outputs.save_csv(spark.range(3), "numbers")
+    for name, reason in {"notes": "no job wrote", "numbers": "both an input"}.items():
+        with pytest.raises(InputError, match=reason):
+            outputs.save_csv(saved, name)
+    assert (tmp_path / "notes.csv").read_text() == "kept" and saved.count() == 3
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))

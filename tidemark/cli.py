@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from dataclasses import fields, is_dataclass, replace
 
 from tidemark.catalog import Job, jobs
-from tidemark.plans.funds.responses import NavService, live_service
 from tidemark.session import build_session
+from tidemark.sources.fetch import Service, live_service
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import InputError
 
@@ -36,7 +36,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     if is_dataclass(default):
         for field in fields(default):
             _add_option(parser, field.name, field.type, getattr(default, field.name))
-    elif kind == NavService | None:
+    elif kind == Service | None:
         live = {"action": "store_const", "const": live_service(), "help": "ask the real service"}
         parser.add_argument("--live", dest=name, **live)
     elif kind in _OPTION_TYPES and name != "output_dir":

@@ -32,8 +32,8 @@ from tidemark.operators.panel import distribute
 from tidemark.workspace import broadcast_if_small, materialize
 
 _MAX_STEPS = 200
-# A search state is about 6 kB.
-_MAX_BROADCAST_GROUPS = 2000
+# The most points, of about 3 kB each, that are broadcast.
+_MAX_BROADCAST = 5000
 _STATE_SCHEMA = (
     "point array<double>, accepted array<double>, cost double, scale double, converged boolean"
 )
@@ -67,26 +67,33 @@ def _slack() -> Column:
     return 1 / F.col("length") - total(along_point)
 
 
-def _search_in_tasks(vectors: DataFrame, group: Sequence[str], schema: str) -> DataFrame:
-    """Solve groups that each fit into one block."""
+def _solve_in_tasks(vectors: DataFrame, group: list[str], row_id: str) -> DataFrame:
+    """For groups that each fit into one block, every asset's ``slack`` and the ``scale``."""
+    kept = [*group, row_id, "length"]
 
-    def solve(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
         assets, search = as_matrix(block), _Search()
         assets[:, 0] = 1 / block["length"]
         for _ in range(_MAX_STEPS):
-            search = _advance(search, assets[assets[:, 0] > assets[:, 1:] @ search.point])
+            slack = assets[:, 0] - assets[:, 1:] @ search.point
             if search.converged:
-                return pd.DataFrame([(*key, *search)])
-        raise RuntimeError(f"No minimum-variance portfolio for {key} after {_MAX_STEPS} steps")
+                return block[kept].assign(slack=slack, scale=search.scale)
+            search = _advance(search, assets[slack > 0])
+        raise RuntimeError(f"No minimum-variance portfolio after {_MAX_STEPS} steps")
 
+    schema = f"{vectors.select(*kept).schema.toDDL()}, slack double, scale double"
     return distribute(vectors, *group).groupBy(*group).applyInPandas(solve, schema)
 
 
-def _search_across_tasks(
-    vectors: DataFrame, groups: DataFrame, row_id: str, n_blocks: int, schema: str
+def _solve_across_tasks(
+    vectors: DataFrame, groups: DataFrame, row_id: str, n_blocks: int
 ) -> DataFrame:
-    """Solve the larger ``groups`` together, with one Spark job per Newton step."""
-    group = groups.columns
+    """The same for the larger ``groups``, all together, with one pass per Newton step."""
+    group, schema = groups.columns, f"{groups.schema.toDDL()}, {_STATE_SCHEMA}"
+
+    def with_slack(searches: DataFrame) -> DataFrame:
+        points = broadcast_if_small(searches.select(*group, "point", "scale"), _MAX_BROADCAST)
+        return vectors.join(points, group).withColumn("slack", _slack())
 
     def advance(key: tuple, state: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         search = _Search(*state.iloc[0][list(_Search._fields)])
@@ -100,11 +107,10 @@ def _search_across_tasks(
         "values": F.array_prepend("values", 1 / F.col("length")),
     }
     for _ in range(_MAX_STEPS):
-        running = searches.where(~F.col("converged")).select(*group, "point")
+        running = searches.where(~F.col("converged"))
         if running.isEmpty():
-            return searches
-        placed = vectors.join(broadcast_if_small(running, _MAX_BROADCAST_GROUPS), group)
-        held = placed.where(_slack() > 0).withColumns(with_target)
+            return with_slack(searches).select(*group, row_id, "length", "slack", "scale")
+        held = with_slack(running).where(F.col("slack") > 0).withColumns(with_target)
         condensed = condense_groups(held, group, row_id, n_blocks).groupBy(*group)
         searches = materialize(
             searches.groupBy(*group).cogroup(condensed).applyInPandas(advance, schema)
@@ -120,18 +126,18 @@ def minimum_variance(
     ``vectors`` are materialized ``return_vectors``. The variance is a sum over days, not a mean.
     """
     group = list(group)
-    schema = f"{vectors.select(*group).schema.toDDL()}, {_STATE_SCHEMA}"
     n_blocks = math.ceil(largest_group(vectors, group) / block_rows)
     if n_blocks <= 1:
-        solved = _search_in_tasks(vectors, group, schema)
+        solved = _solve_in_tasks(vectors, group, row_id)
     else:
         sizes = vectors.groupBy(*group).count()
         large = materialize(sizes.where(F.col("count") > block_rows).drop("count"))
         in_small = vectors.join(broadcast_if_small(large), group, "left_anti")
-        solved = _search_in_tasks(in_small, group, schema).unionByName(
-            _search_across_tasks(vectors, large, row_id, n_blocks, schema)
+        solved = _solve_in_tasks(in_small, group, row_id).unionByName(
+            _solve_across_tasks(vectors, large, row_id, n_blocks)
         )
-    weight = F.greatest(_slack(), F.lit(0.0)) / F.col("length") / F.col("scale")
-    return vectors.join(solved.select(*group, "point", "scale"), group).select(
-        *group, row_id, weight.alias("weight"), (0.5 / F.col("scale")).alias("portfolio_variance")
+    weight = F.greatest("slack", F.lit(0.0)) / F.col("length") / F.col("scale")
+    variance = 0.5 / F.col("scale")
+    return solved.select(
+        *group, row_id, weight.alias("weight"), variance.alias("portfolio_variance")
     )

@@ -9,6 +9,7 @@ from tidemark.operators.calendars import regularize, resample_monthly
 from tidemark.operators.dedupe import keep_latest
 from tidemark.operators.panel import Panel
 from tidemark.operators.returns import daily_returns
+from tidemark.operators.tables import drop_missing, with_column_once
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import NAV_QUOTES
 from tidemark.sources.tables import read_table
@@ -51,7 +52,7 @@ def invalid_quotes(quotes: DataFrame) -> DataFrame:
     reason = F.when(valid_nav_date("nav_date").isNull(), "bad_date").when(
         valid_nav("nav").isNull(), "bad_nav"
     )
-    return quotes.withColumn("reason", F.explode(F.array_compact(F.array(reason))))
+    return drop_missing(with_column_once(quotes, "reason", reason), ["reason"])
 
 
 def nav_returns(quotes: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Asking the NAV service for each scheme's history, and reading its JSON responses."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.documents import json_integer, json_number, json_spelling, parse_document
 from tidemark.functions.numeric import positive
 from tidemark.functions.text import parse_decimal, resource_url
+from tidemark.operators.tables import drop_missing, with_column_once
 from tidemark.plans.funds.nav import valid_nav_date
 from tidemark.plans.funds.schemes import (
     ATTRIBUTES,
@@ -16,7 +15,7 @@ from tidemark.plans.funds.schemes import (
     fund_directory,
     with_attributes,
 )
-from tidemark.sources.fetch import Fetch, fetch_payloads, http_get
+from tidemark.sources.fetch import Service, recorded_service
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import NAV_PAYLOADS
@@ -27,32 +26,11 @@ HISTORY_SCHEMA = (
     f"fetch_id bigint, fetched_at timestamp, scheme_code bigint, {ATTRIBUTES_SCHEMA}, "
     "nav_date date, nav double"
 )
+_REQUEST = ["requested_code"]
 _BODY_SCHEMA = (
     "struct<meta: struct<scheme_code: variant>, data: array<struct<date: variant, nav: variant>>>"
 )
 
-# Turns requests (requested_code, url) into rows shaped like the nav_payloads table.
-NavService = Callable[[DataFrame], DataFrame]
-
-
-def recorded_service(payloads: DataFrame) -> NavService:
-    """Answer each request with the responses recorded for its scheme, without any network."""
-    return lambda requests: payloads.join(requests, "requested_code", "left_semi")
-
-
-def live_service(
-    fetch: Fetch = http_get, timeout: float = 30.0, concurrency: int = 8
-) -> NavService:
-    """Answer each request by calling ``fetch`` on the executors."""
-
-    def answer(requests: DataFrame) -> DataFrame:
-        responses = fetch_payloads(requests, "url", fetch, timeout, concurrency)
-        return responses.withColumns(
-            {"fetch_id": F.xxhash64("url", "fetched_at"), "body": F.coalesce("body", "error")}
-        )
-
-    return answer
-
 
 def read_responses(payloads: DataFrame) -> DataFrame:
     """Add each response's ``scheme_code`` and ``items``, or else the ``problem`` with it."""
@@ -74,9 +52,8 @@ def read_responses(payloads: DataFrame) -> DataFrame:
 
 def unusable_responses(payloads: DataFrame) -> DataFrame:
     """The responses that give no NAV rows, with their ``problem``."""
-    responses = read_responses(payloads)
-    problem = F.explode(F.array_compact(F.array("problem")))
-    return responses.select(*payloads.columns, problem.alias("problem"))
+    responses = with_column_once(read_responses(payloads), "problem", F.col("problem"))
+    return drop_missing(responses, ["problem"]).select(*payloads.columns, "problem")
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -132,7 +109,7 @@ def nav_requests(directory: DataFrame, base_url: str = NAV_SERVICE_URL) -> DataF
     return directory.select(code.alias("requested_code"), resource_url(base_url, code).alias("url"))
 
 
-def fetch_missing(store: KeyedTable, requests: DataFrame, service: NavService) -> None:
+def fetch_missing(store: KeyedTable, requests: DataFrame, service: Service) -> None:
     """Send the requests that have no usable response in ``store`` yet, and store all answers."""
     answered = store.read().where(F.col("problem").isNull())
     responses = read_responses(service(requests.join(answered, "requested_code", "left_anti")))
@@ -168,13 +145,13 @@ def nav_fetch_resume(
     data_dir: str,
     output_dir: str | None = None,
     base_url: str = NAV_SERVICE_URL,
-    service: NavService | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Request the history of every scheme that has none saved yet, and report on all schemes.
 
-    By default the ``nav_payloads`` table answers; pass :func:`live_service` to use the network.
+    By default the ``nav_payloads`` table answers; pass ``live_service()`` to use the network.
     """
-    service = service or recorded_service(read_table(spark, data_dir, NAV_PAYLOADS))
+    service = service or recorded_service(read_table(spark, data_dir, NAV_PAYLOADS), _REQUEST)
     requests = nav_requests(fund_directory(spark, data_dir), base_url)
     store = response_store(Outputs(spark, output_dir))
     fetch_missing(store, requests, service)

@@ -100,14 +100,14 @@ def build_directory(schemes: DataFrame, broker_funds: DataFrame) -> DataFrame:
     """
     preferences = [-F.unix_date(_last_price_date()), *map(F.col, _LISTING_VALUES)]
     nulls_last = F.struct(*[part for value in preferences for part in (value.isNull(), value)])
+    listing = F.min_by(F.struct("tradingsymbol", *_LISTING_VALUES), nulls_last)
+    # The symbol is taken from the listing, not from the grouping. Two large sides are then both
+    # shuffled for the join, which is what lets Spark split a hot symbol across tasks.
     listings = (
         broker_funds.where(_is_named())
         .groupBy("tradingsymbol")
-        .agg(
-            F.min_by(F.struct(*_LISTING_VALUES), nulls_last).alias("listing"),
-            F.count("*").alias("n_listings"),
-        )
-        .select("tradingsymbol", "listing.*", "n_listings")
+        .agg(listing.alias("listing"), F.count("*").alias("n_listings"))
+        .select("listing.*", "n_listings")
     )
     return schemes.join(listings, _same_isin()).select("scheme_code", *ATTRIBUTES, "n_listings")
 
@@ -127,13 +127,16 @@ def master_stage_counts(schemes: DataFrame, broker_funds: DataFrame) -> DataFram
     listings = broker_funds.groupBy("tradingsymbol").agg(
         F.count("*").alias("n_listings"), F.count_if(_is_named()).alias("n_named")
     )
+    isins = schemes.groupBy("isin_growth").agg(
+        F.count("*").alias("n_schemes"), F.count_if(_has_isin()).alias("n_with_isin")
+    )
     rows_left = {
-        "listed": F.lit(1),
-        "with_isin": _has_isin(),
-        "joined": F.when(_has_isin(), F.coalesce("n_listings", F.lit(1))),
-        "master": F.col("n_named"),
+        "listed": F.col("n_schemes"),
+        "with_isin": F.col("n_with_isin"),
+        "joined": F.col("n_with_isin") * F.coalesce("n_listings", F.lit(1)),
+        "master": F.col("n_with_isin") * F.col("n_named"),
     }
-    counts = stage_counts(schemes.join(listings, _same_isin(), "left"), rows_left)
+    counts = stage_counts(isins.join(listings, _same_isin(), "left"), rows_left)
     return counts.withColumnRenamed("pct_of_first", "pct_of_listed")
 
 
@@ -181,10 +184,15 @@ def scheme_master(
     data_dir: str,
     output_dir: str | None = None,
     base_url: str = NAV_SERVICE_URL,
+    schemes_csv: str | None = None,
+    broker_funds_csv: str | None = None,
 ) -> DataFrame:
-    """Match the schemes to the broker's funds, give each its NAV address and save the master."""
-    schemes = read_table(spark, data_dir, SCHEMES)
-    funds = read_table(spark, data_dir, BROKER_FUNDS)
+    """Match the schemes to the broker's funds, give each its NAV address and save the master.
+
+    Either input may be a saved CSV, such as those of the two load jobs, in place of its table.
+    """
+    schemes = read_table(spark, data_dir, SCHEMES, schemes_csv)
+    funds = read_table(spark, data_dir, BROKER_FUNDS, broker_funds_csv)
     outputs = Outputs(spark, output_dir)
     saved, steps = run_together(
         spark,

@@ -137,3 +137,11 @@ def monthly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_panel(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
     """Interpolated inflation and its drivers on common months, split at ``cutoff``."""
     return modelling_panel(load_interpolated(spark, data_dir), cutoff)
+
+
+def unmodelled_series(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
+    """The inflation series that get no model, each with the reason."""
+    inflation = read_table(spark, data_dir, INFLATION)
+    return excluded_series(inflation, load_interpolated(spark, data_dir), cutoff)

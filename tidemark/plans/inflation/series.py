@@ -16,6 +16,7 @@ from tidemark.operators.windows import interpolate
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import INFLATION
 from tidemark.sources.tables import read_table
+from tidemark.workspace import run_together
 
 SERIES = Panel(("series_id",), "month_start")
 
@@ -91,9 +92,20 @@ def inflation_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inflation_imputed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    figures_csv: str | None = None,
 ) -> DataFrame:
-    """Every series with only its gaps filled from trend and season; misdated rows are saved."""
-    inflation = read_table(spark, data_dir, INFLATION)
-    Outputs(spark, output_dir).save_parquet(misdated_figures(inflation), "misdated_figures")
-    return imputed_cpi(interpolated_cpi(inflation))
+    """Save every series with only its gaps filled from trend and season, and the misdated rows.
+
+    The figures come from the ``inflation`` table, or from a CSV at ``figures_csv``.
+    """
+    inflation = read_table(spark, data_dir, INFLATION, figures_csv)
+    outputs = Outputs(spark, output_dir)
+    saved, _ = run_together(
+        spark,
+        lambda: outputs.save_parquet(imputed_cpi(interpolated_cpi(inflation)), "imputed_cpi"),
+        lambda: outputs.save_parquet(misdated_figures(inflation), "misdated_figures"),
+    )
+    return saved

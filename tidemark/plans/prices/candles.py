@@ -4,6 +4,7 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.dates import local_date
 from tidemark.functions.numeric import positive
@@ -45,25 +46,25 @@ def candle_closes(
 
 
 def symbol_returns(
-    candles: DataFrame,
+    closes: DataFrame,
     tokens: DataFrame,
     start: datetime.date = HISTORY_START,
     end: datetime.date = HISTORY_END,
 ) -> DataFrame:
-    """Daily returns of the instruments in ``tokens``, tagged with their symbol.
+    """From one close per day to the returns of the instruments in ``tokens``, with their symbol.
 
     The join follows the deduplication, where no token is hot any more, and shares its shuffle
     with the window.
     """
-    closes = between_dates(candle_closes(candles), "trade_date", start, end)
-    returns = daily_returns(closes, CLOSES, "closing_value").join(tokens, "instrument_token")
+    in_range = between_dates(closes, "trade_date", start, end)
+    returns = daily_returns(in_range, CLOSES, "closing_value").join(tokens, "instrument_token")
     return returns.select(*CLOSES.row_key, "tradingsymbol", *RETURN_COLUMNS)
 
 
 def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`symbol_returns` of every symbol in ``data_dir``, without saving them."""
     tokens = primary_tokens(read_table(spark, data_dir, INSTRUMENTS))
-    return symbol_returns(read_table(spark, data_dir, CANDLES), tokens)
+    return symbol_returns(daily_closes(spark, data_dir), tokens)
 
 
 def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,9 @@ def instrument_daily_returns(
     tokens = primary_tokens(instruments, symbols)
     if symbols is not None:
         report_unknown_symbols(instruments, symbols)
-        candles = candles.join(tokens.hint("broadcast"), "instrument_token", "left_semi")
-    returns = symbol_returns(candles, tokens, start, end)
+        # At most one token per requested symbol.
+        candles = candles.join(F.broadcast(tokens), "instrument_token", "left_semi")
+    returns = symbol_returns(candle_closes(candles), tokens, start, end)
     return Outputs(spark, output_dir).save_csv(returns, "instrument_returns")
 
 

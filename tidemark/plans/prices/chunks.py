@@ -1,23 +1,35 @@
 """Price histories that arrive as JSON chunks of a few years each."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.documents import json_number, json_spelling, parse_columns
 from tidemark.functions.numeric import positive
-from tidemark.functions.text import ISO, parse_date
+from tidemark.functions.text import ISO, parse_date, resource_url
 from tidemark.operators.calendars import date_ranges
 from tidemark.operators.returns import daily_returns
-from tidemark.plans.prices.candles import CLOSES, HISTORY_END, HISTORY_START, latest_closes
+from tidemark.plans.prices.candles import (
+    CLOSES,
+    HISTORY_END,
+    HISTORY_START,
+    latest_closes,
+    symbol_returns,
+)
 from tidemark.plans.prices.instruments import primary_tokens
+from tidemark.sources.fetch import Service, recorded_service
+from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import INSTRUMENTS, PRICE_CHUNKS
 from tidemark.sources.tables import read_table
 from tidemark.workspace import materialize, run_together
 
+PRICE_SERVICE_URL = "https://prices.example/history"
+
 _REQUEST = ["instrument_token", "from_date", "to_date"]
+_RESPONSE = [*_REQUEST, "fetched_at", "body_hash"]
 
 
 def _chunk_rows() -> Column:
@@ -41,14 +53,22 @@ def unusable_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.where(_chunk_rows().isNull())
 
 
-def request_progress(requests: DataFrame, chunks: DataFrame) -> DataFrame:
+def _with_verdict(chunks: DataFrame) -> DataFrame:
+    return chunks.withColumn("is_usable", _chunk_rows().isNotNull())
+
+
+def _progress(requests: DataFrame, judged: DataFrame) -> DataFrame:
     """Add to each request its ``n_attempts``, and ``is_done`` once one was usable."""
-    attempts = chunks.groupBy(*_REQUEST).agg(
-        F.count("*").alias("n_attempts"), F.bool_or(_chunk_rows().isNotNull()).alias("is_done")
+    attempts = judged.groupBy(*_REQUEST).agg(
+        F.count("*").alias("n_attempts"), F.bool_or("is_usable").alias("is_done")
     )
     return requests.join(attempts, _REQUEST, "left").fillna({"n_attempts": 0, "is_done": False})
 
 
+def _save_pending(outputs: Outputs, progress: DataFrame) -> None:
+    outputs.save_csv(progress.where(~F.col("is_done")).drop("is_done"), "pending_ranges")
+
+
 def history_request_ranges(
     spark: SparkSession,
     data_dir: str,
@@ -60,12 +80,47 @@ def history_request_ranges(
     """Cut every symbol's history into requests, and save those still to fetch as a work list."""
     tokens = primary_tokens(read_table(spark, data_dir, INSTRUMENTS))
     requests = date_ranges(tokens, start, end, years)
-    progress = materialize(request_progress(requests, read_table(spark, data_dir, PRICE_CHUNKS)))
-    pending = progress.where(~F.col("is_done")).drop("is_done")
-    Outputs(spark, output_dir).save_csv(pending, "pending_ranges")
+    judged = _with_verdict(read_table(spark, data_dir, PRICE_CHUNKS))
+    progress = materialize(_progress(requests, judged))
+    _save_pending(Outputs(spark, output_dir), progress)
     return progress
 
 
+def price_fetch_resume(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    symbols: Sequence[str] | None = None,
+    start: datetime.date = HISTORY_START,
+    end: datetime.date = HISTORY_END,
+    years: int = 5,
+    base_url: str = PRICE_SERVICE_URL,
+    service: Service | None = None,
+) -> DataFrame:
+    """Fetch the ranges that have no usable chunk saved yet, then save the symbols' daily returns.
+
+    A request goes to ``<base_url>/<token>?from=<date>&to=<date>``. By default the ``price_chunks``
+    table answers; pass ``live_service()`` to use the network. Ranges that still fail are saved as
+    a work list and asked for again by the next run.
+    """
+    outputs = Outputs(spark, output_dir)
+    service = service or recorded_service(read_table(spark, data_dir, PRICE_CHUNKS), _REQUEST)
+    schema = f"{PRICE_CHUNKS.schema}, is_usable boolean, body_hash bigint"
+    store = KeyedTable(spark, outputs.path("fetched_chunks"), schema, _RESPONSE)
+    tokens = primary_tokens(read_table(spark, data_dir, INSTRUMENTS), symbols)
+    query = F.expr("instrument_token || '?from=' || from_date || '&to=' || to_date")
+    ranges = date_ranges(tokens, start, end, years)
+    requests = ranges.withColumn("url", resource_url(base_url, query))
+
+    answers = service(requests.join(store.read().where("is_usable"), _REQUEST, "left_anti"))
+    distinct = answers.withColumn("body_hash", F.xxhash64("body")).dropDuplicates(_RESPONSE)
+    store.upsert(_with_verdict(distinct))
+    _save_pending(outputs, _progress(requests, store.read()))
+
+    returns = symbol_returns(chunk_closes(store.read().where("is_usable")), tokens, start, end)
+    return outputs.save_csv(returns, "fetched_returns")
+
+
 def chunk_daily_returns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,20 +1,10 @@
--- uses: parsed_chunks
-WITH pairs AS (
-    SELECT instrument_token, fetched_at, unnest(dates) ->> '$' AS day, unnest(closes) AS close
-    FROM parsed_chunks WHERE usable
-), typed AS (
-    SELECT instrument_token, fetched_at, TRY_CAST(day AS DATE) AS trade_date,
-           TRY_CAST(close AS DOUBLE) AS price
-    FROM pairs
-    WHERE regexp_full_match(day, '\d{4}-\d\d-\d\d')
-      AND json_type(close) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-), closes AS (
+-- uses: chunk_closes
+SELECT *, closing_value / lag(closing_value) OVER w - 1 AS simple_return,
+       ln(1 + simple_return) AS log_return
+FROM (
     SELECT instrument_token, trade_date,
            first(price ORDER BY fetched_at DESC, price DESC) AS closing_value
-    FROM typed WHERE trade_date IS NOT NULL AND price > 0 AND isfinite(price) GROUP BY ALL
+    FROM chunk_closes GROUP BY ALL
 )
-SELECT *, closing_value / lag(closing_value) OVER w - 1 AS simple_return,
-       ln(1 + simple_return) AS log_return
-FROM closes
 WINDOW w AS (PARTITION BY instrument_token ORDER BY trade_date)
 QUALIFY simple_return IS NOT NULL

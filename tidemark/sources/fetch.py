@@ -2,14 +2,17 @@
 
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Takes an address and a timeout in seconds; returns the status code and the body.
 Fetch = Callable[[str, float], tuple[int, str]]
+# Turns rows of requests, each with a ``url``, into one row per response.
+Service = Callable[[DataFrame], DataFrame]
 
 _ANSWER = pa.schema(
     [
@@ -68,3 +71,20 @@ def fetch_payloads(
 
     schema = f"{requests.schema.toDDL()}, {_ANSWER_DDL}"
     return requests.repartition(concurrency, url).mapInArrow(answer_all, schema)
+
+
+def live_service(fetch: Fetch = http_get, timeout: float = 30.0, concurrency: int = 8) -> Service:
+    """Answer by calling ``fetch``. A response gets a ``fetch_id``, and any error as its body."""
+
+    def answer(requests: DataFrame) -> DataFrame:
+        responses = fetch_payloads(requests, "url", fetch, timeout, concurrency)
+        return responses.withColumns(
+            {"fetch_id": F.xxhash64("url", "fetched_at"), "body": F.coalesce("body", "error")}
+        )
+
+    return answer
+
+
+def recorded_service(recorded: DataFrame, keys: Sequence[str]) -> Service:
+    """Answer each request with the ``recorded`` responses that share its keys, without network."""
+    return lambda requests: recorded.join(requests, list(keys), "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.sources import files
 from tidemark.sources.csv_files import read_csv, reload_csv, write_csv
+from tidemark.sources.schemas import InputError
 from tidemark.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,16 @@ class Outputs:
         return self.spark.read.load(self.path(f"{name}.parquet"), "parquet", schema)
 
     def _save(self, df: DataFrame, name: str, write: Callable[[DataFrame, str], None]) -> None:
+        self._refuse_foreign_files(df, name)
         written = Observation()
         write(df.observe(written, F.count("*").alias("rows")), self.path(name))
         types = ", ".join(f"{column} {kind}" for column, kind in df.dtypes)
         log.info("Wrote %d rows to %s (%s)", written.get["rows"], self.path(name), types)
+
+    def _refuse_foreign_files(self, df: DataFrame, name: str) -> None:
+        """Only an earlier result may be replaced, and not while ``df`` reads from it."""
+        present = files.list_names(self.spark, self.path(name))
+        if not all(file.startswith(("part-", "_", ".")) for file in present):
+            raise InputError(f"{self.path(name)} holds files that no job wrote")
+        if present and {file.rsplit("/", 1)[-1] for file in df.inputFiles()} & set(present):
+            raise InputError(f"{self.path(name)} is both an input and the output")

@@ -17,10 +17,12 @@ def locate_table(spark: SparkSession, data_dir: str, table: Table) -> str:
     raise InputError(f"{data_dir} holds neither {table.name}.parquet nor {table.name}.csv")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a raw table with its declared schema."""
-    path = locate_table(spark, data_dir, table)
-    if path.endswith(".csv"):
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, csv_path: str | None = None
+) -> DataFrame:
+    """Read a raw table with its declared schema, from ``data_dir`` or else from ``csv_path``."""
+    path = csv_path or locate_table(spark, data_dir, table)
+    if csv_path or path.endswith(".csv"):
         return spread(read_csv(spark, path, table.schema, table.header_aliases), table)
     return spread(spark.read.schema(table.schema).parquet(path), table)
 

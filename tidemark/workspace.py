@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir()
+    if configured and urlparse(configured).path.rstrip("/") not in (in_use or ""):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
         context.setCheckpointDir(configured or _single_machine_folder(context.master))
     return configured or context.getCheckpointDir()
 
