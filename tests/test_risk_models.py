@@ -3,12 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_close, assert_same, by_sql, day, frame
+from tests.support import assert_close, assert_same, by_sql, day, frame, moment, rows_of
 from tidemark.plans.funds.nav import approx_nav_coverage
 from tidemark.plans.portfolio import diversification
+from tidemark.plans.prices.candles import load_returns
 from tidemark.plans.risk import allocation, downside, factors, volatility
+from tidemark.sources.schemas import MARKET_RATES
 
 
 def with_year(rows, time):
@@ -140,6 +143,35 @@ def test_volatility_forecast_beats_repeating_last_month(spark, data_dir, returns
     assert errors.predicted < errors.previous
 
 
+def test_volatility_forecast_never_looks_ahead(spark, small_data_dir):
+    def forecasts(later_scale):
+        scale = F.when(F.col("trade_date") >= day("2024-06-01"), later_scale).otherwise(1)
+        returns = load_returns(spark, small_data_dir)
+        scaled = returns.withColumn("simple_return", F.col("simple_return") * scale)
+        outlook = volatility.volatility_outlook(scaled)
+        learned = volatility.with_learned_volatility(outlook, volatility.FIRST_TEST_MONTH)
+        return learned.where(F.col("month_start") <= day("2024-06-01")).drop("actual")
+
+    assert_same(forecasts(later_scale=3), forecasts(later_scale=1))
+
+
+def test_allocation_rule_on_known_answers(spark):
+    january, february = day("2024-01-01"), day("2024-02-01")
+    forecasts = spark.createDataFrame(
+        [(1, january, 0.0, 0.2), (2, january, 0.1, 0.4), (1, february, 0.1, 0.5)],
+        ["instrument_token", "month_start", "long_run", "predicted"],
+    )
+    returns = spark.createDataFrame(
+        [(1, day("2024-01-05"), 0.04), (2, day("2024-01-05"), -0.08), (1, day("2024-02-05"), 0.1)],
+        ["instrument_token", "trade_date", "simple_return"],
+    )
+    rates = spark.createDataFrame([("tbill", february, 25.2, moment(0))], MARKET_RATES.schema)
+    daily = allocation.daily_results(allocation.allocate(forecasts, target=0.1), returns, rates)
+    found = rows_of(daily, "risk_model", "trade_date", "exposure", "turnover", "simple_return")
+    expected = [(0.375, None, 0), (0.2, 0.175, 0.0208), (1, None, -0.02), (1, 0.5, 0.1)]
+    assert_close([row[2:] for row in found], expected)
+
+
 def test_allocation_study_compares_both_models_in_every_regime(spark, data_dir):
     found = frame(allocation.risk_model_allocation_study(spark, data_dir))
     assert list(found.risk_model) == ["learned"] * 3 + ["parametric"] * 3

@@ -25,7 +25,8 @@ FIRST_TEST_MONTH = datetime.date(2024, 1, 1)
 
 _MIN_RETURNS_PER_MONTH = 10
 _MONTHS_NEEDED = 3
-_PREDICTORS = ("previous", "quarter_mean", "typical")
+_MIN_EXAMPLES = 30
+_PREDICTORS = ("previous", "quarter_mean")
 # Added to a volatility before taking logarithms, so that a month without any move has one.
 _LOG_OFFSET = 0.01
 
@@ -66,19 +67,24 @@ def volatility_outlook(returns: DataFrame) -> DataFrame:
 def with_learned_volatility(outlook: DataFrame, train_before: datetime.date) -> DataFrame:
     """Add ``predicted``, from one regression in logarithms over all instruments' earlier months.
 
-    Short, medium and long memory enter side by side, as in the HAR model of Corsi (2009). Where
-    no model can be learned, the prediction is the previous month's volatility.
+    Short and medium memory enter side by side, as in the HAR model of Corsi (2009). All values are
+    relative to the instrument's typical volatility, so the model carries over to calmer or wilder
+    instruments than it has seen. Without a model, the prediction is the previous volatility.
     """
+
+    def relative(volatility: str) -> Column:
+        return _log(volatility) - _log("typical")
+
     outlook = materialize(outlook)
     examples = outlook.where(F.col("month_start") < train_before).select(
-        *[_log(name).alias(name) for name in ("actual", *_PREDICTORS)]
+        *[relative(name).alias(name) for name in ("actual", *_PREDICTORS)]
     )
     model = regress(examples, [], "actual", _PREDICTORS).first()
-    if model.intercept is None or model.n_obs < 10 * len(_PREDICTORS):
+    if model.intercept is None or model.n_obs < _MIN_EXAMPLES:
         return outlook.withColumn("predicted", F.col("previous"))
     # Rounding removes the last digits, which depend on the order in which tasks finish.
-    terms = (round(model[f"beta_{name}"], 8) * _log(name) for name in _PREDICTORS)
-    forecast = finite(F.exp(sum(terms, round(model.intercept, 8))) - _LOG_OFFSET)
+    terms = (round(model[f"beta_{name}"], 8) * relative(name) for name in _PREDICTORS)
+    forecast = finite(F.exp(sum(terms, _log("typical") + round(model.intercept, 8))) - _LOG_OFFSET)
     return outlook.withColumn("predicted", F.greatest(F.coalesce(forecast, "previous"), F.lit(0.0)))
 
 
