@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of
+from tidemark.operators.joins import salted_join
 from tidemark.plans.funds import nav, schemes
 from tidemark.plans.inflation.series import interpolated_cpi
 from tidemark.plans.prices.candles import candle_closes
@@ -41,6 +42,15 @@ def test_coverage_estimates_ignore_repeats_and_row_order(spark, data_dir):
     assert_same(twice, once.withColumn("n_rows", 2 * F.col("n_rows")))
 
 
+def test_the_pairs_of_a_hot_key_are_shared_among_tasks(spark):
+    left = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 500, 7)) AS a")
+    right = spark.range(300).selectExpr("id AS other", "if(id % 3 = 0, 0, nullif(id, 8)) AS b")
+    joined = salted_join(left, right, "a", "b", "id", rows_per_salt=16)
+    assert_same(joined, left.join(right, F.col("a") == F.col("b")))
+    sizes = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_a_symbol_that_is_hot_on_both_sides_is_never_paired_out(spark):
     many = spark.range(COPIES)
     listed = many.selectExpr("id AS scheme_code", "'-' AS isin_growth")

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 
 
 def distribute(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into all shuffle partitions, ahead of heavy work on few bytes.
+    """Shuffle by ``keys`` into a fixed number of partitions, ahead of heavy work on few bytes.
 
-    Adaptive execution sizes partitions by bytes, and would fit every model on one core.
+    Adaptive execution sizes partitions by bytes, and would fit every model on one core. The number
+    is ``spark.sql.shuffle.partitions`` where that is set, and otherwise one per core.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = df.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return df.repartition(int(configured or spark.sparkContext.defaultParallelism), *keys)
 
 
 @dataclass(frozen=True)

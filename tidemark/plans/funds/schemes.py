@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.documents import json_integer, objects, parse_document
 from tidemark.functions.text import ISO_WITH_TIME, parse_date, resource_url
 from tidemark.operators.dedupe import keep_greatest
+from tidemark.operators.joins import salted_join
 from tidemark.operators.tables import drop_missing, stage_counts
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
@@ -86,7 +87,8 @@ def build_master(
     schemes: DataFrame, broker_funds: DataFrame, base_url: str = NAV_SERVICE_URL
 ) -> DataFrame:
     """One row per scheme and named broker listing of its growth ISIN, with its NAV address."""
-    listed = schemes.join(broker_funds.where(_is_named()), _same_isin())
+    named = broker_funds.where(_is_named())
+    listed = salted_join(schemes, named, "isin_growth", "tradingsymbol", "scheme_code")
     return listed.select(
         "scheme_code", *ATTRIBUTES, resource_url(base_url, "scheme_code").alias("url")
     )
