@@ -57,17 +57,22 @@ def by_sql(data_dir: str | Path, name: str) -> pa.Table:
         return connection.sql(duckdb_sql(name)).to_arrow_table()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def frame(result: DataFrame | pa.Table) -> pd.DataFrame:
     """A result in pandas, sorted by its exact columns and then by its floating-point ones."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     order = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
     return table.sort_by([(name, "ascending") for name in order]).to_pandas()
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, atol: float = 1e-12) -> None:
+def assert_same(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, atol: float = 1e-12
+) -> None:
     """Assert equal column names, types and rows, in any row order."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert [column.null_count for column in found] == [column.null_count for column in wanted]
     pd.testing.assert_frame_equal(frame(found), frame(wanted), rtol=1e-9, atol=atol)

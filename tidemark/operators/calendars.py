@@ -78,12 +78,16 @@ def date_ranges(df: DataFrame, start: datetime.date, end: datetime.date, years:
     return ranges.withColumn("to_date", F.least(F.add_months("from_date", 12 * years), F.lit(end)))
 
 
+def _on_calendar(df: DataFrame, time: str) -> DataFrame:
+    return df.where(f"`{time}` BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'")
+
+
 def broadcast_calendar(df: DataFrame, time: str) -> DataFrame:
     """Broadcast a table that has a fixed number of rows per date, such as one shared rate.
 
     Its size is bounded by the days of the years 1 to 9999, whatever the size of the feed.
     """
-    return F.broadcast(df.where(F.year(time).between(datetime.MINYEAR, datetime.MAXYEAR)))
+    return F.broadcast(_on_calendar(df, time))
 
 
 def attach_as_of(df: DataFrame, time: str, shared: DataFrame, panel: Panel) -> DataFrame:
@@ -92,7 +96,7 @@ def attach_as_of(df: DataFrame, time: str, shared: DataFrame, panel: Panel) -> D
     The shared series is spread over the days on which each of its rows is in force, so ``df`` is
     neither shuffled nor sorted. Rows earlier than the whole series get nulls.
     """
-    since = F.col(panel.time)
+    shared, since = _on_calendar(shared, panel.time), F.col(panel.time)
     until = F.coalesce(F.date_sub(F.lead(since).over(panel.ordered), 1), since)
     in_force = (
         shared.withColumn("_until", until)

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame points at it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every window frame compiles classes of its own, which soon overflow the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without a class loader of its own, each stream can reuse the classes compiled before it.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
