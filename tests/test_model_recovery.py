@@ -66,6 +66,13 @@ def test_stl_leaves_an_outlier_in_the_remainder(spark, noise):
     assert found.remainder[100] == pytest.approx(30, abs=0.3)
 
 
+@pytest.mark.parametrize("n", [24, 34, 36])
+def test_stl_of_a_short_series_does_not_hinge_on_rounding(spark, noise, n):
+    y = noise(20).cumsum(1)[:, :n]
+    plain, shifted = (frame(decompose_stl(as_panel(spark, y=y + c), PANEL, "y")) for c in (0, 1))
+    assert_close(shifted.trend - 1, plain.trend, atol=1e-6)
+
+
 @pytest.mark.parametrize("pattern", [[1, -3, 2], [1, -3, 2, 0]])
 def test_classical_decomposition_is_exact_for_a_line_and_any_period(spark, pattern):
     seasonal = np.tile(pattern, 3)

@@ -71,9 +71,8 @@ def date_ranges(df: DataFrame, start: datetime.date, end: datetime.date, years:
     """
     if start >= end or years < 1:
         raise ValueError(f"Cannot cut {start} to {end} into ranges of {years} years")
-    first_days = F.sequence(
-        F.lit(start), F.date_sub(F.lit(end), 1), F.make_ym_interval(F.lit(years))
-    )
+    step = F.make_ym_interval(F.lit(years))
+    first_days = F.sequence(F.lit(start), F.date_sub(F.lit(end), 1), step)
     ranges = df.withColumn("from_date", F.explode(first_days))
     return ranges.withColumn("to_date", F.least(F.add_months("from_date", 12 * years), F.lit(end)))
 

@@ -7,7 +7,8 @@ would pay for a pandas frame per series.
 
 import functools
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ def series_function(returns: str, min_length: int = 1) -> Callable[[Kernel], Cal
             arrow_type, n_arrays = to_arrow_type(result_type), len(arrays)
 
             def apply(*columns: pa.Array) -> pa.Array:
-                per_series = dict(zip(varying, columns[n_arrays:]))
+                per_series = {name: c.to_pylist() for name, c in zip(varying, columns[n_arrays:])}
                 return _run(configured, columns[:n_arrays], per_series, arrow_type, min_length)
 
             apply.__name__ = kernel.__name__
@@ -82,37 +83,45 @@ def series_function(returns: str, min_length: int = 1) -> Callable[[Kernel], Cal
     return decorate
 
 
+def _stacks(
+    inputs: Sequence[Sequence[np.ndarray]], settings: Mapping[str, list], min_length: int
+) -> Iterator[tuple[dict, list[list[int]]]]:
+    """The kernel calls for a batch: their settings and, per distinct series, the rows that hold it.
+
+    Equal series, such as the history of a shared rate, are thus worked on once.
+    """
+    alike = defaultdict(lambda: defaultdict(list))
+    for row, series in enumerate(inputs):
+        values, lengths = np.concatenate(series), tuple(map(len, series))
+        chosen = tuple(column[row] for column in settings.values())
+        is_complete = min(lengths) > 0 and None not in chosen and np.isfinite(values).all()
+        if is_complete and lengths[0] >= min_length:
+            alike[lengths, chosen][values.tobytes()].append(row)
+    for (lengths, chosen), rows_by_values in alike.items():
+        distinct, per_call = list(rows_by_values.values()), max(1, _VALUES_PER_CALL // lengths[0])
+        for start in range(0, len(distinct), per_call):
+            yield dict(zip(settings, chosen)), distinct[start : start + per_call]
+
+
 def _run(
     kernel: Kernel,
     arrays: Sequence[pa.ListArray],
-    settings: Mapping[str, pa.Array],
+    settings: Mapping[str, list],
     result_type: pa.StructType,
     min_length: int,
 ) -> pa.StructArray:
-    """Apply ``kernel`` to one Arrow batch. Equal series, such as shared rates, are done once."""
+    """Apply ``kernel`` to one Arrow batch."""
     inputs = list(zip(*map(_numpy_rows, arrays)))
-    choices = [column.to_pylist() for column in settings.values()]
-    stacks = defaultdict(lambda: defaultdict(list))
-    for row, series in enumerate(inputs):
-        values, chosen = np.concatenate(series), tuple(column[row] for column in choices)
-        lengths = tuple(map(len, series))
-        is_complete = min(lengths) > 0 and None not in chosen and np.isfinite(values).all()
-        if is_complete and lengths[0] >= min_length:
-            stacks[lengths, chosen][values.tobytes()].append(row)
-
-    parts, result_of_row, n_results = [pa.nulls(1, result_type)], np.zeros(len(inputs), int), 1
-    for (lengths, chosen), stack in stacks.items():
-        copies, per_call = list(stack.values()), max(1, _VALUES_PER_CALL // lengths[0])
-        for start in range(0, len(copies), per_call):
-            chunk = copies[start : start + per_call]
-            matrices = map(np.stack, zip(*[inputs[rows[0]] for rows in chunk]))
-            with np.errstate(all="ignore"):
-                fields = kernel(*matrices, **dict(zip(settings, chosen)))
-            children = [_to_arrow(fields[field.name], field.type) for field in result_type]
-            parts.append(pa.StructArray.from_arrays(children, fields=list(result_type)))
-            for rows in chunk:
-                result_of_row[rows] = n_results
-                n_results += 1
+    # Result 0 is the null that every row keeps unless the kernel takes it.
+    parts, result_of_row, numbers = [pa.nulls(1, result_type)], np.zeros(len(inputs), int), count(1)
+    for chosen, stack in _stacks(inputs, settings, min_length):
+        matrices = map(np.stack, zip(*[inputs[rows[0]] for rows in stack]))
+        with np.errstate(all="ignore"):
+            fields = kernel(*matrices, **chosen)
+        children = [_to_arrow(fields[field.name], field.type) for field in result_type]
+        parts.append(pa.StructArray.from_arrays(children, fields=list(result_type)))
+        for rows in stack:
+            result_of_row[rows] = next(numbers)
     return pa.concat_arrays(parts).take(result_of_row)
 
 

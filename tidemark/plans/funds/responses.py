@@ -15,7 +15,7 @@ from tidemark.plans.funds.schemes import (
     fund_directory,
     with_attributes,
 )
-from tidemark.sources.fetch import Service, recorded_service
+from tidemark.sources.fetch import Service, in_batches, recorded_service
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import NAV_PAYLOADS
@@ -98,7 +98,7 @@ def save_history(outputs: Outputs, payloads: DataFrame, directory: DataFrame) ->
 
 
 def response_store(outputs: Outputs) -> KeyedTable:
-    """Every response received so far, with the verdict on it, so that none is parsed for that."""
+    """Every response received so far. Its verdict is kept too, so a restart parses no body."""
     schema = f"{NAV_PAYLOADS.schema}, problem string, n_items int"
     return KeyedTable(outputs.spark, outputs.path("nav_responses"), schema, ["fetch_id"])
 
@@ -109,11 +109,13 @@ def nav_requests(directory: DataFrame, base_url: str = NAV_SERVICE_URL) -> DataF
     return directory.select(code.alias("requested_code"), resource_url(base_url, code).alias("url"))
 
 
-def fetch_missing(store: KeyedTable, requests: DataFrame, service: Service) -> None:
+def fetch_missing(
+    store: KeyedTable, requests: DataFrame, service: Service, batches: int = 1
+) -> None:
     """Send the requests that have no usable response in ``store`` yet, and store all answers."""
     answered = store.read().where(F.col("problem").isNull())
-    responses = read_responses(service(requests.join(answered, "requested_code", "left_anti")))
-    store.upsert(responses.withColumn("n_items", F.array_size("items")))
+    for batch in in_batches(requests.join(answered, _REQUEST, "left_anti"), batches):
+        store.upsert(read_responses(service(batch)).withColumn("n_items", F.array_size("items")))
 
 
 def fetch_outcomes(requests: DataFrame, stored: DataFrame) -> DataFrame:
@@ -146,15 +148,17 @@ def nav_fetch_resume(
     output_dir: str | None = None,
     base_url: str = NAV_SERVICE_URL,
     service: Service | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Request the history of every scheme that has none saved yet, and report on all schemes.
 
     By default the ``nav_payloads`` table answers; pass ``live_service()`` to use the network.
+    Responses are saved after each of ``batches`` parts, so a stop loses only the current one.
     """
     service = service or recorded_service(read_table(spark, data_dir, NAV_PAYLOADS), _REQUEST)
     requests = nav_requests(fund_directory(spark, data_dir), base_url)
     store = response_store(Outputs(spark, output_dir))
-    fetch_missing(store, requests, service)
+    fetch_missing(store, requests, service, batches)
     return fetch_outcomes(requests, store.read())
 
 

@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 def nav_store(outputs: Outputs) -> KeyedTable:
     """The stored history, one NAV per scheme and date."""
-    return KeyedTable(outputs.spark, outputs.path("nav_store"), NAV_SCHEMA, NAV.row_key)
+    path = outputs.path("nav_store")
+    return KeyedTable(outputs.spark, path, NAV_SCHEMA, NAV.row_key, sort_by="nav_date")
 
 
 def nav_changes(payloads: DataFrame, stored: DataFrame) -> DataFrame:

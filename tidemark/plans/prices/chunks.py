@@ -19,7 +19,7 @@ from tidemark.plans.prices.candles import (
     symbol_returns,
 )
 from tidemark.plans.prices.instruments import primary_tokens
-from tidemark.sources.fetch import Service, recorded_service
+from tidemark.sources.fetch import Service, in_batches, recorded_service
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import INSTRUMENTS, PRICE_CHUNKS
@@ -96,12 +96,13 @@ def price_fetch_resume(
     years: int = 5,
     base_url: str = PRICE_SERVICE_URL,
     service: Service | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Fetch the ranges that have no usable chunk saved yet, then save the symbols' daily returns.
 
     A request goes to ``<base_url>/<token>?from=<date>&to=<date>``. By default the ``price_chunks``
-    table answers; pass ``live_service()`` to use the network. Ranges that still fail are saved as
-    a work list and asked for again by the next run.
+    table answers; pass ``live_service()`` to use the network. Chunks are saved after each of
+    ``batches`` parts. Ranges that still fail are listed, and asked for again by the next run.
     """
     outputs = Outputs(spark, output_dir)
     service = service or recorded_service(read_table(spark, data_dir, PRICE_CHUNKS), _REQUEST)
@@ -112,9 +113,10 @@ def price_fetch_resume(
     ranges = date_ranges(tokens, start, end, years)
     requests = ranges.withColumn("url", resource_url(base_url, query))
 
-    answers = service(requests.join(store.read().where("is_usable"), _REQUEST, "left_anti"))
-    distinct = answers.withColumn("body_hash", F.xxhash64("body")).dropDuplicates(_RESPONSE)
-    store.upsert(_with_verdict(distinct))
+    missing = requests.join(store.read().where("is_usable"), _REQUEST, "left_anti")
+    for batch in in_batches(missing, batches):
+        answers = service(batch).withColumn("body_hash", F.xxhash64("body"))
+        store.upsert(_with_verdict(answers.dropDuplicates(_RESPONSE)))
     _save_pending(outputs, _progress(requests, store.read()))
 
     returns = symbol_returns(chunk_closes(store.read().where("is_usable")), tokens, start, end)

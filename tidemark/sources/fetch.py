@@ -73,6 +73,14 @@ def fetch_payloads(
     return requests.repartition(concurrency, url).mapInArrow(answer_all, schema)
 
 
+def in_batches(requests: DataFrame, batches: int) -> list[DataFrame]:
+    """All requests, divided by ``url`` into parts that can be fetched and saved one by one."""
+    if batches <= 1:
+        return [requests]
+    part = F.pmod(F.xxhash64("url"), F.lit(batches))
+    return [requests.where(part == number) for number in range(batches)]
+
+
 def live_service(fetch: Fetch = http_get, timeout: float = 30.0, concurrency: int = 8) -> Service:
     """Answer by calling ``fetch``. A response gets a ``fetch_id``, and any error as its body."""
 
