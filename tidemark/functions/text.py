@@ -22,6 +22,18 @@ _DATE_LAYOUTS = {
 }
 
 
+def _year_first(text: Column, layout: str) -> Column:
+    """``text`` respelled as year-month-day, or null if it doesn't fit the layout."""
+    pattern, year_month_day = _DATE_LAYOUTS[layout]
+    whole = rf"\A{pattern}\z"
+    respelled = F.when(text.rlike(whole), F.regexp_replace(text, whole, year_month_day))
+    if layout != DAY_FIRST:
+        return respelled
+    # Nearly all dates of the largest feed are zero-padded, and cutting those takes half the time.
+    cut = F.concat(F.substring(text, 7, 4), F.substring(text, 3, 4), F.substring(text, 1, 2))
+    return F.when(text.rlike(r"\A\d\d-\d\d-[1-9]\d\d\d\z"), cut).otherwise(respelled)
+
+
 def parse_date(text: Column | str, *layouts: str) -> Column:
     """The real date that ``text`` spells in the first layout it fits; by default any layout.
 
@@ -30,12 +42,7 @@ def parse_date(text: Column | str, *layouts: str) -> Column:
     unknown = set(layouts) - set(_DATE_LAYOUTS)
     if unknown:
         raise ValueError(f"Unknown date layouts {sorted(unknown)}; use {list(_DATE_LAYOUTS)}")
-    text = as_column(text)
-    spellings = []
-    for layout in layouts or _DATE_LAYOUTS:
-        pattern, year_month_day = _DATE_LAYOUTS[layout]
-        whole = rf"\A{pattern}\z"
-        spellings.append(F.when(text.rlike(whole), F.regexp_replace(text, whole, year_month_day)))
+    spellings = [_year_first(as_column(text), layout) for layout in layouts or _DATE_LAYOUTS]
     return F.coalesce(*spellings).try_cast("date")
 
 

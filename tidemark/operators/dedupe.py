@@ -17,17 +17,6 @@ def latest_value(value: str, stamp: str) -> Column:
     return F.max(F.when(F.col(value).isNotNull(), F.struct(stamp, value)))[value]
 
 
-def _sort_prefix(df: DataFrame, keys: Sequence[str]) -> list[Column]:
-    """For an id and a date, both in one number; grouping by it first changes no group.
-
-    Spark sorts fastest when the first eight bytes of the keys already tell rows apart.
-    """
-    types = dict(df.dtypes)
-    if [types[key] for key in keys] != ["bigint", "date"]:
-        return []
-    return [F.shiftleft(keys[0], 20).bitwiseXOR(F.unix_date(keys[1]))]
-
-
 def keep_latest(df: DataFrame, keys: Sequence[str], value: str, stamp: str) -> DataFrame:
     """Per key, the ``value`` with the latest ``stamp``, ties to the larger value, and that stamp.
 
@@ -36,7 +25,7 @@ def keep_latest(df: DataFrame, keys: Sequence[str], value: str, stamp: str) -> D
     # Testing inside the aggregate keeps Spark from parsing the inputs a second time in a filter.
     usable = reduce(and_, map(F.isnotnull, (*keys, value)))
     winner = F.max(F.when(usable, F.struct(stamp, value))).alias("_winner")
-    winners = df.groupBy(*_sort_prefix(df, keys), *keys).agg(winner).where("_winner is not null")
+    winners = df.groupBy(*keys).agg(winner).where("_winner is not null")
     return winners.select(*keys, f"_winner.{value}", f"_winner.{stamp}")
 
 

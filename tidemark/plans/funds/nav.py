@@ -27,14 +27,10 @@ def valid_nav_date(text: Column | str) -> Column:
     return parse_date(F.trim(text), DAY_FIRST)
 
 
-def valid_nav(text: Column | str) -> Column:
-    """The feed's NAV text as a number; null unless it is a plain decimal above zero."""
-    return positive(parse_decimal(text))
-
-
 def typed_quotes(quotes: DataFrame) -> DataFrame:
-    """The raw quotes with a typed date and NAV, each null where it is invalid."""
-    return quotes.withColumns({"nav_date": valid_nav_date("nav_date"), "nav": valid_nav("nav")})
+    """The raw quotes with a typed date and a NAV above zero, each null where it is invalid."""
+    parsed = {"nav_date": valid_nav_date("nav_date"), "nav": parse_decimal("nav")}
+    return quotes.withColumns(parsed).withColumn("nav", positive("nav"))
 
 
 def latest_nav(typed: DataFrame) -> DataFrame:
@@ -49,10 +45,10 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
 
 def invalid_quotes(quotes: DataFrame) -> DataFrame:
     """The raw quotes that :func:`clean_quotes` rejects, with the ``reason``."""
-    reason = F.when(valid_nav_date("nav_date").isNull(), "bad_date").when(
-        valid_nav("nav").isNull(), "bad_nav"
-    )
-    return drop_missing(with_column_once(quotes, "reason", reason), ["reason"])
+    typed = typed_quotes(quotes.withColumn("raw", F.struct(*quotes.columns)))
+    reason = F.when(F.isnull("nav_date"), "bad_date").when(F.isnull("nav"), "bad_nav")
+    rejected = drop_missing(with_column_once(typed, "reason", reason), ["reason"])
+    return rejected.select("raw.*", "reason")
 
 
 def nav_returns(quotes: DataFrame) -> DataFrame:
