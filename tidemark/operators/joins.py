@@ -1,9 +1,12 @@
-"""Joins whose keys may be hot on both sides."""
+"""Joins and group values whose keys may be hot."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.panel import distribute
+from tidemark.workspace import shuffle_partitions
 
 # Only the hottest keys are split, which bounds the broadcast. Any other key holds less than one
 # in this many rows, and is joined in the ordinary way.
@@ -38,3 +41,29 @@ def salted_join(
     copied = with_salt(right, right_key, F.explode(F.sequence(F.lit(0), salts - 1)))
     paired = distribute(divided, "_key", "_salt").join(copied.hint("merge"), ["_key", "_salt"])
     return paired.drop("_key", "_salt")
+
+
+def salt_by(df: DataFrame, *columns: str) -> Column:
+    """A number that deals the rows of any key over all shuffle partitions, by ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(df.sparkSession))).cast("int")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows``, where a key may be hot, to a ``table`` with one row per key.
+
+    A key's rows are divided by ``row_id``, and its table row is copied only to the parts that
+    exist. ``rows`` is read twice.
+    """
+    divided = rows.withColumn("_salt", salt_by(rows, row_id))
+    copied = divided.select(*keys, "_salt").distinct().join(table, list(keys))
+    return divided.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the least ``value`` of each non-null ``key`` without bringing the key's rows together."""
+    divided = rows.withColumn("_salt", salt_by(rows, value))
+    parts = divided.groupBy(key, "_salt").agg(F.min(value).alias(name))
+    least = parts.withColumn(name, F.min(name).over(Window.partitionBy(key)))
+    return divided.join(least, [key, "_salt"]).drop("_salt")

@@ -1,5 +1,7 @@
 """Listings and marker files on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_session_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name in ``parent``, to be removed when the application ends."""
+    path = child(parent, f"run-{uuid.uuid4().hex}")
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file; None if it does not exist."""
     system, location = _locate(spark, path)

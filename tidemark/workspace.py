@@ -2,16 +2,19 @@
 
 import atexit
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.TemporaryDirectory(prefix="tidemark-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
@@ -39,8 +42,8 @@ def _single_machine_folder(master: str) -> str:
 
 
 def new_run_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
+    """A new folder inside the shared one, which lasts as long as the application."""
+    return files.make_session_folder(spark, shared_folder(spark))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -49,6 +52,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    if spark.conf.get(setting) == "true":
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, "false")
+
+
+def write_table(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table, by default in the shared folder, and read it back.
+
+    Like ``materialize`` this cuts the lineage, and it suits larger results: the table is
+    compressed, can be read by column and has a known size. Spark frees the shuffles that fed it
+    at once, so the steps of a long job do not add up on the executors' disks.
+    """
+    spark = df.sparkSession
+    path = path or files.child(new_run_folder(spark), "table")
+    with _switched_on(spark, _RELEASE_SHUFFLES):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Count a saved or materialized ``df``; broadcast it up to ``max_rows``, else shuffle it."""
     return F.broadcast(df) if df.count() <= max_rows else df
