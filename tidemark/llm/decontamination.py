@@ -181,7 +181,9 @@ def find_leaks(
     marked = docs.withColumn("leaks", F.array().cast(LEAKS))
     for block in range(n_blocks):
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks)) == block)
-        index = context.broadcast(PassageIndex(chosen.collect(), rule, table))
+        if not (rows := chosen.collect()):
+            continue
+        index = context.broadcast(PassageIndex(rows, rule, table))
         marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", _search(index))))
         if block < n_blocks - 1:
             marked = materialize(marked)
