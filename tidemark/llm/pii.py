@@ -5,8 +5,10 @@ random field adds those that take judgment, such as national phone numbers, disg
 addresses, names and streets.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -109,15 +111,16 @@ def _are_segments(words: list[str], entities: list[tuple[str, int, int]]) -> boo
 
 def _labelled_regions(text: bytes, spans: Sequence[dict]) -> list[tuple]:
     """The short regions of a text whose spans are segments, with the spans counted in tokens."""
-    labelled = []
+    starts, labelled = [span["start"] for span in spans], []
+    reach = list(accumulate((span["end"] for span in spans), max))
     for region in regions(text.decode(errors="replace")):
         words = [token[0] for token in region]
         firsts = {token.start(): i for i, token in enumerate(region)}
         stops = {token.end(): i + 1 for i, token in enumerate(region)}
+        low, high = bisect_right(reach, region[0].start()), bisect_left(starts, region[-1].end())
         entities = [
             (span["kind"], firsts.get(span["start"], -1), stops.get(span["end"], -1))
-            for span in spans
-            if span["start"] < region[-1].end() and span["end"] > region[0].start()
+            for span in spans[low:high]
         ]
         if len(words) <= _MAX_TRAINING_TOKENS and _are_segments(words, entities):
             labelled.append((words, entities))
