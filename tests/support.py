@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.duckdb_sql import duckdb_sql
-from tidemark.sources.schemas import ALL_TABLES, Table
+from tidemark.sources.schemas import Table
 
 
 def day(text: str) -> datetime.date:
@@ -49,11 +49,9 @@ def by_sql(data_dir: str | Path, name: str) -> pa.Table:
     """The result of a DuckDB statement of the library over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in ALL_TABLES:
-            path = Path(data_dir) / f"{table.name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(duckdb_sql(name)).to_arrow_table()
 
 

@@ -7,30 +7,46 @@ parse to Spark's variant type first, then cast to the declared schema part by pa
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.arrays import bind
 from tidemark.functions.numeric import as_column
 
-_END_MARK = "end of document"
+# A variant holds up to 128 MiB, and a string in it 20 million characters. A text of this many bytes
+# needs neither.
+_ALWAYS_FITS = 16 << 20
+_TOO_LARGE = "A JSON document is too large for Spark to parse (128 MiB); deliver it in pages"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key win, which Spark offers only as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_document(text: Column | str, schema: str) -> Column:
     """``text`` as a value of type ``schema``, or null unless it is one complete JSON document.
 
-    Keys are case-sensitive. A missing part, or one of another shape than declared, is null.
-    Declare a leaf as ``variant`` to tell later whether it was a JSON number or text.
+    Keys are case-sensitive, and the active session is set to :func:`accept_repeated_keys`. A
+    missing part, or one of another shape than declared, is null. Declare a leaf as ``variant`` to
+    tell later whether it was a JSON number or text. A document that is complete but too large for
+    Spark stops the job, since null would pass it off as malformed.
     """
+    accept_repeated_keys(SparkSession.active())
     # The parser stops after the first value, so trailing text only shows inside an outer array.
-    wrapped = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]'))
-    return bind(
-        F.try_parse_json(wrapped),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", schema),
-        ),
-    )
+    # The mark that follows the document there is its own hash, which it cannot imitate.
+    text = as_column(text)
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    is_complete = F.get_json_object(wrapped, "$[1]") == mark
+
+    def document(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == mark
+        overflows = pair.isNull() & (F.octet_length(text) > _ALWAYS_FITS) & is_complete
+        parsed = F.when(is_whole, F.try_variant_get(pair, "$[0]", schema))
+        return parsed.when(overflows, F.raise_error(_TOO_LARGE))
+
+    return bind(F.try_parse_json(wrapped), document)
 
 
 def parse_columns(text: Column | str, columns: Mapping[str, str]) -> Column:
