@@ -220,6 +220,10 @@ def write(folder: Path) -> str:
         schemas.FOOD_INFLATION: food,
         schemas.MARKET_RATES: rates,
     }
+    refused = json.dumps({"date": ["2002-02-02"], "closing_value": [1e6]})
+    answers = [(*request, 200, body) for *request, body in tables[schemas.PRICE_CHUNKS]]
+    answers += [(*answers[0][:4], status, refused) for status in (500, None)]
+    tables[schemas.PRICE_PAYLOADS] = [(-i, *answer) for i, answer in enumerate(answers)]
     for table, rows in tables.items():
         add_file(folder, table, rows)
     return str(folder)

@@ -108,7 +108,7 @@ def test_the_latest_valid_delivery_wins(spark):
     schema = "key int, x double, stamp int"
     first = spark.createDataFrame([(1, 9.0, 1), (1, 2.0, 2), (2, 1.0, 1), (None, 1.0, 1)], schema)
     second = spark.createDataFrame([(1, 3.0, 2), (2, None, 5), (3, None, 1)], schema)
-    combined = dedupe.combine_deliveries([first, second], ["key"], "x", "stamp")
+    combined = dedupe.keep_latest(first.union(second), ["key"], "x", "stamp")
     assert rows_of(combined) == [(1, 3.0, 2), (2, 1.0, 1)]
 
 
@@ -122,8 +122,6 @@ def test_as_of_lookups_hold_a_value_until_it_changes(spark, monthly):
     changes = [(0, month(1), 4.0), (0, day("2013-03-02"), 5.0), (0, day("2013-03-09"), 6.0)]
     rates = spark.createDataFrame(changes, "key int, date date, rate double")
     calendar, held = monthly([0.0] * 5, [0.0] * 2), [None, 4, 4, 6, 6]
-    per_series = calendars.carry_forward(calendar, rates, PANEL)
-    assert in_order(per_series, F.col("rate")) == [*held, None, None]
     shared = rates.toDF("name", "since", "rate")
     for_all = calendars.attach_as_of(calendar, "date", shared, Panel(("name",), "since"))
     assert in_order(for_all, F.col("rate")) == [*held, None, 4]

@@ -5,7 +5,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.support import day
 from tidemark.catalog import jobs
 from tidemark.plans.funds.nav import nav_returns
 from tidemark.plans.funds.performance import yearly_performance
@@ -76,3 +78,31 @@ def test_scans_read_only_what_they_need(spark, small_data_dir, configure):
     plan = plan_of(jobs()["regime_performance"](spark, small_data_dir))
     assert "ReadSchema: struct<quote_date:date,close_equity:double>" in plan
     assert "EqualTo(rate_name,tbill)" in plan_of(jobs()["sharpe_ratios"](spark, small_data_dir))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure):
+    """The plans of everything that is saved during the test."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    for name in ("csv", "parquet"):
+
+        def write(writer, *arguments, save=getattr(DataFrameWriter, name), **options):
+            plans.append(plan_of(writer._df))
+            return save(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, write)
+    return plans
+
+
+@pytest.mark.parametrize("name", ["scheme_list_load", "nav_history_extract", "chunk_daily_returns"])
+def test_each_body_is_parsed_once(spark, small_data_dir, written_plans, name):
+    jobs()[name](spark, small_data_dir)
+    assert "".join(written_plans).count("parseJson") == 1
+
+
+def test_a_range_of_dates_reaches_the_scan_of_the_candles(spark, small_data_dir, written_plans):
+    job = jobs()["instrument_daily_returns"]
+    job(spark, small_data_dir, start=day("2020-03-01"), end=day("2020-03-31"))
+    assert "GreaterThanOrEqual(candle_ts,2020-02-29" in written_plans[0]
+    assert "LessThan(candle_ts,2020-03-31" in written_plans[0]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of
-from tidemark.operators.joins import salted_join
+from tidemark.operators.joins import salted_join, salted_lookup, with_group_min
 from tidemark.plans.funds import nav, schemes
 from tidemark.plans.inflation.series import interpolated_cpi
 from tidemark.plans.prices.candles import candle_closes
@@ -62,3 +62,20 @@ def test_a_symbol_that_is_hot_on_both_sides_is_never_paired_out(spark):
     directory = schemes.build_directory(listed, funds)
     assert rows_of(directory.groupBy("amc", "n_listings").count()) == [("0", COPIES, COPIES)]
     assert rows_of(schemes.master_stage_counts(listed, funds))[-1][:3] == (4, "master", COPIES**2)
+
+
+def test_the_schemes_of_a_hot_isin_are_shared_among_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    listed = spark.createDataFrame([(code, None, "-", None) for code in range(999)], SCHEMES.schema)
+    funds = spark.createDataFrame([("-", "House", *[None] * 5)], BROKER_FUNDS.schema)
+    tasks = schemes.build_directory(listed, funds).select(F.spark_partition_id().alias("task"))
+    sizes = [n for _, n in rows_of(tasks.groupBy("task").count())]
+    assert sum(sizes) == 999 and max(sizes) < 999 / 2
+
+
+def test_salted_lookups_and_minima_equal_plain_ones(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
+    names = spark.range(0, 900, 2).selectExpr("id AS key", "string(id) AS name")
+    assert_same(salted_lookup(rows, names, ["key"], "id"), rows.join(names, "key", "left"))
+    least = rows.groupBy("key").agg(F.min("id").alias("least"))
+    assert_same(with_group_min(rows, "key", "id", "least"), rows.join(least, "key"))

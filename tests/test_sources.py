@@ -114,7 +114,7 @@ def test_a_cluster_gets_no_machine_local_folder():
 
 
 def test_upserts_keep_the_newest_row_across_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, write int", ["id"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, write int", ["id"], 1, max_changes=2)
     assert rows_of(table.read()) == []
     expected, reads = {}, []
     for write in range(6):

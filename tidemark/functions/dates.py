@@ -16,6 +16,12 @@ def local_date(instant: Column | str, utc_offset: datetime.timedelta) -> Column:
     return F.date_from_unix_date((midnight / _MICROSECONDS_PER_DAY).cast("int"))
 
 
+def local_midnight(date: datetime.date, utc_offset: datetime.timedelta, days: int = 0) -> Column:
+    """When ``date``, plus ``days``, begins on a clock ``utc_offset`` ahead of UTC."""
+    elapsed = date - datetime.date(1970, 1, 1) + datetime.timedelta(days) - utc_offset
+    return F.timestamp_micros(F.lit(elapsed // _MICROSECOND))
+
+
 def calendar_parts(date: Column | str) -> dict[str, Column]:
     """Month, quarter and year of a date, by name."""
     return {"month": F.month(date), "quarter": F.quarter(date), "year": F.year(date)}

@@ -106,14 +106,3 @@ def attach_as_of(df: DataFrame, time: str, shared: DataFrame, panel: Panel) -> D
     last_change = shared.agg(F.max(since)).scalar()
     dated = df.withColumn("_day", F.when(F.col(time).isNotNull(), F.least(time, last_change)))
     return dated.join(broadcast_calendar(in_force, "_day"), "_day", "left").drop("_day")
-
-
-def carry_forward(calendar: DataFrame, changes: DataFrame, panel: Panel) -> DataFrame:
-    """As-of join per series: each calendar row gets its series' latest change up to its date."""
-    values = [name for name in changes.columns if name not in panel.row_key]
-    events = changes.select(*panel.row_key, F.struct(*values).alias("_change"))
-    merged = events.unionByName(calendar, allowMissingColumns=True)
-    is_calendar = F.col("_change").isNull()
-    changes_first = panel.so_far.orderBy(panel.time, is_calendar)
-    carried = merged.withColumn("_latest", F.last("_change", ignorenulls=True).over(changes_first))
-    return carried.where(is_calendar).select(*calendar.columns, "_latest.*")

@@ -36,13 +36,6 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
 
 
-def combine_deliveries(
-    deliveries: Sequence[DataFrame], keys: Sequence[str], value: str, stamp: str
-) -> DataFrame:
-    """Join separately loaded, possibly overlapping pieces of a history into one."""
-    return keep_latest(reduce(DataFrame.unionByName, deliveries), keys, value, stamp)
-
-
 def superseding(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], value: str, stamp: str
 ) -> DataFrame:

@@ -3,18 +3,21 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+
+
+def task_count(spark: SparkSession) -> int:
+    """``spark.sql.shuffle.partitions`` where that is set, and otherwise one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
 
 
 def distribute(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into a fixed number of partitions, ahead of heavy work on few bytes.
+    """Shuffle by ``keys`` into :func:`task_count` partitions, ahead of heavy work on few bytes.
 
-    Adaptive execution sizes partitions by bytes, and would fit every model on one core. The number
-    is ``spark.sql.shuffle.partitions`` where that is set, and otherwise one per core.
+    Adaptive execution sizes partitions by bytes, and would fit every model on one core.
     """
-    spark = df.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return df.repartition(int(configured or spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 @dataclass(frozen=True)

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tidemark.operators.ranking import exact_medians
 from tidemark.operators.returns import daily_returns, performance
 from tidemark.operators.tables import profile
-from tidemark.plans.funds.nav import NAV, NAV_SCHEMA, latest_nav, nav_daily_returns
+from tidemark.plans.funds.history_files import read_history
+from tidemark.plans.funds.nav import NAV, latest_nav, nav_daily_returns
 from tidemark.plans.funds.schemes import (
     ATTRIBUTES,
     ATTRIBUTES_SCHEMA,
     fund_directory,
     with_attributes,
 )
-from tidemark.sources.csv_files import read_csv
 from tidemark.sources.outputs import Outputs
 from tidemark.workspace import materialize
 
@@ -86,10 +86,11 @@ def annual_performance(
 ) -> DataFrame:
     """Save each scheme's annualized return and volatility per year, with its attributes.
 
-    The NAVs come from the ``nav_quotes`` table, or from a saved extract at ``history_csv``.
+    The NAVs come from the ``nav_quotes`` table, or from ``history_csv``: a saved extract, or a
+    history in the feed's own layout.
     """
     if history_csv:
-        returns = history_returns(read_csv(spark, history_csv, NAV_SCHEMA))
+        returns = history_returns(read_history(spark, history_csv))
     else:
         returns = nav_daily_returns(spark, data_dir)
     return save_performance(Outputs(spark, output_dir), returns, fund_directory(spark, data_dir))

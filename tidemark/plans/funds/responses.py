@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.documents import json_integer, json_number, json_spelling, parse_document
 from tidemark.functions.numeric import positive
 from tidemark.functions.text import parse_decimal, resource_url
-from tidemark.operators.tables import drop_missing, with_column_once
+from tidemark.operators.dedupe import overlay
 from tidemark.plans.funds.nav import valid_nav_date
 from tidemark.plans.funds.schemes import (
     ATTRIBUTES,
@@ -15,18 +15,21 @@ from tidemark.plans.funds.schemes import (
     fund_directory,
     with_attributes,
 )
-from tidemark.sources.fetch import Service, in_batches, recorded_service
-from tidemark.sources.keyed_table import KeyedTable
+from tidemark.sources.fetch import REQUESTS_PER_SAVE, ResponseLog, Service, recorded_service
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import NAV_PAYLOADS
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import has_table, read_table
 from tidemark.workspace import run_together
 
 HISTORY_SCHEMA = (
     f"fetch_id bigint, fetched_at timestamp, scheme_code bigint, {ATTRIBUTES_SCHEMA}, "
     "nav_date date, nav double"
 )
+# The parsed responses, saved as Parquet beside the history for stages that need few columns.
+ITEMS_NAME = "nav_items"
+
 _REQUEST = ["requested_code"]
+_RESPONSE = ["fetch_id", *_REQUEST, "url", "fetched_at", "http_status", "body"]
 _BODY_SCHEMA = (
     "struct<meta: struct<scheme_code: variant>, data: array<struct<date: variant, nav: variant>>>"
 )
@@ -50,57 +53,76 @@ def read_responses(payloads: DataFrame) -> DataFrame:
     )
 
 
-def unusable_responses(payloads: DataFrame) -> DataFrame:
-    """The responses that give no NAV rows, with their ``problem``."""
-    responses = with_column_once(read_responses(payloads), "problem", F.col("problem"))
-    return drop_missing(responses, ["problem"]).select(*payloads.columns, "problem")
-
-
 def flatten_responses(responses: DataFrame) -> DataFrame:
-    """One row per item of :func:`read_responses`; an invalid ``nav_date`` or ``nav`` is null."""
+    """One row per item of :func:`read_responses`; an invalid ``nav_date`` or ``nav`` is null.
+
+    A response without items keeps one row that is no item, with its body if it has a problem. So
+    one parse serves both the history and :func:`unusable_responses`.
+    """
     item = F.col("item")
     nav = F.coalesce(parse_decimal("nav"), json_number(item.nav))
     return (
-        responses.withColumn("item", F.explode_outer("items"))
-        .where(item.isNotNull())
+        responses.withColumn("body", F.when(F.isnotnull("problem"), F.col("body")))
+        .withColumn("item", F.explode_outer("items"))
         .withColumns({"nav_date": json_spelling(item.date), "nav": json_spelling(item.nav)})
         .withColumns({"nav_date": valid_nav_date("nav_date"), "nav": positive(nav)})
-        .drop("body", "items", "item", "problem")
+        .withColumn("is_item", item.isNotNull())
+        .drop("items", "item")
     )
 
 
+def unusable_responses(flattened: DataFrame) -> DataFrame:
+    """Of saved :func:`flatten_responses`, the responses that have a ``problem``."""
+    return flattened.where(F.isnotnull("problem")).select(*_RESPONSE, "problem")
+
+
 def requested_from(directory: DataFrame, payloads: DataFrame) -> DataFrame:
     """The responses to requests for schemes of the directory."""
     codes = directory.select(F.col("scheme_code").alias("requested_code"))
     return payloads.join(codes, "requested_code", "left_semi")
 
 
-def nav_history(payloads: DataFrame, directory: DataFrame) -> DataFrame:
-    """The daily NAV rows of the directory's schemes, with their attributes. Repeats stay.
+def nav_items(payloads: DataFrame, directory: DataFrame) -> DataFrame:
+    """The flattened responses for the directory's schemes, with their attributes. Repeats stay.
 
     Attributes are joined to whole responses, before each becomes hundreds of rows.
     """
-    responses = with_attributes(read_responses(requested_from(directory, payloads)), directory)
-    return flatten_responses(responses).select(
-        "fetch_id", "fetched_at", "scheme_code", *ATTRIBUTES, "nav_date", "nav"
-    )
+    responses = read_responses(requested_from(directory, payloads))
+    return flatten_responses(with_attributes(responses, directory))
 
 
 def save_history(outputs: Outputs, payloads: DataFrame, directory: DataFrame) -> DataFrame:
-    """Save :func:`nav_history` and, beside it, the responses that were of no use."""
-    unusable = unusable_responses(requested_from(directory, payloads))
+    """Parse the responses once; save their items and, beside them, those that were of no use."""
+    items = outputs.save_parquet(nav_items(payloads, directory), ITEMS_NAME)
+    columns = "fetch_id", "fetched_at", "scheme_code", *ATTRIBUTES, "nav_date", "nav"
     saved, _ = run_together(
         outputs.spark,
-        lambda: outputs.save_csv(nav_history(payloads, directory), "nav_history"),
-        lambda: outputs.save_parquet(unusable, "unusable_responses"),
+        lambda: outputs.save_csv(items.where("is_item").select(*columns), "nav_history"),
+        lambda: outputs.save_parquet(unusable_responses(items), "unusable_responses"),
     )
     return saved
 
 
-def response_store(outputs: Outputs) -> KeyedTable:
-    """Every response received so far. Its verdict is kept too, so a restart parses no body."""
+def response_store(outputs: Outputs) -> ResponseLog:
+    """The NAV responses that fetches have saved in ``outputs``."""
     schema = f"{NAV_PAYLOADS.schema}, problem string, n_items int"
-    return KeyedTable(outputs.spark, outputs.path("nav_responses"), schema, ["fetch_id"])
+    return ResponseLog(outputs.spark, outputs.path("nav_responses"), schema, _REQUEST)
+
+
+def saved_responses(outputs: Outputs) -> DataFrame:
+    """The fetched responses in the columns of the ``nav_payloads`` table."""
+    return response_store(outputs).read().select(*_RESPONSE)
+
+
+def known_responses(outputs: Outputs, data_dir: str) -> DataFrame:
+    """The responses that were fetched into ``outputs`` or are in the ``nav_payloads`` table."""
+    spark = outputs.spark
+    if not response_store(outputs).exists():
+        return read_table(spark, data_dir, NAV_PAYLOADS)
+    if not has_table(spark, data_dir, NAV_PAYLOADS):
+        return saved_responses(outputs)
+    delivered = read_table(spark, data_dir, NAV_PAYLOADS)
+    return overlay(delivered, saved_responses(outputs), ["fetch_id"])
 
 
 def nav_requests(directory: DataFrame, base_url: str = NAV_SERVICE_URL) -> DataFrame:
@@ -109,13 +131,18 @@ def nav_requests(directory: DataFrame, base_url: str = NAV_SERVICE_URL) -> DataF
     return directory.select(code.alias("requested_code"), resource_url(base_url, code).alias("url"))
 
 
-def fetch_missing(
-    store: KeyedTable, requests: DataFrame, service: Service, batches: int = 1
+def fetch_histories(
+    outputs: Outputs,
+    requests: DataFrame,
+    service: Service,
+    per_save: int | None = REQUESTS_PER_SAVE,
 ) -> None:
-    """Send the requests that have no usable response in ``store`` yet, and store all answers."""
-    answered = store.read().where(F.col("problem").isNull())
-    for batch in in_batches(requests.join(answered, _REQUEST, "left_anti"), batches):
-        store.upsert(read_responses(service(batch)).withColumn("n_items", F.array_size("items")))
+    """Send the requests that have no usable response saved yet, and save all answers."""
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return read_responses(service(batch)).withColumn("n_items", F.array_size("items"))
+
+    response_store(outputs).fetch_missing(requests, answer, per_save)
 
 
 def fetch_outcomes(requests: DataFrame, stored: DataFrame) -> DataFrame:
@@ -148,23 +175,28 @@ def nav_fetch_resume(
     output_dir: str | None = None,
     base_url: str = NAV_SERVICE_URL,
     service: Service | None = None,
-    batches: int = 1,
+    requests_per_save: int = REQUESTS_PER_SAVE,
 ) -> DataFrame:
     """Request the history of every scheme that has none saved yet, and report on all schemes.
 
-    By default the ``nav_payloads`` table answers; pass ``live_service()`` to use the network.
-    Responses are saved after each of ``batches`` parts, so a stop loses only the current one.
+    Pass ``live_service()`` to use the network. A service's answers are saved after about every
+    ``requests_per_save``, so a stop loses no more. Without one, the ``nav_payloads`` table answers
+    all requests at once.
     """
-    service = service or recorded_service(read_table(spark, data_dir, NAV_PAYLOADS), _REQUEST)
+    outputs = Outputs(spark, output_dir)
     requests = nav_requests(fund_directory(spark, data_dir), base_url)
-    store = response_store(Outputs(spark, output_dir))
-    fetch_missing(store, requests, service, batches)
-    return fetch_outcomes(requests, store.read())
+    source = service or recorded_service(read_table(spark, data_dir, NAV_PAYLOADS), _REQUEST)
+    fetch_histories(outputs, requests, source, requests_per_save if service else None)
+    return fetch_outcomes(requests, response_store(outputs).read())
 
 
 def nav_history_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten the NAV responses into a daily table with scheme attributes, and save it."""
-    payloads = read_table(spark, data_dir, NAV_PAYLOADS)
-    return save_history(Outputs(spark, output_dir), payloads, fund_directory(spark, data_dir))
+    """Flatten the NAV responses into a daily table with scheme attributes, and save it.
+
+    They come from the ``nav_payloads`` table and from any fetch into the same ``output_dir``.
+    """
+    outputs = Outputs(spark, output_dir)
+    payloads = known_responses(outputs, data_dir)
+    return save_history(outputs, payloads, fund_directory(spark, data_dir))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.documents import json_integer, objects, parse_document
 from tidemark.functions.text import ISO_WITH_TIME, parse_date, resource_url
 from tidemark.operators.dedupe import keep_greatest
-from tidemark.operators.joins import salted_join
+from tidemark.operators.joins import salted_join, salted_lookup
 from tidemark.operators.tables import drop_missing, stage_counts
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import BROKER_FUNDS, SCHEME_PAGES, SCHEMES
 from tidemark.sources.tables import check_tables, read_table
-from tidemark.workspace import materialize, run_together
+from tidemark.workspace import materialize, run_together, write_table
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +43,21 @@ _PAGE_SCHEMA = (
 
 
 def parse_scheme_pages(pages: DataFrame) -> DataFrame:
-    """One typed row per JSON object of each readable page. Repeats stay."""
-    items = F.explode(objects(parse_document("body", _PAGE_SCHEMA)))
-    return pages.select("page_id", "fetched_at", items.alias("item")).select(
+    """One typed row per JSON object of each page. Repeats stay.
+
+    A page without objects keeps one row that is no item, with its body if that is no JSON array.
+    """
+    items, is_readable = F.col("items"), F.col("items").isNotNull()
+    judged = pages.withColumn("items", objects(parse_document("body", _PAGE_SCHEMA))).select(
         "page_id",
         "fetched_at",
+        is_readable.alias("is_readable"),
+        F.when(~is_readable, F.col("body")).alias("body"),
+        items,
+    )
+    return judged.withColumn("item", F.explode_outer(items)).select(
+        *judged.drop("items").columns,
+        F.isnotnull("item").alias("is_item"),
         json_integer(F.col("item.schemeCode")).alias("scheme_code"),
         F.col("item.schemeName").alias("scheme_name"),
         F.col("item.isinGrowth").alias("isin_growth"),
@@ -55,11 +65,6 @@ def parse_scheme_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages whose body is not a complete JSON array."""
-    return pages.where(parse_document("body", _PAGE_SCHEMA).isNull())
-
-
 def newest_schemes(downloaded: DataFrame) -> DataFrame:
     """One row per scheme code of a download: from the latest fetch, then the last page."""
     coded = downloaded.where(F.col("scheme_code").isNotNull())
@@ -98,20 +103,19 @@ def build_directory(schemes: DataFrame, broker_funds: DataFrame) -> DataFrame:
     """The master with one row per scheme, taken from its most recently priced listing.
 
     Listings are reduced per symbol before the join, so a symbol that is frequent on both sides
-    never multiplies rows.
+    never multiplies rows, and the join is salted, so its schemes do not meet in one task.
     """
     preferences = [-F.unix_date(_last_price_date()), *map(F.col, _LISTING_VALUES)]
     nulls_last = F.struct(*[part for value in preferences for part in (value.isNull(), value)])
     listing = F.min_by(F.struct("tradingsymbol", *_LISTING_VALUES), nulls_last)
-    # The symbol is taken from the listing, not from the grouping. Two large sides are then both
-    # shuffled for the join, which is what lets Spark split a hot symbol across tasks.
     listings = (
         broker_funds.where(_is_named())
-        .groupBy("tradingsymbol")
+        .groupBy(F.col("tradingsymbol").alias("isin_growth"))
         .agg(listing.alias("listing"), F.count("*").alias("n_listings"))
-        .select("listing.*", "n_listings")
+        .select("isin_growth", "listing.*", "n_listings")
     )
-    return schemes.join(listings, _same_isin()).select("scheme_code", *ATTRIBUTES, "n_listings")
+    listed = salted_lookup(schemes, listings, ["isin_growth"], "scheme_code", "inner")
+    return listed.select("scheme_code", *ATTRIBUTES, "n_listings")
 
 
 def with_attributes(df: DataFrame, directory: DataFrame) -> DataFrame:
@@ -162,11 +166,13 @@ def scheme_list_load(
 ) -> DataFrame:
     """Turn the downloaded scheme pages into typed rows and save them; set bad pages aside."""
     outputs = Outputs(spark, output_dir)
-    pages = read_table(spark, data_dir, SCHEME_PAGES)
+    parsed = write_table(parse_scheme_pages(read_table(spark, data_dir, SCHEME_PAGES)))
+    listed = parsed.where("is_item").select("page_id", "fetched_at", "scheme_code", *_SCHEME_VALUES)
+    unreadable = parsed.where("NOT is_readable").select("page_id", "fetched_at", "body")
     saved, _ = run_together(
         spark,
-        lambda: outputs.save_csv(parse_scheme_pages(pages), "scheme_list"),
-        lambda: outputs.save_parquet(unreadable_pages(pages), "unreadable_pages"),
+        lambda: outputs.save_csv(listed, "scheme_list"),
+        lambda: outputs.save_parquet(unreadable, "unreadable_pages"),
     )
     return saved
 

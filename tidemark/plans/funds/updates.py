@@ -10,13 +10,18 @@ from tidemark.operators.returns import with_returns
 from tidemark.operators.windows import lag
 from tidemark.plans.funds.nav import NAV, NAV_SCHEMA, clean_quotes, latest_nav
 from tidemark.plans.funds.performance import METRICS_SCHEMA, SCHEME_YEAR, yearly_performance
-from tidemark.plans.funds.responses import flatten_responses, read_responses, requested_from
+from tidemark.plans.funds.responses import (
+    flatten_responses,
+    known_responses,
+    read_responses,
+    requested_from,
+)
 from tidemark.plans.funds.schemes import fund_directory
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
-from tidemark.sources.schemas import NAV_PAYLOADS, NAV_QUOTES
+from tidemark.sources.schemas import NAV_QUOTES
 from tidemark.sources.tables import read_table
-from tidemark.workspace import materialize
+from tidemark.workspace import write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +29,13 @@ log = logging.getLogger(__name__)
 def nav_store(outputs: Outputs) -> KeyedTable:
     """The stored history, one NAV per scheme and date."""
     path = outputs.path("nav_store")
-    return KeyedTable(outputs.spark, path, NAV_SCHEMA, NAV.row_key, sort_by="nav_date")
+    return KeyedTable(outputs.spark, path, NAV_SCHEMA, NAV.row_key)
 
 
-def nav_changes(payloads: DataFrame, stored: DataFrame) -> DataFrame:
+def nav_changes(payloads: DataFrame, store: KeyedTable) -> DataFrame:
     """The values in ``payloads`` that win over the stored ones, with their ``change``."""
-    incoming = latest_nav(flatten_responses(read_responses(payloads)))
+    incoming = write_table(latest_nav(flatten_responses(read_responses(payloads))))
+    stored = store.read(incoming.select(*NAV.row_key))
     return superseding(incoming, stored, NAV.row_key, "nav", "fetched_at")
 
 
@@ -47,23 +53,21 @@ def _flagged_performance(history: DataFrame) -> DataFrame:
     )
 
 
-def affected_performance(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The scheme-years that ``changes`` alter, computed anew. Other schemes aren't shuffled."""
+def affected_performance(store: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The scheme-years that saved ``changes`` alter, computed anew from their schemes' rows."""
     new_values = changes.where(F.col("change") != "unchanged")
-    affected = stored.join(new_values.select("scheme_code").distinct(), "scheme_code", "left_semi")
-    history = _with_changes(affected, new_values)
+    history = _with_changes(store.read(new_values.select("scheme_code").distinct()), new_values)
     flagged = history.withColumn("is_new", F.col("change") != "unchanged")
     return _flagged_performance(flagged).where("is_refreshed")
 
 
-def _pending_changes(store: KeyedTable, data_dir: str) -> DataFrame:
+def _pending_changes(outputs: Outputs, data_dir: str) -> DataFrame:
     """Fill an empty store from the feed, then find what the responses would change in it."""
-    spark = store.spark
+    spark, store = outputs.spark, nav_store(outputs)
     if not store.exists():
         store.replace(clean_quotes(read_table(spark, data_dir, NAV_QUOTES)))
-    payloads = read_table(spark, data_dir, NAV_PAYLOADS)
-    requested = requested_from(fund_directory(spark, data_dir), payloads)
-    return nav_changes(requested, store.read())
+    payloads = known_responses(outputs, data_dir)
+    return nav_changes(requested_from(fund_directory(spark, data_dir), payloads), store)
 
 
 def _commit_changes(store: KeyedTable, changes: DataFrame) -> DataFrame:
@@ -81,8 +85,8 @@ def nav_store_upsert(
     The first run fills the store from ``nav_quotes``. The result is the merged history, with the
     ``change`` that this run made to each row.
     """
-    store = nav_store(Outputs(spark, output_dir))
-    changes = _pending_changes(store, data_dir)
+    outputs = Outputs(spark, output_dir)
+    changes, store = _pending_changes(outputs, data_dir), nav_store(outputs)
     before = store.read()
     return _with_changes(before, _commit_changes(store, changes))
 
@@ -95,13 +99,12 @@ def annual_performance_refresh(
     ``is_refreshed`` marks the rows that were replaced or added since the table was first built.
     """
     outputs = Outputs(spark, output_dir)
-    store = nav_store(outputs)
-    changes = materialize(_pending_changes(store, data_dir))
+    changes, store = write_table(_pending_changes(outputs, data_dir)), nav_store(outputs)
     schema = f"scheme_code bigint, year int, {METRICS_SCHEMA}, is_refreshed boolean"
     yearly = KeyedTable(spark, outputs.path("performance_store"), schema, SCHEME_YEAR)
     if not yearly.exists():
         yearly.replace(_flagged_performance(store.read().withColumn("is_new", F.lit(False))))
     # The NAVs are committed last: after a stop, the next run finds the same changes again.
-    yearly.upsert(affected_performance(store.read(), changes))
+    yearly.upsert(affected_performance(store, changes))
     _commit_changes(store, changes)
     return yearly.read()

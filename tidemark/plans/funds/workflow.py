@@ -1,13 +1,14 @@
-"""From raw downloads to annual performance in four saved, restartable stages."""
+"""From raw downloads to annual performance in saved, restartable stages."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.funds import performance, responses, schemes
+from tidemark.plans.funds import history_files, performance, responses, schemes
+from tidemark.sources.fetch import REQUESTS_PER_SAVE, Service
 from tidemark.sources.outputs import Outputs
-from tidemark.sources.schemas import BROKER_FUNDS, NAV_PAYLOADS, SCHEMES
+from tidemark.sources.schemas import BROKER_FUNDS, NAV_PAYLOADS, SCHEME_PAGES, SCHEMES
 from tidemark.sources.stages import run_stages
-from tidemark.sources.tables import read_table
-from tidemark.workspace import run_together
+from tidemark.sources.tables import table_paths
+from tidemark.workspace import materialize, run_together
 
 _SCHEME_LIST_SCHEMA = f"page_id bigint, fetched_at timestamp, {SCHEMES.schema}"
 _DIRECTORY_SCHEMA = f"scheme_code bigint, {schemes.ATTRIBUTES_SCHEMA}, n_listings bigint"
@@ -22,13 +23,20 @@ _STAGE_OUTPUTS = {
 
 
 def fund_performance_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Run the stages load, match, extract and measure, and return the annual performance.
 
     Each stage reads the saved output of those before it, and a second run on the same
-    ``output_dir`` skips the finished ones. Given ``stage``, only that stage runs, finished or
-    not, and its output is returned.
+    ``output_dir`` skips the finished ones unless their input files have changed. Given ``stage``,
+    only that stage runs, finished or not, and its output is returned.
+
+    The responses come from the ``nav_payloads`` table and from any fetch into ``output_dir``. Given
+    a ``service``, a further stage before the extract requests the histories that are still missing.
     """
     outputs = Outputs(spark, output_dir)
 
@@ -47,14 +55,53 @@ def fund_performance_end_to_end(
         funds = outputs.load_csv("broker_funds", BROKER_FUNDS.schema)
         outputs.save_csv(schemes.build_directory(listed, funds), "fund_directory")
 
+    def fetch() -> None:
+        responses.fetch_histories(outputs, responses.nav_requests(output_of("match")), service)
+
     def extract() -> None:
-        payloads = read_table(spark, data_dir, NAV_PAYLOADS)
+        payloads = responses.known_responses(outputs, data_dir)
         responses.save_history(outputs, payloads, output_of("match"))
 
     def measure() -> None:
-        returns = performance.history_returns(output_of("extract"))
+        returns = performance.history_returns(outputs.load_parquet(responses.ITEMS_NAME))
         performance.save_performance(outputs, returns, output_of("match"))
 
-    stages = {"load": load, "match": match, "extract": extract, "measure": measure}
-    run_stages(outputs, stages, {"data_dir": data_dir}, only=stage)
-    return output_of(stage or "measure")
+    fetching = {"fetch": fetch} if service else {}
+    stages = {"load": load, "match": match, **fetching, "extract": extract, "measure": measure}
+    inputs = {
+        "load": table_paths(data_dir, SCHEME_PAGES, BROKER_FUNDS),
+        "extract": [*table_paths(data_dir, NAV_PAYLOADS), responses.response_store(outputs).path],
+    }
+    run_stages(outputs, stages, {"data_dir": data_dir}, stage, inputs)
+    return responses.saved_responses(outputs) if stage == "fetch" else output_of(stage or "measure")
+
+
+def nav_fetch_to_performance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_url: str = schemes.NAV_SERVICE_URL,
+    service: Service | None = None,
+    requests_per_save: int = REQUESTS_PER_SAVE,
+    history_csv: str | None = None,
+) -> DataFrame:
+    """Fetch the NAV histories, save them in the feed's own layout, and save annual performance.
+
+    Each scheme's latest usable response counts, and the schemes without one are listed. Given
+    ``history_csv``, a history in that layout, nothing is fetched. The layout has no fetch time, so
+    the largest of several values for a day wins.
+    """
+    outputs = Outputs(spark, output_dir)
+    directory = materialize(schemes.fund_directory(spark, data_dir))
+    if history_csv:
+        history = history_files.read_history(spark, history_csv)
+    else:
+        fetching = outputs.folder, base_url, service, requests_per_save
+        outcomes = responses.nav_fetch_resume(spark, data_dir, *fetching)
+        outcomes = outputs.save_parquet(outcomes, "fetch_outcomes")
+        outputs.save_csv(outcomes.where("outcome != 'ok'"), "schemes_without_history")
+        answered = outcomes.where("outcome = 'ok'")
+        chosen = responses.saved_responses(outputs).join(answered, "fetch_id", "left_semi")
+        items = responses.nav_items(chosen, directory).where("is_item")
+        history = history_files.save_feed_history(outputs, items)
+    return performance.save_performance(outputs, performance.history_returns(history), directory)

@@ -63,16 +63,26 @@ def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_returns(read_table(spark, data_dir, WIDE_QUOTES))
 
 
-def gold_daily_returns(
+def load_gold_returns(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     start: datetime.date = HISTORY_START,
     end: datetime.date = HISTORY_END,
 ) -> DataFrame:
-    """Save the daily returns of the gold future from ``start`` up to but excluding ``end``."""
+    """The tagged daily returns of the gold future from ``start`` up to but excluding ``end``."""
     quotes = read_table(spark, data_dir, WIDE_QUOTES)
     in_range = between_dates(quotes, "quote_date", start, end - datetime.timedelta(days=1))
     returns = index_returns(in_range, ["gold"]).drop("benchmark")
-    tagged = tag(returns, exchange_name=GOLD_EXCHANGE, tradingsymbol=GOLD_SYMBOL)
-    return Outputs(spark, output_dir).save_csv(tagged, "gold_returns")
+    return tag(returns, exchange_name=GOLD_EXCHANGE, tradingsymbol=GOLD_SYMBOL)
+
+
+def gold_daily_returns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: datetime.date = HISTORY_START,
+    end: datetime.date = HISTORY_END,
+) -> DataFrame:
+    """Save the daily returns of the gold future from ``start`` up to but excluding ``end``."""
+    returns = load_gold_returns(spark, data_dir, start, end)
+    return Outputs(spark, output_dir).save_csv(returns, "gold_returns")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import local_date
+from tidemark.functions.dates import local_date, local_midnight
 from tidemark.functions.numeric import positive
 from tidemark.operators.dedupe import keep_latest
 from tidemark.operators.panel import Panel
@@ -45,6 +45,12 @@ def candle_closes(
     return latest_closes(typed)
 
 
+def candles_between(candles: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:
+    """The candles of the market's dates from ``start`` through ``end``, by a filter on the scan."""
+    since = F.col("candle_ts") >= local_midnight(start, MARKET_UTC_OFFSET)
+    return candles.where(since & (F.col("candle_ts") < local_midnight(end, MARKET_UTC_OFFSET, 1)))
+
+
 def symbol_returns(
     closes: DataFrame,
     tokens: DataFrame,
@@ -54,10 +60,10 @@ def symbol_returns(
     """From one close per day to the returns of the instruments in ``tokens``, with their symbol.
 
     The join follows the deduplication, where no token is hot any more, and shares its shuffle
-    with the window.
+    with the window, which then sees no other token.
     """
     in_range = between_dates(closes, "trade_date", start, end)
-    returns = daily_returns(in_range, CLOSES, "closing_value").join(tokens, "instrument_token")
+    returns = daily_returns(in_range.join(tokens, "instrument_token"), CLOSES, "closing_value")
     return returns.select(*CLOSES.row_key, "tradingsymbol", *RETURN_COLUMNS)
 
 
@@ -82,7 +88,7 @@ def instrument_daily_returns(
 ) -> DataFrame:
     """Save the daily returns of ``symbols``, by default all, from ``start`` through ``end``."""
     instruments = read_table(spark, data_dir, INSTRUMENTS)
-    candles = read_table(spark, data_dir, CANDLES)
+    candles = candles_between(read_table(spark, data_dir, CANDLES), start, end)
     tokens = primary_tokens(instruments, symbols)
     if symbols is not None:
         report_unknown_symbols(instruments, symbols)

@@ -19,38 +19,43 @@ from tidemark.plans.prices.candles import (
     symbol_returns,
 )
 from tidemark.plans.prices.instruments import primary_tokens
-from tidemark.sources.fetch import Service, in_batches, recorded_service
-from tidemark.sources.keyed_table import KeyedTable
+from tidemark.sources.fetch import REQUESTS_PER_SAVE, ResponseLog, Service, recorded_service
 from tidemark.sources.outputs import Outputs
-from tidemark.sources.schemas import INSTRUMENTS, PRICE_CHUNKS
+from tidemark.sources.schemas import INSTRUMENTS, PRICE_CHUNKS, PRICE_PAYLOADS
 from tidemark.sources.tables import read_table
-from tidemark.workspace import materialize, run_together
+from tidemark.workspace import materialize, run_together, write_table
 
 PRICE_SERVICE_URL = "https://prices.example/history"
 
 _REQUEST = ["instrument_token", "from_date", "to_date"]
-_RESPONSE = [*_REQUEST, "fetched_at", "body_hash"]
 
 
 def _chunk_rows() -> Column:
     return parse_columns("body", {"date": "variant", "closing_value": "variant"})
 
 
-def chunk_closes(chunks: DataFrame) -> DataFrame:
-    """From raw chunks to one close per instrument and date."""
-    pairs = chunks.select("instrument_token", "fetched_at", F.inline(_chunk_rows()))
-    typed = pairs.withColumn("date", json_spelling(F.col("date"))).withColumns(
-        {
-            "trade_date": parse_date("date", ISO),
-            "closing_value": positive(json_number(F.col("closing_value"))),
-        }
+def flatten_chunks(chunks: DataFrame) -> DataFrame:
+    """One row per pair of a chunk's arrays; an invalid date or close is null.
+
+    A chunk without pairs keeps one row. It has its body, and is not ``is_usable``, if that is not a
+    JSON object of two arrays of equal length.
+    """
+    is_usable = F.isnotnull("pairs")
+    judged = chunks.withColumn("pairs", _chunk_rows()).withColumns(
+        {"is_usable": is_usable, "body": F.when(~is_usable, F.col("body"))}
     )
-    return latest_closes(typed).drop("fetched_at")
+    pairs = judged.select(*_REQUEST, "fetched_at", "body", "is_usable", F.inline_outer("pairs"))
+    typed = {
+        "trade_date": parse_date("date", ISO),
+        "closing_value": positive(json_number(F.col("closing_value"))),
+    }
+    return pairs.withColumn("date", json_spelling(F.col("date"))).withColumns(typed).drop("date")
 
 
-def unusable_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks whose body is not a JSON object of two arrays of equal length."""
-    return chunks.where(_chunk_rows().isNull())
+def _with_problem(responses: DataFrame) -> DataFrame:
+    failed = ~F.col("http_status").eqNullSafe(200)
+    problem = F.when(failed, "request_failed").when(_chunk_rows().isNull(), "bad_body")
+    return responses.withColumn("problem", problem)
 
 
 def _with_verdict(chunks: DataFrame) -> DataFrame:
@@ -96,31 +101,31 @@ def price_fetch_resume(
     years: int = 5,
     base_url: str = PRICE_SERVICE_URL,
     service: Service | None = None,
-    batches: int = 1,
+    requests_per_save: int = REQUESTS_PER_SAVE,
 ) -> DataFrame:
     """Fetch the ranges that have no usable chunk saved yet, then save the symbols' daily returns.
 
-    A request goes to ``<base_url>/<token>?from=<date>&to=<date>``. By default the ``price_chunks``
-    table answers; pass ``live_service()`` to use the network. Chunks are saved after each of
-    ``batches`` parts. Ranges that still fail are listed, and asked for again by the next run.
+    A request goes to ``<base_url>/<token>?from=<date>&to=<date>``, and its answer is usable with
+    status 200 and a well-formed chunk. Pass ``live_service()`` to use the network; answers are then
+    saved after about every ``requests_per_save``. Without a service, the ``price_payloads`` table
+    answers. Ranges that still fail are listed, and asked for again by the next run.
     """
     outputs = Outputs(spark, output_dir)
-    service = service or recorded_service(read_table(spark, data_dir, PRICE_CHUNKS), _REQUEST)
-    schema = f"{PRICE_CHUNKS.schema}, is_usable boolean, body_hash bigint"
-    store = KeyedTable(spark, outputs.path("fetched_chunks"), schema, _RESPONSE)
+    source = service or recorded_service(read_table(spark, data_dir, PRICE_PAYLOADS), _REQUEST)
+    schema = f"{PRICE_PAYLOADS.schema}, problem string"
+    store = ResponseLog(spark, outputs.path("price_responses"), schema, _REQUEST)
     tokens = primary_tokens(read_table(spark, data_dir, INSTRUMENTS), symbols)
     query = F.expr("instrument_token || '?from=' || from_date || '&to=' || to_date")
     ranges = date_ranges(tokens, start, end, years)
     requests = ranges.withColumn("url", resource_url(base_url, query))
 
-    missing = requests.join(store.read().where("is_usable"), _REQUEST, "left_anti")
-    for batch in in_batches(missing, batches):
-        answers = service(batch).withColumn("body_hash", F.xxhash64("body"))
-        store.upsert(_with_verdict(answers.dropDuplicates(_RESPONSE)))
-    _save_pending(outputs, _progress(requests, store.read()))
+    per_save = requests_per_save if service else None
+    store.fetch_missing(requests, lambda batch: _with_problem(source(batch)), per_save)
+    saved = store.read().withColumn("is_usable", F.isnull("problem"))
+    _save_pending(outputs, _progress(requests, saved))
 
-    returns = symbol_returns(chunk_closes(store.read().where("is_usable")), tokens, start, end)
-    return outputs.save_csv(returns, "fetched_returns")
+    closes = latest_closes(flatten_chunks(saved.where("is_usable")))
+    return outputs.save_csv(symbol_returns(closes, tokens, start, end), "fetched_returns")
 
 
 def chunk_daily_returns(
@@ -128,11 +133,12 @@ def chunk_daily_returns(
 ) -> DataFrame:
     """Join each instrument's chunks into one history and save its daily returns."""
     outputs = Outputs(spark, output_dir)
-    chunks = read_table(spark, data_dir, PRICE_CHUNKS)
-    returns = daily_returns(chunk_closes(chunks), CLOSES, "closing_value")
+    pairs = write_table(flatten_chunks(read_table(spark, data_dir, PRICE_CHUNKS)))
+    returns = daily_returns(latest_closes(pairs).drop("fetched_at"), CLOSES, "closing_value")
+    unusable = pairs.where("NOT is_usable").select(*_REQUEST, "fetched_at", "body")
     saved, _ = run_together(
         spark,
         lambda: outputs.save_csv(returns, "chunk_returns"),
-        lambda: outputs.save_parquet(unusable_chunks(chunks), "unusable_chunks"),
+        lambda: outputs.save_parquet(unusable, "unusable_chunks"),
     )
     return saved

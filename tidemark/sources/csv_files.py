@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from tidemark.functions.text import parse_date
 from tidemark.sources.schemas import require_columns
 
 _DIALECT = {
@@ -40,21 +42,25 @@ def reload_csv(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.options(**_READING, lineSep="\n", enforceSchema=False).csv(path, schema)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV."""
+    return spark.read.options(**_READING).csv(path).columns
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: str, header_aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read the declared columns of any CSV by their header names.
 
-    Other columns, such as a saved row index, are ignored. A value of the wrong type is null.
+    Other columns, such as a saved row index, are ignored. Dates may be in any layout that
+    ``parse_date`` knows. A value of the wrong type is null.
     """
     declared = StructType.fromDDL(schema)
     aliases = header_aliases or {}
-    header = [aliases.get(name, name) for name in spark.read.options(**_READING).csv(path).columns]
+    header = [aliases.get(name, name) for name in csv_header(spark, path)]
     require_columns(header, declared.names, path)
-    in_file_order = StructType(
-        [
-            declared[name] if name in declared.names else StructField(name, StringType())
-            for name in header
-        ]
-    )
-    return spark.read.options(**_READING).csv(path, in_file_order).select(*declared.names)
+    dates = [column.name for column in declared if column.dataType == DateType()]
+    typed = {column.name: column for column in declared if column.name not in dates}
+    in_file_order = StructType([typed.get(n, StructField(n, StringType())) for n in header])
+    rows = spark.read.options(**_READING).csv(path, in_file_order).select(*declared.names)
+    return rows.withColumns({name: parse_date(F.trim(name)) for name in dates})

@@ -1,14 +1,18 @@
 """Requests to a remote service, made from the executors."""
 
+import math
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources import files
+from tidemark.workspace import write_table
+
 # Takes an address and a timeout in seconds; returns the status code and the body.
 Fetch = Callable[[str, float], tuple[int, str]]
 # Turns rows of requests, each with a ``url``, into one row per response.
@@ -25,6 +29,9 @@ _ANSWER = pa.schema(
 _ANSWER_DDL = "fetched_at timestamp, http_status int, body string, error string"
 _BODIES_IN_MEMORY = 64
 
+# About how many requests a stop can lose.
+REQUESTS_PER_SAVE = 200
+
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """GET an HTTP or HTTPS address."""
@@ -73,14 +80,6 @@ def fetch_payloads(
     return requests.repartition(concurrency, url).mapInArrow(answer_all, schema)
 
 
-def in_batches(requests: DataFrame, batches: int) -> list[DataFrame]:
-    """All requests, divided by ``url`` into parts that can be fetched and saved one by one."""
-    if batches <= 1:
-        return [requests]
-    part = F.pmod(F.xxhash64("url"), F.lit(batches))
-    return [requests.where(part == number) for number in range(batches)]
-
-
 def live_service(fetch: Fetch = http_get, timeout: float = 30.0, concurrency: int = 8) -> Service:
     """Answer by calling ``fetch``. A response gets a ``fetch_id``, and any error as its body."""
 
@@ -96,3 +95,42 @@ def live_service(fetch: Fetch = http_get, timeout: float = 30.0, concurrency: in
 def recorded_service(recorded: DataFrame, keys: Sequence[str]) -> Service:
     """Answer each request with the ``recorded`` responses that share its keys, without network."""
     return lambda requests: recorded.join(requests, list(keys), "left_semi")
+
+
+class ResponseLog:
+    """Every response received so far, as a Parquet folder that is only ever appended to.
+
+    A row has a ``fetch_id``, the ``keys`` of its request, and the ``problem`` with it or null, so
+    that a restart parses no body.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+
+    def exists(self) -> bool:
+        """Whether any fetch has begun here."""
+        return files.exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """The responses as of now. Later saves do not alter the returned DataFrame."""
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(self.path) if self.exists() else reader.parquet().limit(0)
+
+    def fetch_missing(self, requests: DataFrame, answer: Service, per_save: int | None) -> None:
+        """Send the requests that have no usable response yet, and append what ``answer`` gives.
+
+        The answers are saved after about every ``per_save`` requests, or all at once for None. One
+        that is saved already is not added again.
+        """
+        saved = self.read()
+        missing = requests.join(saved.where(F.isnull("problem")), self.keys, "left_anti")
+        failed = saved.where(F.isnotnull("problem")).select("fetch_id")
+        batches = [missing]
+        if per_save:
+            n_batches = math.ceil(missing.count() / per_save)
+            numbered = missing.withColumn("_batch", F.pmod(F.xxhash64("url"), max(n_batches, 1)))
+            listed = write_table(numbered.sortWithinPartitions("_batch"))
+            batches = (listed.where(F.col("_batch") == n).drop("_batch") for n in range(n_batches))
+        for batch in batches:
+            new = answer(batch).join(failed, "fetch_id", "left_anti")
+            new.select(*saved.columns).write.parquet(self.path, mode="append")

@@ -1,5 +1,6 @@
 """Listings and marker files on any file system that Spark can read."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,18 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def signature(spark: SparkSession, path: str) -> str | None:
+    """A digest of the names, sizes and times of all files at ``path``; None if there is nothing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    listing, facts = system.listFiles(location, True), []
+    while listing.hasNext():
+        file = listing.next()
+        facts.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(facts)).encode()).hexdigest()
+
+
 def make_session_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder of a new name in ``parent``, to be removed when the application ends."""
     path = child(parent, f"run-{uuid.uuid4().hex}")

@@ -1,27 +1,30 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, partitioned by a bucket of the first key."""
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.dedupe import keep_greatest, overlay
+from tidemark.operators.panel import distribute, task_count
 from tidemark.sources import files
+from tidemark.workspace import MAX_BROADCAST_ROWS
 
 _COMMITTED = "_COMMITTED"
+_MIN_BUCKETS = 8
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot followed by folders of changed rows.
+    """A table with one row per key. Each bucket is a snapshot followed by folders of changed rows.
 
-    A write goes to a new numbered folder, which counts only once its marker file exists. So a
-    stopped write leaves the table as it was, and an upsert writes only the rows it changes.
-    After ``max_changes`` upserts the table is rewritten as a new snapshot. Older folders stay
-    for readers that still use them. One process writes at a time.
+    A write goes to a new numbered folder. It counts once its marker file, which lists the folders
+    of every bucket, is whole. So a stopped write leaves the table as it was, and an upsert writes
+    only the rows it changes. A bucket with more than ``max_changes`` folders of changes is
+    rewritten on its own. One process writes at a time.
 
-    Files are sorted by ``sort_by``, so that a filter on that column skips most of each file.
+    The first write fixes the number of ``buckets``, by default that of the shuffle partitions.
     """
 
     def __init__(
@@ -30,71 +33,105 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        sort_by: str | None = None,
+        buckets: int | None = None,
         max_changes: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self.sort_by = sort_by
+        self.buckets = len(self._layout()) or buckets or max(task_count(spark), _MIN_BUCKETS)
         self.max_changes = max_changes
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._current_folders())
+        return bool(self._layout())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not alter the returned DataFrame."""
-        parts = [self._load(folder) for folder in self._current_folders()]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot, *changes = parts
-        return overlay(snapshot, self._newest(changes), self.keys) if changes else snapshot
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not alter the returned DataFrame.
+
+        ``among`` is a saved or materialized table of the first key and any further ones. Only the
+        rows that match one of its rows are returned, and only their buckets are opened.
+        """
+        layout = self._layout()
+        if among is None or not layout:
+            return self._rows(enumerate(layout))
+        first = F.col(self.keys[0])
+        extent = F.count("*"), F.collect_set(self._bucket()), F.min(first), F.max(first)
+        n_rows, touched, low, high = among.agg(*extent).first()
+        wanted = F.broadcast(among) if n_rows <= MAX_BROADCAST_ROWS else among
+        rows = self._rows(((bucket, layout[bucket]) for bucket in touched), wanted)
+        return rows.where(first.between(low, high))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.select(*self.schema.names), "snapshot")
+        self._commit(rows.select(*self.schema.names), replaced=range(self.buckets))
 
     def upsert(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         """Insert ``rows``, which have distinct non-null keys, in place of any stored ones.
 
         Returns the rows as saved. Their ``notes`` columns stay with this write only.
         """
-        n_folders = len(self._current_folders())
-        kind = "changes" if n_folders else "snapshot"
-        saved = self._commit(rows.select(*self.schema.names, *notes), kind)
-        if n_folders > self.max_changes:
-            self.replace(self.read())
+        replaced = () if self.exists() else range(self.buckets)
+        saved = self._commit(rows.select(*self.schema.names, *notes), replaced)
+        layout = enumerate(self._layout())
+        if crowded := {b: folders for b, folders in layout if len(folders) > self.max_changes + 1}:
+            self._commit(self._rows(crowded.items()), list(crowded))
         return saved
 
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+    def expired_folders(self) -> list[str]:
+        """The folders that no later read needs. Delete them once earlier readers have finished."""
+        in_use = {self._part(name, b) for b, names in enumerate(self._layout()) for name in names}
+        written = (self._part(n, b) for n in self._folder_names() for b in self._buckets_in(n))
+        return [part for part in written if part not in in_use]
+
+    def _bucket(self) -> Column:
+        first = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(self.buckets))
+
+    def _commit(self, rows: DataFrame, replaced: Sequence[int]) -> DataFrame:
         taken = [int(name.split("-")[0]) for name in self._folder_names()]
-        folder = files.child(self.path, f"{max(taken, default=0) + 1:010d}-{kind}")
-        (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write.parquet(folder)
-        files.write_text(self.spark, files.child(folder, _COMMITTED), "")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        name = f"{max(taken, default=0) + 1:010d}-{'snapshot' if replaced else 'changes'}"
+        folder = files.child(self.path, name)
+        dealt = distribute(rows.withColumn("bucket", self._bucket()), "bucket")
+        dealt.sortWithinPartitions("bucket", *self.keys).write.parquet(folder, partitionBy="bucket")
+        layout = self._layout() or [[] for _ in range(self.buckets)]
+        for bucket in replaced:
+            layout[bucket] = []
+        for bucket in self._buckets_in(name):
+            layout[bucket].append(name)
+        files.write_text(self.spark, files.child(folder, _COMMITTED), json.dumps(layout) + "\n")
+        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
     def _folder_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name[0].isdigit()]
 
-    def _current_folders(self) -> list[str]:
-        """The newest committed snapshot, then the committed changes after it."""
-        folders = []
+    def _buckets_in(self, name: str) -> list[int]:
+        parts = files.list_names(self.spark, files.child(self.path, name))
+        return [int(part.removeprefix("bucket=")) for part in parts if part.startswith("bucket=")]
+
+    def _part(self, name: str, bucket: int) -> str:
+        return files.child(self.path, f"{name}/bucket={bucket}")
+
+    def _layout(self) -> list[list[str]]:
+        """Per bucket its folders, oldest first, as the newest whole marker lists them."""
         for name in reversed(self._folder_names()):
-            folder = files.child(self.path, name)
-            if files.exists(self.spark, files.child(folder, _COMMITTED)):
-                folders.insert(0, folder)
-                if name.endswith("snapshot"):
-                    break
-        return folders
-
-    def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = [part.withColumn("_write", F.lit(i)) for i, part in enumerate(changes)]
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return keep_greatest(stacked, self.keys, ["_write"]).drop("_write")
+            marker = files.read_text(self.spark, files.child(self.path, f"{name}/{_COMMITTED}"))
+            if marker and marker.endswith("\n"):
+                return json.loads(marker)
+        return []
+
+    def _rows(
+        self, buckets: Iterable[tuple[int, list[str]]], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        def load(paths: list[str], *extra: str) -> DataFrame:
+            rows = self.spark.read.schema(self.schema).parquet(*paths).select("*", *extra)
+            matching = rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+            return matching.select(*self.schema.names, *(name.split(".")[-1] for name in extra))
+
+        parts = [[self._part(name, bucket) for name in names] for bucket, names in buckets if names]
+        snapshot = load([paths[0] for paths in parts])
+        if not (changed := [path for paths in parts for path in paths[1:]]):
+            return snapshot if parts else snapshot.limit(0)
+        newest = keep_greatest(load(changed, "_metadata.file_path"), self.keys, ["file_path"])
+        return overlay(snapshot, newest.drop("file_path"), self.keys)

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 class Outputs:
-    """A folder of named results; without ``folder``, a new one in the shared scratch folder.
+    """A folder of named results; without ``folder``, a scratch one that ends with the application.
 
     Saving replaces only the result of that name and logs its row count and column types. It
     returns the saved rows, so that whatever follows reads them and does not compute them again.

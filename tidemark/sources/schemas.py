@@ -71,6 +71,12 @@ PRICE_CHUNKS = Table(
     "instrument_token bigint, from_date date, to_date date, fetched_at timestamp, body string",
     spread_by=("instrument_token", "from_date", "fetched_at"),
 )
+PRICE_PAYLOADS = Table(
+    "price_payloads",
+    "fetch_id bigint, instrument_token bigint, from_date date, to_date date, "
+    "fetched_at timestamp, http_status int, body string",
+    spread_by=("fetch_id",),
+)
 
 BENCHMARKS = ("bank", "debt", "equity", "gold")
 WIDE_QUOTES = Table(
@@ -88,21 +94,6 @@ MARKET_RATES = Table(
     "market_rates", "rate_name string, obs_date date, rate double, released_at timestamp"
 )
 
-ALL_TABLES = (
-    SCHEMES,
-    SCHEME_PAGES,
-    BROKER_FUNDS,
-    NAV_QUOTES,
-    NAV_PAYLOADS,
-    INSTRUMENTS,
-    CANDLES,
-    PRICE_CHUNKS,
-    WIDE_QUOTES,
-    INFLATION,
-    FOOD_INFLATION,
-    MARKET_RATES,
-)
-
 
 def require_columns(found: Iterable[str], expected: Iterable[str], source: str) -> None:
     """Refuse a source that lacks any expected column."""

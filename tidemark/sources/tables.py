@@ -8,10 +8,19 @@ from tidemark.sources.csv_files import read_csv
 from tidemark.sources.schemas import InputError, Table, require_columns
 
 
+def table_paths(data_dir: str, *tables: Table) -> list[str]:
+    """Where the tables may be: ``<name>.parquet`` or else ``<name>.csv``, a file or a folder."""
+    return [files.child(data_dir, f"{t.name}.{end}") for t in tables for end in ("parquet", "csv")]
+
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether ``data_dir`` holds the table."""
+    return any(files.exists(spark, path) for path in table_paths(data_dir, table))
+
+
 def locate_table(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """The path of ``<name>.parquet`` or else ``<name>.csv``; each may be a file or a folder."""
-    for extension in ("parquet", "csv"):
-        path = files.child(data_dir, f"{table.name}.{extension}")
+    """The path of the table, which must exist."""
+    for path in table_paths(data_dir, table):
         if files.exists(spark, path):
             return path
     raise InputError(f"{data_dir} holds neither {table.name}.parquet nor {table.name}.csv")
@@ -20,11 +29,16 @@ def locate_table(spark: SparkSession, data_dir: str, table: Table) -> str:
 def read_table(
     spark: SparkSession, data_dir: str, table: Table, csv_path: str | None = None
 ) -> DataFrame:
-    """Read a raw table with its declared schema, from ``data_dir`` or else from ``csv_path``."""
+    """Read a raw table with its declared schema, from ``data_dir`` or else from ``csv_path``.
+
+    A table that lacks a declared column is refused; Spark would read the column as null.
+    """
     path = csv_path or locate_table(spark, data_dir, table)
     if csv_path or path.endswith(".csv"):
         return spread(read_csv(spark, path, table.schema, table.header_aliases), table)
-    return spread(spark.read.schema(table.schema).parquet(path), table)
+    scan = spark.read.schema(table.schema).parquet(path)
+    require_columns(spark.read.parquet(path).columns, scan.columns, path)
+    return spread(scan, table)
 
 
 def spread(scan: DataFrame, table: Table) -> DataFrame:

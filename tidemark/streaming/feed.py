@@ -3,9 +3,9 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tidemark.functions.documents import accept_repeated_keys
 from tidemark.operators.dedupe import superseding
 from tidemark.sources import files
 from tidemark.sources.keyed_table import KeyedTable
@@ -38,6 +38,7 @@ def follow(
     spark, source = outputs.spark, f"{table.name}.parquet"
     if not files.exists(spark, files.child(data_dir, source)):
         raise InputError(f"{data_dir} holds no {source} to follow")
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(table.schema)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
@@ -56,14 +57,7 @@ def follow(
         query.stop()
 
 
-def earliest(batch: DataFrame, time: Column | str) -> Column:
-    """The earliest date of a materialized batch as a constant, which a scan can skip by."""
-    return F.lit(batch.agg(F.min(time).cast("string")).first()[0]).cast("date")
-
-
-def merge_latest(table: KeyedTable, batch: DataFrame, time: str, value: str, stamp: str) -> None:
-    """Upsert the rows of a materialized batch that win over the stored ones."""
-    if table.exists():
-        recent = table.read().where(F.col(time) >= earliest(batch, time))
-        batch = superseding(batch, recent, table.keys, value, stamp)
-    table.upsert(batch)
+def merge_latest(table: KeyedTable, batch: DataFrame, value: str, stamp: str) -> None:
+    """Upsert the rows of a materialized batch that win over the stored ones with their keys."""
+    stored = table.read(batch.select(*table.keys))
+    table.upsert(superseding(batch, stored, table.keys, value, stamp))

@@ -41,16 +41,16 @@ def stream_forecast_errors(
     """Keep the naive forecast's error current for every series that a release touches."""
     outputs = Outputs(spark, output_dir)
     path = outputs.path("inflation_figures")
-    figures = KeyedTable(spark, path, _FIGURES_SCHEMA, SERIES.row_key, sort_by="month_start")
+    figures = KeyedTable(spark, path, _FIGURES_SCHEMA, SERIES.row_key)
     name = f"forecast_errors_{cutoff:%Y_%m}"
     errors = KeyedTable(spark, outputs.path(name), _ERRORS_SCHEMA, SERIES.keys)
 
     def apply_batch(releases: DataFrame) -> None:
         monthly = cpi_figures(releases).where(F.dayofmonth("month_start") == 1)
         arrived = materialize(keep_latest(monthly, SERIES.row_key, "figure", "released_at"))
-        merge_latest(figures, arrived, "month_start", "figure", "released_at")
+        merge_latest(figures, arrived, "figure", "released_at")
         touched = arrived.select("series_id").distinct()
-        errors.upsert(naive_errors(figures.read().join(touched, "series_id", "left_semi"), cutoff))
+        errors.upsert(naive_errors(figures.read(touched), cutoff))
 
     follow(data_dir, INFLATION, outputs, name, apply_batch, pace)
     return errors.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.dedupe import keep_greatest
 from tidemark.operators.windows import lag, pct_change
-from tidemark.plans.funds.nav import NAV, NAV_SCHEMA, latest_nav, typed_quotes
+from tidemark.plans.funds.nav import NAV, NAV_SCHEMA, clean_quotes, latest_nav
 from tidemark.plans.funds.responses import flatten_responses, read_responses, unusable_responses
 from tidemark.plans.funds.updates import nav_store
 from tidemark.sources.keyed_table import KeyedTable
@@ -25,17 +25,16 @@ _PREVIOUS = {
 }
 
 
-def newest_two(state: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For the schemes in ``quotes``, their two greatest dates among the state and the quotes.
+def newest_two(state: DataFrame, values: DataFrame) -> DataFrame:
+    """Each scheme's two greatest dates among its row of ``state`` and its new ``values``.
 
     An older date can never become one of the two again, so the state is one row per scheme.
     """
-    touched = state.join(quotes.select("scheme_code").distinct(), "scheme_code", "left_semi")
     previous = [F.col(stored).alias(name) for name, stored in _PREVIOUS.items()]
-    known = touched.select(
+    known = state.select(
         "scheme_code", F.inline(F.array(F.struct(*_PREVIOUS), F.struct(*previous)))
     )
-    paired = latest_nav(typed_quotes(quotes).unionByName(known)).withColumns(
+    paired = latest_nav(values.unionByName(known)).withColumns(
         {
             **{stored: lag(NAV, name) for name, stored in _PREVIOUS.items()},
             "simple_return": pct_change(NAV, "nav"),
@@ -55,11 +54,11 @@ def stream_nav_ingest(
     quarantine = KeyedTable(spark, outputs.path("response_quarantine"), schema, ["fetch_id"])
 
     def apply_batch(payloads: DataFrame) -> None:
-        values = latest_nav(flatten_responses(read_responses(payloads)))
-        rejected = keep_greatest(unusable_responses(payloads), ["fetch_id"], ["fetched_at"])
+        items = materialize(flatten_responses(read_responses(payloads)))
+        rejected = keep_greatest(unusable_responses(items), ["fetch_id"], ["fetched_at"])
         run_together(
             spark,
-            lambda: merge_latest(store, materialize(values), "nav_date", "nav", "fetched_at"),
+            lambda: merge_latest(store, materialize(latest_nav(items)), "nav", "fetched_at"),
             lambda: quarantine.upsert(rejected),
         )
 
@@ -75,7 +74,8 @@ def stream_latest_nav(
     latest = KeyedTable(spark, outputs.path("latest_nav"), _LATEST_SCHEMA, NAV.keys)
 
     def apply_batch(quotes: DataFrame) -> None:
-        latest.upsert(newest_two(latest.read(), quotes))
+        values = materialize(clean_quotes(quotes))
+        latest.upsert(newest_two(latest.read(values.select("scheme_code").distinct()), values))
 
     follow(data_dir, NAV_QUOTES, outputs, "latest_nav", apply_batch, pace)
     return latest.read().drop("fetched_at", "previous_fetched_at")

@@ -11,7 +11,7 @@ from tidemark.plans.prices.candles import CLOSES, RETURN_COLUMNS, candle_closes
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import CANDLES
-from tidemark.streaming.feed import Pace, earliest, follow, merge_latest
+from tidemark.streaming.feed import Pace, follow, merge_latest
 from tidemark.workspace import materialize
 
 _CLOSES_SCHEMA = (
@@ -30,13 +30,12 @@ def repaired_returns(stored: DataFrame, closes: DataFrame) -> DataFrame:
     """The rows of the returns table that materialized ``closes`` add or alter.
 
     These are the new and corrected closes and their neighbours. Of each instrument's history,
-    only the part from the close before its earliest arrival is read.
+    only the part from the close before its earliest arrival is used.
     """
     arrivals = closes.groupBy("instrument_token").agg(F.min("trade_date").alias("since"))
     is_last, next_date = F.col("next_date").isNull(), F.col("next_date")
     nearby = (
-        stored.where(is_last | (next_date >= earliest(closes, "trade_date")))
-        .join(arrivals, "instrument_token")
+        stored.join(arrivals, "instrument_token")
         .where(is_last | (next_date >= F.col("since")))
         .select(*closes.columns, F.struct("simple_return", "log_return").alias("stored"))
     )
@@ -73,10 +72,12 @@ def stream_price_returns(
     """Keep daily returns current, repairing the next day when a candle is late or corrected."""
     outputs = Outputs(spark, output_dir)
     path = outputs.path("price_returns")
-    returns = KeyedTable(spark, path, _RETURNS_SCHEMA, CLOSES.row_key, sort_by="next_date")
+    returns = KeyedTable(spark, path, _RETURNS_SCHEMA, CLOSES.row_key)
 
     def apply_batch(candles: DataFrame) -> None:
-        returns.upsert(repaired_returns(returns.read(), materialize(candle_closes(candles))))
+        closes = materialize(candle_closes(candles))
+        histories = returns.read(closes.select("instrument_token").distinct())
+        returns.upsert(repaired_returns(histories, closes))
 
     follow(data_dir, CANDLES, outputs, "price_returns", apply_batch, pace)
     return drop_missing(returns.read(), ["simple_return"]).select(*CLOSES.row_key, *RETURN_COLUMNS)
@@ -88,17 +89,17 @@ def stream_monthly_closes(
     """Keep monthly price summaries current, recomputing only the months that a batch touches."""
     outputs = Outputs(spark, output_dir)
     path = outputs.path("daily_closes")
-    daily = KeyedTable(spark, path, _CLOSES_SCHEMA, CLOSES.row_key, sort_by="trade_date")
+    daily = KeyedTable(spark, path, _CLOSES_SCHEMA, CLOSES.row_key)
     monthly = KeyedTable(spark, outputs.path("monthly_closes"), _MONTHLY_SCHEMA, _TOKEN_MONTH)
 
     def apply_batch(candles: DataFrame) -> None:
         closes, month = materialize(candle_closes(candles)), F.trunc("trade_date", "month")
-        merge_latest(daily, closes, "trade_date", "closing_value", "fetched_at")
+        merge_latest(daily, closes, "closing_value", "fetched_at")
         # All months of the batch, not only changed ones: a replay after a stop between the two
         # upserts changes no close, but must still bring the summaries up to date.
         touched = closes.select("instrument_token", month.alias("month_start")).distinct()
-        recent = daily.read().where(F.col("trade_date") >= earliest(closes, month))
-        days = recent.withColumn("month_start", month).join(touched, _TOKEN_MONTH, "left_semi")
+        histories = daily.read(closes.select("instrument_token").distinct())
+        days = histories.withColumn("month_start", month).join(touched, _TOKEN_MONTH, "left_semi")
         monthly.upsert(monthly_summaries(days))
 
     follow(data_dir, CANDLES, outputs, "monthly_closes", apply_batch, pace)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 100_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -83,7 +85,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a saved or materialized ``df``; broadcast it up to ``max_rows``, else shuffle it."""
     return F.broadcast(df) if df.count() <= max_rows else df
 
