@@ -127,6 +127,14 @@ def test_auto_arima_comes_close_to_the_best_possible_forecast(spark, noise):
     assert np.std(found - best) < 0.3 < np.std(y[:, -1] - best)
 
 
+@pytest.mark.parametrize("n", [36, 59, 60])
+def test_auto_arima_finds_a_fifth_lag_in_a_short_series(spark, noise, n):
+    y = noise(40)
+    for t in range(5, y.shape[1]):
+        y[:, t] -= 0.9 * y[:, t - 5]
+    assert (arima_of(spark, y[:, -n:], horizon=1).p == 5).mean() > 0.4
+
+
 def test_auto_arima_continues_exact_trends_and_tiny_series(spark):
     t = np.arange(60.0)
     found = arima_of(spark, [np.full(60, 4.0), 1 + 2 * t, t**2, t**3], horizon=2)

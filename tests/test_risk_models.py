@@ -155,6 +155,18 @@ def test_volatility_forecast_never_looks_ahead(spark, small_data_dir):
     assert_same(forecasts(later_scale=3), forecasts(later_scale=1))
 
 
+@pytest.mark.parametrize("n_examples", [0, 5, 29, 30])
+def test_the_volatility_model_is_used_whenever_it_has_a_solution(spark, n_examples):
+    values = np.random.default_rng(0).uniform(0.1, 0.4, (n_examples + 1, 2))
+    outlook = pd.DataFrame(values, columns=["previous", "quarter_mean"]).assign(
+        month_start=[day("2020-01-01")] * n_examples + [day("2024-01-01")],
+        actual=values[:, 1],
+        typical=0.2,
+    )
+    learned = volatility.with_learned_volatility(spark.createDataFrame(outlook), day("2024-01-01"))
+    assert_close(frame(learned).predicted.iloc[-1], values[-1, min(n_examples, 1)])
+
+
 def test_allocation_rule_on_known_answers(spark):
     january, february = day("2024-01-01"), day("2024-02-01")
     forecasts = spark.createDataFrame(

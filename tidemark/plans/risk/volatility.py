@@ -25,7 +25,6 @@ FIRST_TEST_MONTH = datetime.date(2024, 1, 1)
 
 _MIN_RETURNS_PER_MONTH = 10
 _MONTHS_NEEDED = 3
-_MIN_EXAMPLES = 30
 _PREDICTORS = ("previous", "quarter_mean")
 # Added to a volatility before taking logarithms, so that a month without any move has one.
 _LOG_OFFSET = 0.01
@@ -35,52 +34,56 @@ def _log(volatility: str) -> Column:
     return finite(F.log(F.col(volatility) + _LOG_OFFSET))
 
 
-def volatility_outlook(returns: DataFrame) -> DataFrame:
+def volatility_outlook(returns: DataFrame, panel: Panel = CLOSES) -> DataFrame:
     """What is known as a month begins, for each month that follows three with a volatility.
 
     That is the ``previous`` month's volatility, the ``quarter_mean`` of the three, and over all
     earlier months the geometric mean, ``typical``, and the root mean square, ``long_run``.
     ``actual`` is the month's own volatility, null if it turned out to have too few returns.
     """
+    months = Panel(panel.keys, "month_start")
     monthly = resample_monthly(
         returns,
-        CLOSES,
+        panel,
         F.count("*").alias("n_obs"),
         annualized_volatility("simple_return").alias("volatility"),
     ).where(F.col("n_obs") >= _MIN_RETURNS_PER_MONTH)
     next_month = F.add_months("month_start", 1)
-    following = F.lead(F.struct("month_start", "volatility")).over(MONTHS.ordered)
+    following = F.lead(F.struct("month_start", "volatility")).over(months.ordered)
     back = _MONTHS_NEEDED - 1
     outlook = monthly.select(
-        "instrument_token",
+        *panel.keys,
         next_month.alias("next_month"),
         F.when(following.month_start == next_month, following.volatility).alias("actual"),
         F.col("volatility").alias("previous"),
-        rolling_mean(MONTHS, "volatility", _MONTHS_NEEDED).alias("quarter_mean"),
-        (F.exp(F.avg(_log("volatility")).over(MONTHS.so_far)) - _LOG_OFFSET).alias("typical"),
-        F.sqrt(F.avg(F.col("volatility") ** 2).over(MONTHS.so_far)).alias("long_run"),
-        (lag(MONTHS, "month_start", back) == F.add_months("month_start", -back)).alias("unbroken"),
+        rolling_mean(months, "volatility", _MONTHS_NEEDED).alias("quarter_mean"),
+        (F.exp(F.avg(_log("volatility")).over(months.so_far)) - _LOG_OFFSET).alias("typical"),
+        F.sqrt(F.avg(F.col("volatility") ** 2).over(months.so_far)).alias("long_run"),
+        (lag(months, "month_start", back) == F.add_months("month_start", -back)).alias("unbroken"),
     )
     return outlook.where("unbroken").drop("unbroken").withColumnRenamed("next_month", "month_start")
 
 
-def with_learned_volatility(outlook: DataFrame, train_before: datetime.date) -> DataFrame:
+def with_learned_volatility(
+    outlook: DataFrame, train_before: datetime.date, train_on: Column | str = "true"
+) -> DataFrame:
     """Add ``predicted``, from one regression in logarithms over all instruments' earlier months.
 
     Short and medium memory enter side by side, as in the HAR model of Corsi (2009). All values are
     relative to the instrument's typical volatility, so the model carries over to calmer or wilder
-    instruments than it has seen. Without a model, the prediction is the previous volatility.
+    instruments than it has seen. It learns from the rows that meet ``train_on``. If the regression
+    has no solution, the prediction is the previous volatility.
     """
 
     def relative(volatility: str) -> Column:
         return _log(volatility) - _log("typical")
 
     outlook = materialize(outlook)
-    examples = outlook.where(F.col("month_start") < train_before).select(
+    examples = outlook.where(train_on).where(F.col("month_start") < train_before).select(
         *[relative(name).alias(name) for name in ("actual", *_PREDICTORS)]
     )
     model = regress(examples, [], "actual", _PREDICTORS).first()
-    if model.intercept is None or model.n_obs < _MIN_EXAMPLES:
+    if model.intercept is None:
         return outlook.withColumn("predicted", F.col("previous"))
     # Rounding removes the last digits, which depend on the order in which tasks finish.
     terms = (round(model[f"beta_{name}"], 8) * relative(name) for name in _PREDICTORS)
