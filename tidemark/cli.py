@@ -24,6 +24,7 @@ _OPTION_TYPES = {
     str | None: {},
     datetime.date: {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[float]: {"type": float, "nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
 }
 
