@@ -9,6 +9,7 @@ are counted in overlapping diagonal bands, and only the bands that reach the bou
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 from pyspark import Broadcast
@@ -23,7 +24,8 @@ LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 
 # Letters, marks and numbers are compared; everything else only separates them.
 _COMPARED = "LMN"
-# How many q-gram hits and how many bands a task works on at once.
+# How many characters, q-gram hits and bands a task works on at once.
+_CHARS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1024
 
@@ -132,12 +134,17 @@ class PassageIndex:
         found = np.column_stack([passages, np.maximum(left + began, 0), ends, edits])
         return found[edits <= self.budgets[passages]]
 
+    def _matches(self, chars: np.ndarray) -> Iterator[list[int]]:
+        for start in range(0, len(chars), _CHARS_AT_ONCE):
+            piece = chars[start : start + _CHARS_AT_ONCE + self.width + self.step]
+            for passages, diagonals in self._bands(piece):
+                yield from self._align(chars, passages, start + diagonals).tolist()
+
     def search(self, text: bytes) -> list[tuple]:
         """The leaks of a text. Overlapping matches of an item are one, with their least edits."""
         chars, offsets = fold(text.decode(errors="replace"), self.table)
-        matches = [m for bands in self._bands(chars) for m in self._align(chars, *bands).tolist()]
         leaks, newest = [], {}
-        for passage, start, end, edits in sorted(matches, key=lambda match: match[1]):
+        for passage, start, end, edits in sorted(self._matches(chars), key=itemgetter(1)):
             item_id = self.item_ids[passage]
             if (leak := newest.get(item_id)) and start <= leak[2]:
                 leak[2:] = max(leak[2], end), min(leak[3], edits)
@@ -173,7 +180,8 @@ def find_leaks(
 
     Every row is judged on its own, whatever its id, and long texts are searched to their end. Null
     and empty texts leak nothing. Null, empty and repeated items add nothing; an item without an id
-    is reported with a null id. With an empty benchmark every ``leaks`` is empty.
+    is reported with a null id. With an empty benchmark every ``leaks`` is empty, and an empty
+    corpus gives no rows. Other columns pass through; an earlier ``leaks`` is replaced.
     """
     table, context = folding_table(_COMPARED), docs.sparkSession.sparkContext
     passages = write_table(_passages(benchmark, rule, table))
