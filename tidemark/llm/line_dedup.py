@@ -137,6 +137,7 @@ class LineIndex:
         get back the lines that they now own or hold alone. A null or empty text is one empty line
         and stays as it is. A line repeated within its owner stays every time, and a row without an
         id keeps all its lines.
+        An empty table gives no rows. Other columns pass through, unless a result takes their name.
         """
         suspects = write_table(self._probe(write_table(self._lines(docs))))
         shared = self._counts(suspects.select(*_KEY).distinct()).where(F.col("n_docs") >= 2)
@@ -228,9 +229,10 @@ class LineIndex:
         steps = self._with_shard(counts.where(step != 0)).select("shard", "low", step.alias("step"))
         growth = steps.groupBy("shard").agg(F.sum("step").alias("growth"))
         rooms = growth.join(self._filters().select("shard", "room"), "shard", "left")
-        full = rooms.where(F.col("growth") > F.coalesce("room", F.lit(0))).collect()
-        rebuilt = F.col("shard").isin([row.shard for row in full])
-        exact = state.newest(self._with_shard(self._read("counts", state)).where(rebuilt), _KEY)
+        full = rooms.where(F.col("growth") > F.coalesce("room", F.lit(0))).select("shard")
+        rebuilt = F.broadcast(write_table(full.coalesce(1)))
+        recorded = self._with_shard(self._read("counts", state)).join(rebuilt, "shard", "left_semi")
+        exact = state.newest(recorded, _KEY)
         shared = exact.where(F.col("n_docs") >= 2).select("shard", "low", F.lit(1).alias("step"))
         schema, version = to_arrow_schema(StructType.fromDDL(_TABLES["filters"])), state.version
 
@@ -245,8 +247,8 @@ class LineIndex:
             row = shard, len(buckets), held.room, buckets.tobytes(), version
             return pa.table([[value] for value in row], schema=schema)
 
-        changes = steps.where(~rebuilt).unionByName(shared).groupBy("shard")
-        kept = self._filters().where(~rebuilt).groupBy("shard")
+        changes = steps.join(rebuilt, "shard", "left_anti").unionByName(shared).groupBy("shard")
+        kept = self._filters().join(rebuilt, "shard", "left_anti").groupBy("shard")
         return changes.cogroup(kept).applyInArrow(update, _TABLES["filters"])
 
     def _counts(self, keys: DataFrame | None = None) -> DataFrame:
@@ -273,7 +275,10 @@ class LineIndex:
 
 
 def remove_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """Index a whole corpus in a scratch folder and return :meth:`LineIndex.deduplicate` of it."""
+    """Index a whole corpus in a scratch folder and return :meth:`LineIndex.deduplicate` of it.
+
+    Rows with one id are one document, so repeated rows do not make their lines shared.
+    """
     index = LineIndex(docs.sparkSession, min_chars=min_chars)
     index.insert(docs)
     return index.deduplicate(docs)
