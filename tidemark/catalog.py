@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,17 @@ def _is_job(name: str, function: Callable) -> bool:
     return leading == ["spark", "data_dir"] and not name.startswith(("_", "load_"))
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines."""
+    members = inspect.getmembers(module, inspect.isfunction)
+    return {n: f for n, f in members if f.__module__ == module.__name__ and _is_job(n, f)}
+
+
 @cache
 def jobs() -> dict[str, Job]:
-    """Every batch and streaming job of the library."""
+    """Every batch and streaming job on financial and economic series."""
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(info.name), inspect.isfunction)
-            found |= {n: f for n, f in members if f.__module__ == info.name and _is_job(n, f)}
+            found |= jobs_of(importlib.import_module(info.name))
     return found

@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 
 from tidemark.catalog import Job, jobs
@@ -47,13 +47,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
+def build_parser(available: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each ``available`` job, by default those of the catalog."""
     parser = argparse.ArgumentParser(
         prog="tidemark", description="Run one job and save its result."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -78,12 +78,13 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> int:
     """Run a job and show its first rows. The result of a job that saves nothing is saved here."""
-    options = build_parser().parse_args(argv)
+    available = available or jobs()
+    options = build_parser(available).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
-    spark, job = build_session(options.master), jobs()[options.job]
+    spark, job = build_session(options.master), available[options.job]
     arguments = job_arguments(job, options)
     try:
         result = job(spark, options.data_dir, **arguments)
