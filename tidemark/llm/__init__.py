@@ -1,7 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. An operator returns all its rows
-and columns and adds the columns that its docstring names; an input column with such a name is
-replaced, and any other passes through, whatever it is called. Offsets count code points from zero
-and leave out the end. A word is a run of characters other than ASCII white space.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Operators add their results as
+columns and leave filtering to the caller. Offsets count code points from zero and leave out the
+end. A word is a run of characters other than ASCII white space.
 """

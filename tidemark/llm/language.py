@@ -34,7 +34,7 @@ _KMEANS_STEPS = 10
 
 
 def _count_ngrams(table: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of a text's lower-cased words between spaces, and how often each occurs."""
+    """The hashed n-grams of a text's lower-cased words between spaces, and their counts."""
     letters, _ = fold(text.decode(errors="replace") + " ", table)
     letters = np.concatenate([letters[-1:], letters])
     counts = None
@@ -161,6 +161,7 @@ def identify_language(
     A text that is null or has no letter is ``und``, scores 0 and is rejected. A model that has
     learned nothing calls any other text ``und`` too, but has no grounds to reject it. Every row is
     judged on its own, so ids may be null or repeated.
+    An empty table gives no rows. Other columns pass through, unless a result takes their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

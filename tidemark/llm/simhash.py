@@ -27,9 +27,7 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
 # The fewest and the most residents that a shard is meant to have.
 _SHARD_SIZES = (2_000, 1_000_000)
-# The top of the tree is grown from a sample, which decides only how even the shards are.
 _SAMPLE_PER_SHARD = 32
-_MAX_SAMPLE = 2_000_000
 
 
 def _fingerprint(shingle_words: int, text: bytes) -> int:
@@ -97,17 +95,22 @@ def _link_shard(masks: Sequence[int], max_distance: int, packs: Iterator[tuple])
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 3, shard_size: int | None = None
+    fingerprints: DataFrame,
+    max_distance: int = 3,
+    shard_size: int | None = None,
+    max_sample: int = 2_000_000,
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect the values of ``fingerprint`` as all their close pairs would.
 
     Equal values collapse before anything is compared, and a dense cluster gives a few edges for
-    each member, never all its pairs. ``shard_size`` affects only the division of the work.
+    each member, never all its pairs. The top of the tree is grown from a few dozen values per
+    shard, and about ``max_sample`` at most. That sample and ``shard_size`` affect only how the work
+    is divided.
     """
     distinct = write_table(fingerprints.select("fingerprint").dropna().distinct())
     n = distinct.count()
     size = shard_size or np.clip(n // shuffle_partitions(distinct.sparkSession), *_SHARD_SIZES)
-    share = float(min(_SAMPLE_PER_SHARD / size, _MAX_SAMPLE / max(n, 1), 1))
+    share = float(min(_SAMPLE_PER_SHARD / size, max_sample / max(n, 1), 1))
     sample = distinct.where(uniform_draw(0, "fingerprint") < share).toArrow()["fingerprint"]
     masks = level_masks(n)
     top = VantageTree(sample.to_numpy().view(np.uint64), masks, size * share, max_distance)
@@ -150,7 +153,8 @@ def group_near_duplicates(
     is missed. Only these three columns are returned, so no text is shuffled.
 
     Null and empty texts are linked like any others. A row without an id takes part too, and a group
-    of only such rows has a null ``component_id``. Repeated rows get equal results.
+    of only such rows has a null ``component_id``. Repeated rows get equal results, an empty table
+    gives no rows, and other columns are ignored.
     """
     component_id = F.col("first.doc_id").alias("component_id")
     grouped = _grouped(docs, shingle_words, max_distance)
@@ -160,7 +164,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each group of :func:`group_near_duplicates`: that with the smallest id."""
+    """Exactly one row of each group of :func:`group_near_duplicates`: that with the smallest id.
+
+    A tie between different texts goes to the smaller hash. All columns pass through.
+    """
     key = unused_name(docs, "key")
     firsts = _grouped(docs, shingle_words, max_distance).where(F.col("row") == F.col("first"))
     staying = firsts.select(F.col("row").alias(key))

@@ -109,7 +109,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     the remaining words keep their spacing. Windows are compared by 128-bit hashes.
 
     A null text stays null and has no words; a text shorter than a window stays whole. Repeated rows
-    are copies of each other like any others. Ids may be null or repeated.
+    are copies of each other like any others. Ids may be null or repeated, and texts of any length.
+    An empty table gives no rows. Other columns pass through, unless a result takes their name.
     """
     if window < 1:
         raise ValueError("A window holds at least one word")
