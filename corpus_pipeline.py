@@ -4,9 +4,12 @@ Each stage takes the session, all documents that the stage before kept, and the
 other than those of the ``documents`` table are left behind. An empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.cli import main
 from tidemark.llm import mixing
 from tidemark.llm.decontamination import decontaminate
 from tidemark.llm.language import fit_language_model, identify_language
@@ -78,3 +81,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), files.child(folder, f"{name}.parquet"))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(available={"run": run}))
