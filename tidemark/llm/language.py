@@ -150,7 +150,7 @@ def fit_language_model(
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5
+    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.4
 ) -> DataFrame:
     """Classify every whole text, from the text alone, in one scan without a shuffle.
 
