@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from operator import itemgetter
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.rows import per_row, utf8
@@ -163,10 +162,6 @@ def _passages(benchmark: DataFrame, rule: MatchRule, table: np.ndarray) -> DataF
     return items.select("item_id", F.explode("passages").alias("passage")).distinct()
 
 
-def _search(index: Broadcast) -> Column:
-    return per_row(lambda text: index.value.search(text), LEAKS)(utf8())
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -183,7 +178,7 @@ def find_leaks(
     is reported with a null id. With an empty benchmark every ``leaks`` is empty, and an empty
     corpus gives no rows. Other columns pass through; an earlier ``leaks`` is replaced.
     """
-    table, context = folding_table(_COMPARED), docs.sparkSession.sparkContext
+    table = folding_table(_COMPARED)
     passages = write_table(_passages(benchmark, rule, table))
     n_blocks = math.ceil(passages.count() / block_passages)
     marked = docs.withColumn("leaks", F.array().cast(LEAKS))
@@ -191,11 +186,10 @@ def find_leaks(
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks)) == block)
         if not (rows := chosen.collect()):
             continue
-        index = context.broadcast(PassageIndex(rows, rule, table))
-        marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", _search(index))))
+        search = per_row(PassageIndex(rows, rule, table).search, LEAKS)
+        marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", search(utf8()))))
         if block < n_blocks - 1:
             marked = materialize(marked)
-            index.unpersist()
     return marked
 
 

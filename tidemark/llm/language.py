@@ -163,10 +163,9 @@ def identify_language(
     judged on its own, so ids may be null or repeated.
     An empty table gives no rows. Other columns pass through, unless a result takes their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def classify(text: bytes, has_letter: bool | None) -> tuple[str, float, float]:
-        return shared.value.nearest(text) if has_letter else (UNDETERMINED, 0.0, 0.0)
+        return model.nearest(text) if has_letter else (UNDETERMINED, 0.0, 0.0)
 
     nearest = per_row(classify, "lang_pred string, score double, closeness double")
     classified = with_fields(docs, nearest(utf8(), F.col("text").rlike(_LETTER)))

@@ -177,7 +177,6 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     Every row is judged on its own, so ids may be null or repeated.
     An empty table gives no rows. Other columns pass through, unless a result takes their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    tagged = docs.withColumn("spans", per_row(lambda text: shared.value.tag(text), SPANS)(utf8()))
+    tagged = docs.withColumn("spans", per_row(tagger.tag, SPANS)(utf8()))
     matched = tagged.withColumn("pattern_spans", find_all(text_or_empty(), KNOWN_FORMS))
     return matched.withColumn("spans", add_spans(F.col("pattern_spans"), F.col("spans")))

@@ -56,7 +56,10 @@ def cells(column: pa.Array) -> Iterator:
 
 
 def per_row(function: Callable, returns: str) -> Callable[..., Column]:
-    """``function`` as a column function of the SQL type ``returns``; a struct is a tuple."""
+    """``function`` as a column function of the SQL type ``returns``; a struct is a tuple.
+
+    Spark broadcasts the function together with any model that it holds, classes included.
+    """
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
