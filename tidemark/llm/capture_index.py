@@ -68,7 +68,7 @@ def _write_shard(folder: str, block_lines: int, entries: Iterator[tuple]) -> Ite
 
 
 def write_index(captures: DataFrame, folder: str, block_lines: int = 1000) -> None:
-    """Index the result of ``write_archives`` in a folder that holds no index yet.
+    """Index the result of ``write_archives`` or ``scan_archives`` in a folder without an index.
 
     Captures of one URL are ordered by page, so a URL with very many spreads over several shards. A
     null URL is indexed as the empty one. The index counts once its list of shards is written.

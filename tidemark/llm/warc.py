@@ -1,4 +1,4 @@
-"""Writing web pages to WARC 1.1 archives, and reading single records back by their offsets."""
+"""Writing web pages to WARC 1.1 archives, listing their records and reading them by offset."""
 
 import base64
 import datetime
@@ -27,6 +27,7 @@ RECORDS = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BLANK_LINE = b"\r\n\r\n"
+_MAX_HEADER_BYTES = 1 << 20
 # One task reads the wanted records of this many bytes of an archive, in order.
 _PIECE_BYTES = 4 << 20
 
@@ -37,13 +38,25 @@ def _format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
+def _parse_header(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields by their lower-cased names, and what follows them."""
     head, _, rest = record.partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    if not version.startswith("WARC/") or rest[int(fields["Content-Length"]) :] != _BLANK_LINE:
-        raise ValueError("Not a whole WARC record")
-    return fields, rest[: -len(_BLANK_LINE)]
+    version, *lines = head.decode(errors="replace").split("\r\n")
+    if not version.startswith("WARC/"):
+        raise ValueError("Not a WARC record")
+    pairs = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip() for name, _, value in pairs}, rest
+
+
+def _identify(fields: Mapping[str, str]) -> tuple[int | None, str | None, str | None]:
+    """The page id, the URL and the payload's SHA-1 in hex, as far as a record states them."""
+    page_id, url = fields.get("page-id"), fields.get("warc-target-uri")
+    algorithm, _, digest = fields.get("warc-payload-digest", "").lower().partition(":")
+    if algorithm != "sha1":
+        digest = None
+    elif len(digest) == 32:
+        digest = base64.b32decode(digest, casefold=True).hex()
+    return page_id and int(page_id), url and url.strip("<>"), digest
 
 
 def _target_uri(url: str | None) -> str:
@@ -128,16 +141,33 @@ def write_archives(
     return write_table(stream_rows(planned, write, CAPTURES))
 
 
+def _scan_files(folder: str, names: Iterator[tuple]) -> Iterator[tuple]:
+    for (name,) in names:
+        for head, *place in blobs.scan_members(folder, name, _MAX_HEADER_BYTES):
+            fields, _ = _parse_header(head)
+            if fields["warc-type"] in ("response", "revisit"):
+                yield *_identify(fields), name, *place
+
+
+def scan_archives(archives: DataFrame, folder: str) -> DataFrame:
+    """The ``CAPTURES`` of each ``file`` in ``folder``, to index archives that came from elsewhere.
+
+    Their records must be compressed one by one, as is usual. Each file streams through one task.
+    """
+    names = distribute(archives.select("file").dropna().distinct(), "file")
+    return write_table(stream_rows(names, partial(_scan_files, folder), CAPTURES))
+
+
 def _read_ranges(folder: str, rows: Iterator[tuple]) -> Iterator[tuple]:
     for name, places in groupby(rows, itemgetter(0)):
         with blobs.open_ranges(folder, name) as file:
             for _, offset, length in places:
-                fields, block = _parse_record(blobs.read_member(file, offset, length))
-                ids = (fields.get(field) for field in ("Page-ID", "Refers-To-Page-ID"))
-                page_id, refers_to = (value and int(value) for value in ids)
-                digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-                url, kind = fields["WARC-Target-URI"], fields["WARC-Type"]
-                yield page_id, url, digest, kind, refers_to, block.partition(_BLANK_LINE)[2]
+                fields, rest = _parse_header(blobs.read_member(file, offset, length))
+                if rest[int(fields["content-length"]) :] != _BLANK_LINE:
+                    raise ValueError(f"{name} holds no whole record at {offset}")
+                payload = rest[: -len(_BLANK_LINE)].partition(_BLANK_LINE)[2]
+                original = fields.get("refers-to-page-id")
+                yield *_identify(fields), fields["warc-type"], original and int(original), payload
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
