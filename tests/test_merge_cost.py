@@ -13,7 +13,7 @@ from tests.support import add_file, moment, rows_of
 from tidemark.plans.funds import updates
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
-from tidemark.sources.schemas import BROKER_FUNDS, CANDLES, NAV_PAYLOADS, SCHEMES
+from tidemark.sources.schemas import BROKER_FUNDS, CANDLES, NAV_PAYLOADS, SCHEMES, InputError
 from tidemark.streaming.nav import stream_nav_ingest
 from tidemark.streaming.prices import stream_price_returns
 
@@ -87,3 +87,10 @@ def test_only_a_crowded_bucket_is_compacted_and_its_old_folders_expire(spark, tm
     assert rows_of(reopened.read()) == [(0, 2), *((i, 0) for i in range(1, 100))]
     assert rows_of(reopened.read(spark.range(-1, 2).selectExpr("int(id) id"))) == [(0, 2), (1, 0)]
     assert rows_of(reopened.read(spark.range(0))) == []
+
+
+def test_a_store_without_buckets_is_refused_and_not_taken_for_empty(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/0000000001-snapshot")
+    (tmp_path / "0000000001-snapshot" / "_COMMITTED").touch()
+    with pytest.raises(InputError, match="without buckets"):
+        KeyedTable(spark, str(tmp_path), "id bigint", ["id"])

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tidemark.operators.dedupe import keep_greatest, overlay
 from tidemark.operators.panel import distribute, task_count
 from tidemark.sources import files
+from tidemark.sources.schemas import InputError
 from tidemark.workspace import MAX_BROADCAST_ROWS
 
 _COMMITTED = "_COMMITTED"
@@ -116,22 +117,26 @@ class KeyedTable:
     def _layout(self) -> list[list[str]]:
         """Per bucket its folders, oldest first, as the newest whole marker lists them."""
         for name in reversed(self._folder_names()):
-            marker = files.read_text(self.spark, files.child(self.path, f"{name}/{_COMMITTED}"))
+            folder = files.child(self.path, name)
+            marker = files.read_text(self.spark, files.child(folder, _COMMITTED))
             if marker and marker.endswith("\n"):
                 return json.loads(marker)
+            if marker == "" and any(n[:5] == "part-" for n in files.list_names(self.spark, folder)):
+                raise InputError(f"{self.path} was written without buckets; rebuild it elsewhere")
         return []
 
     def _rows(
         self, buckets: Iterable[tuple[int, list[str]]], wanted: DataFrame | None = None
     ) -> DataFrame:
-        def load(paths: list[str], *extra: str) -> DataFrame:
-            rows = self.spark.read.schema(self.schema).parquet(*paths).select("*", *extra)
-            matching = rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
-            return matching.select(*self.schema.names, *(name.split(".")[-1] for name in extra))
+        def load(paths: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+            rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
         parts = [[self._part(name, bucket) for name in names] for bucket, names in buckets if names]
-        snapshot = load([paths[0] for paths in parts])
-        if not (changed := [path for paths in parts for path in paths[1:]]):
-            return snapshot if parts else snapshot.limit(0)
-        newest = keep_greatest(load(changed, "_metadata.file_path"), self.keys, ["file_path"])
-        return overlay(snapshot, newest.drop("file_path"), self.keys)
+        rows = load([paths[0] for paths in parts])
+        if changed := [path for paths in parts for path in paths[1:]]:
+            # The folders are numbered, so the greatest path holds a key's newest row.
+            rows = overlay(rows, keep_greatest(load(changed), self.keys, ["_file"]), self.keys)
+        # Knowing that there are no rows, Spark leaves out any join with them.
+        return (rows if parts else rows.limit(0)).select(*self.schema.names)
