@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests.llm import by_hand
-from tests.llm.corpus import by_id, corpus, prose
+from tests.llm.corpus import by_id, corpus, prose, table
 from tidemark.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 
 
@@ -40,3 +40,11 @@ def test_the_rest_keeps_its_spacing_and_a_hot_passage_goes_everywhere(spark):
     cut = remove_repeated_passages(corpus(spark, texts)).orderBy("doc_id").collect()
     assert [row.kept_text for row in cut] == [f" {i}é\n\nend{i}\tof {i}\n" for i in range(300)]
     assert all(row.removed_words == [(1, 51)] for row in cut)
+
+
+@pytest.mark.parametrize("ids", [(None, -(2**63), 2**63 - 1, 0), (7, 7, None, None)])
+def test_texts_are_told_apart_whatever_their_ids(spark, ids):
+    texts = [f"{prose(i, 20 * i)} {prose(9, 40 * (i % 2))}" for i in range(1, 5)]
+    docs = table(spark, list(zip(ids, texts)), "doc_id bigint, text string")
+    kept = {row.text: row.kept_text.split() for row in remove_repeated_passages(docs).collect()}
+    assert [kept[text] for text in texts] == by_hand.words_left(texts, 35)

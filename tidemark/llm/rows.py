@@ -29,6 +29,12 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def shortest_row_key(docs: DataFrame) -> Column:
+    """:func:`row_key`, without the text's hash if a count shows that no id is repeated."""
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    return row_key() if repeated.count() else F.struct(F.col("doc_id"))
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a helper column that clashes with no column of ``df``."""
     taken = {name.lower() for name in df.columns}

@@ -11,7 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import explode_rows, per_row, row_key, unused_name, utf8, with_fields
+from tidemark.llm.rows import (
+    explode_rows,
+    per_row,
+    shortest_row_key,
+    unused_name,
+    utf8,
+    with_fields,
+)
 from tidemark.llm.sequences import FIRST_BASE, SECOND_BASE, RollingHash, covered, word_hashes
 from tidemark.workspace import write_table
 
@@ -94,11 +101,13 @@ def _lone_starts(hashed: DataFrame, key: str, name: str) -> DataFrame:
     the only place along, and a passage in a third of all texts leaves each task as one row.
     """
     hashes = [column for column in hashed.columns if column not in (key, "start")]
-    groups = hashed.groupBy(*hashes).agg(
-        F.count("*").alias("n"), F.min(key).alias(key), F.min("start").alias("start")
-    )
-    lone = groups.where(F.col("n") == 1).repartition(key)
-    return write_table(lone.groupBy(key).agg(F.collect_list("start").alias(name)))
+    # The key travels as plain columns, since Spark would sort all rows to aggregate a struct.
+    parts = hashed.schema[key].dataType.names
+    place = (F.min(column).alias(column) for column in (*parts, "start"))
+    flat = hashed.select(*hashes, f"{key}.*", "start")
+    lone = flat.groupBy(*hashes).agg(F.count("*").alias("n"), *place).where(F.col("n") == 1)
+    starts = lone.repartition(*parts).groupBy(*parts).agg(F.collect_list("start").alias(name))
+    return write_table(starts.select(F.struct(*parts).alias(key), name))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -116,7 +125,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("A window holds at least one word")
     windows = _Windows(window)
     key, anchors, extended = (unused_name(docs, stem) for stem in ("key", "anchors", "windows"))
-    keyed = docs.withColumn(key, F.xxhash64(row_key()))
+    keyed = docs.withColumn(key, shortest_row_key(docs))
 
     hashed = explode_rows(keyed, F.col(key), windows.anchors, [utf8()], "start int, hash bigint")
     keyed = keyed.join(_lone_starts(hashed, key, anchors), key, "left")
