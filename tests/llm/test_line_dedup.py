@@ -3,6 +3,7 @@ import pytest
 
 from tests.llm import by_hand
 from tests.llm.corpus import by_id, corpus
+from tidemark.llm import line_dedup
 from tidemark.llm.cuckoo import CuckooFilter
 from tidemark.llm.line_dedup import LineIndex
 
@@ -63,3 +64,23 @@ def test_a_stopped_insert_leaves_the_index_as_it_was(spark, tmp_path, monkeypatc
     index = LineIndex(spark, str(tmp_path))
     index.insert(corpus(spark, texts))
     assert by_id(index.deduplicate(corpus(spark, texts)), "kept_text") == by_hand.lines_left(texts)
+
+
+def test_shards_multiply_with_the_shared_lines_and_deletion_goes_on(spark, tmp_path, monkeypatch):
+    def keys_per_shard():
+        stored = LineIndex(spark, str(tmp_path))._filters().collect()
+        return [np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in stored]
+
+    monkeypatch.setattr(line_dedup, "_MAX_KEYS_PER_SHARD", 100)
+    early, late = dict.fromkeys((1, 2), lines(*range(200))), dict.fromkeys((3, 4), lines(200))
+    index = LineIndex(spark, str(tmp_path), shards=2)
+    index.insert(corpus(spark, early))
+    # One more shared line touches one shard, yet the filters of all must be built anew.
+    index.insert(corpus(spark, late))
+    sizes = keys_per_shard()
+    assert len(sizes) == 6 and sum(sizes) == 201 and max(sizes) < 100
+
+    index.delete(corpus(spark, {1: None}))
+    texts = {2: early[2], **late}
+    assert sum(keys_per_shard()) == 1
+    assert by_id(index.deduplicate(corpus(spark, texts)), "kept_text") == by_hand.lines_left(texts)

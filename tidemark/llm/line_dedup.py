@@ -6,6 +6,7 @@ smallest id that holds it. Keys are compared by 128-bit hashes.
 """
 
 import json
+import math
 import uuid
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -32,6 +33,8 @@ _TABLES = {
     "filters": "shard int, n_buckets int, room bigint, slots binary, version int",
 }
 _MAX_PROBES_PER_TASK = 1_000_000
+_MAX_KEYS_PER_SHARD = 1_000_000
+_MAX_BROADCAST_SHARDS = 2_000_000
 
 
 def _line_keys(min_chars: int, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,23 +60,49 @@ def _net(references: DataFrame) -> DataFrame:
     return summed.where(F.col("sign") != 0)
 
 
+def _step() -> Column:
+    """For a changed count: 1 if its key has become shared, -1 if it no longer is, and else 0."""
+    return (F.col("n_docs") >= 2).cast("int") - (F.col("n_before") >= 2).cast("int")
+
+
+def _shard_table(rows: DataFrame) -> DataFrame:
+    """A row per shard, saved and ready to be joined."""
+    return broadcast_if_small(write_table(rows.coalesce(1)), _MAX_BROADCAST_SHARDS)
+
+
 def _load_filter(stored: pa.Table) -> CuckooFilter:
     return CuckooFilter.from_bytes(stored["slots"][0].as_py(), stored["n_buckets"][0].as_py())
 
 
 @dataclass(frozen=True)
 class _State:
-    """A version of the index: its settings and the folders that make it up, oldest first."""
+    """A version of the index: its settings and the folders that make it up, oldest first.
+
+    Filters from before the version ``sharded_at`` belong to another number of shards and are void.
+    """
 
     min_chars: int
     shards: int
     version: int = 0
     parts: tuple[str, ...] = ()
+    n_shared: int = 0
+    sharded_at: int = 0
 
     def next(self) -> "_State":
         part = f"{self.version + 1:08d}-{uuid.uuid4().hex}"
         return replace(self, version=self.version + 1, parts=(*self.parts, part))
 
+    def grown(self, growth: int) -> "_State":
+        """With ``growth`` more shared keys. Overfull shards give way to ones that are half full."""
+        state = replace(self, n_shared=self.n_shared + growth)
+        needed = math.ceil(state.n_shared / _MAX_KEYS_PER_SHARD)
+        if needed <= self.shards:
+            return state
+        return replace(state, shards=2 * needed, sharded_at=self.version)
+
+    def with_shard(self, keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("shard", F.pmod("high", F.lit(self.shards)).cast("int"))
+
     def newest(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The last version of each key, from rows of all parts."""
         if len(self.parts) < 2:
@@ -92,7 +121,8 @@ class LineIndex:
 
     A change appends only what it alters and counts once its log entry is written, so a stopped one
     can be run again. One writer at a time may change an index. An existing index keeps its own
-    ``min_chars`` and ``shards``; the latter defaults to the number of shuffle partitions.
+    ``min_chars`` and ``shards``. The latter starts at the number of shuffle partitions by default,
+    and rises with the shared keys, so that no task holds more than about a million of them.
     """
 
     def __init__(
@@ -169,15 +199,12 @@ class LineIndex:
         known, schema = docs.dropna(subset="doc_id"), "number int, high bigint, low bigint"
         return explode_rows(known, row_key().alias("row"), keys, [utf8()], schema)
 
-    def _with_shard(self, keyed: DataFrame) -> DataFrame:
-        return keyed.withColumn("shard", F.pmod("high", F.lit(self._state.shards)).cast("int"))
-
     def _probe(self, lines: DataFrame) -> DataFrame:
         """The lines that their shard's filter holds. A shard with a hot line is probed in lanes."""
         lane_rows = min(lines.count() // self._state.shards + 1, _MAX_PROBES_PER_TASK)
-        lines = self._with_shard(lines)
+        lines = self._state.with_shard(lines)
         n_lanes = F.ceil(F.count("*") / lane_rows).alias("n_lanes")
-        lanes = F.broadcast(write_table(lines.groupBy("shard").agg(n_lanes).coalesce(1)))
+        lanes = _shard_table(lines.groupBy("shard").agg(n_lanes))
         lane = F.pmod(F.xxhash64("row", "number"), "n_lanes")
         every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
         asked = lines.join(lanes, "shard").withColumn("lane", lane).drop("n_lanes")
@@ -199,6 +226,7 @@ class LineIndex:
         state = self._state.next()
         references = write_table(references, self._path(state, "references"))
         counts = write_table(self._recount(references, state), self._path(state, "counts"))
+        state = state.grown(counts.agg(F.sum(_step())).first()[0] or 0)
         write_table(self._refilter(counts, state), self._path(state, "filters"))
         self._commit(state)
 
@@ -225,13 +253,10 @@ class LineIndex:
 
     def _refilter(self, counts: DataFrame, state: _State) -> DataFrame:
         """The filters that gain or lose keys. One without room is rebuilt from the exact counts."""
-        step = (F.col("n_docs") >= 2).cast("int") - (F.col("n_before") >= 2).cast("int")
-        steps = self._with_shard(counts.where(step != 0)).select("shard", "low", step.alias("step"))
-        growth = steps.groupBy("shard").agg(F.sum("step").alias("growth"))
-        rooms = growth.join(self._filters().select("shard", "room"), "shard", "left")
-        full = rooms.where(F.col("growth") > F.coalesce("room", F.lit(0))).select("shard")
-        rebuilt = F.broadcast(write_table(full.coalesce(1)))
-        recorded = self._with_shard(self._read("counts", state)).join(rebuilt, "shard", "left_semi")
+        step = _step()
+        steps = state.with_shard(counts.where(step != 0)).select("shard", "low", step.alias("step"))
+        rebuilt = _shard_table(self._without_room(steps, state))
+        recorded = state.with_shard(self._read("counts", state)).join(rebuilt, "shard", "left_semi")
         exact = state.newest(recorded, _KEY)
         shared = exact.where(F.col("n_docs") >= 2).select("shard", "low", F.lit(1).alias("step"))
         schema, version = to_arrow_schema(StructType.fromDDL(_TABLES["filters"])), state.version
@@ -251,12 +276,21 @@ class LineIndex:
         kept = self._filters().join(rebuilt, "shard", "left_anti").groupBy("shard")
         return changes.cogroup(kept).applyInArrow(update, _TABLES["filters"])
 
+    def _without_room(self, steps: DataFrame, state: _State) -> DataFrame:
+        """The shards whose filters cannot take ``steps``: all, if their number has just risen."""
+        if state.shards != self._state.shards:
+            return self.spark.range(state.shards).select(F.col("id").cast("int").alias("shard"))
+        growth = steps.groupBy("shard").agg(F.sum("step").alias("growth"))
+        rooms = growth.join(self._filters().select("shard", "room"), "shard", "left")
+        return rooms.where(F.col("growth") > F.coalesce("room", F.lit(0))).select("shard")
+
     def _counts(self, keys: DataFrame | None = None) -> DataFrame:
         rows = self._read("counts")
         return self._state.newest(rows if keys is None else _among(rows, keys), _KEY)
 
     def _filters(self) -> DataFrame:
-        return self._state.newest(self._read("filters"), ["shard"])
+        valid = self._read("filters").where(F.col("version") >= self._state.sharded_at)
+        return self._state.newest(valid, ["shard"])
 
     def _read(self, table: str, state: _State | None = None) -> DataFrame:
         parts = (state or self._state).parts
