@@ -79,7 +79,15 @@ def test_a_benchmark_in_several_blocks_finds_the_same(spark):
     whole = spans_by_id(find_leaks(docs, benchmark(spark, items)), "leaks")
     in_blocks = find_leaks(docs, benchmark(spark, items), block_passages=12)
     assert all(len(found) == 2 for found in whole)
-    assert [{leak[0] for leak in found} for found in spans_by_id(in_blocks, "leaks")] == [
-        {leak[0] for leak in found} for found in whole
-    ]
+    assert spans_by_id(in_blocks, "leaks") == whole
     assert spans_by_id(find_leaks(docs, benchmark(spark, [])), "leaks") == [[]] * 6
+
+
+def test_blocks_keep_separate_quotes_apart_and_every_odd_row(spark):
+    twice = f"{ITEM} {prose(1, 30)} {ITEM}"
+    rows = [(0, 1, twice), (1, 1, twice), (2, 1, ITEM), (3, None, ITEM), (4, None, None)]
+    docs = table(spark, rows, "row int, doc_id bigint, text string")
+    items = benchmark(spark, [(7, ITEM)])
+    in_blocks = sorted(find_leaks(docs, items, block_passages=3).collect())
+    assert [len(row.leaks) for row in in_blocks] == [2, 2, 1, 1, 0]
+    assert in_blocks == sorted(find_leaks(docs, items).collect())

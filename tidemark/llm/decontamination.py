@@ -9,15 +9,16 @@ are counted in overlapping diagonal bands, and only the bands that reach the bou
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import per_row, utf8
+from tidemark.llm.rows import per_row, row_key, unused_name, utf8
 from tidemark.llm.sequences import RollingHash, code_points, fold, folding_table
-from tidemark.workspace import materialize, write_table
+from tidemark.workspace import write_table
 
 LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 
@@ -144,13 +145,13 @@ class PassageIndex:
         chars, offsets = fold(text.decode(errors="replace"), self.table)
         leaks, newest = [], {}
         for passage, start, end, edits in sorted(self._matches(chars), key=itemgetter(1)):
-            item_id = self.item_ids[passage]
+            item_id, start, end = self.item_ids[passage], offsets[start], offsets[end - 1] + 1
             if (leak := newest.get(item_id)) and start <= leak[2]:
                 leak[2:] = max(leak[2], end), min(leak[3], edits)
             else:
                 newest[item_id] = [item_id, start, end, edits]
                 leaks.append(newest[item_id])
-        return [(item, offsets[start], offsets[end - 1] + 1, n) for item, start, end, n in leaks]
+        return list(map(tuple, leaks))
 
 
 def _passages(benchmark: DataFrame, rule: MatchRule, table: np.ndarray) -> DataFrame:
@@ -162,6 +163,23 @@ def _passages(benchmark: DataFrame, rule: MatchRule, table: np.ndarray) -> DataF
     return items.select("item_id", F.explode("passages").alias("passage")).distinct()
 
 
+def _saved_leaks(docs: DataFrame, leaks: Column) -> DataFrame:
+    """A row for each of the ``leaks``, with its document's key in ``row``."""
+    found = docs.select(row_key().alias("row"), leaks.alias("leaks"))
+    return write_table(found.select("row", F.inline("leaks")).distinct())
+
+
+def _merge_leaks(found: DataFrame) -> DataFrame:
+    """Per ``row`` its ``leaks``, where those of an item that overlap have become one."""
+    ordered = Window.partitionBy("row", "item_id").orderBy("start")
+    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    marked = found.withColumn("opens", F.col("start") > reach)
+    runs = marked.withColumn("run", F.count_if("opens").over(ordered))
+    leak = F.struct("item_id", F.min("start"), F.max("end"), F.min("edits"))
+    merged = runs.groupBy("row", "item_id", "run").agg(leak.alias("leak"))
+    return merged.groupBy("row").agg(F.collect_list("leak").cast(LEAKS).alias("leaks"))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -170,8 +188,9 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: where each document holds an item of ``benchmark`` (``item_id``, ``text``).
 
-    The corpus is never shuffled. The passages are counted and broadcast in blocks of about
-    ``block_passages``, and each block takes one scan, so a benchmark of any size fits in memory.
+    The passages are counted and broadcast in blocks of about ``block_passages``, so a benchmark of
+    any size fits in memory. One block takes one scan and no shuffle. Of several, each scan saves
+    only its findings, which are merged and joined to the corpus. The result is the same.
 
     Every row is judged on its own, whatever its id, and long texts are searched to their end. Null
     and empty texts leak nothing. Null, empty and repeated items add nothing; an item without an id
@@ -180,17 +199,20 @@ def find_leaks(
     """
     table = folding_table(_COMPARED)
     passages = write_table(_passages(benchmark, rule, table))
-    n_blocks = math.ceil(passages.count() / block_passages)
-    marked = docs.withColumn("leaks", F.array().cast(LEAKS))
-    for block in range(n_blocks):
+    n_blocks, none = max(math.ceil(passages.count() / block_passages), 1), F.array().cast(LEAKS)
+
+    def search(block: int) -> Column:
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks)) == block)
-        if not (rows := chosen.collect()):
-            continue
-        search = per_row(PassageIndex(rows, rule, table).search, LEAKS)
-        marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", search(utf8()))))
-        if block < n_blocks - 1:
-            marked = materialize(marked)
-    return marked
+        rows = chosen.collect()
+        return per_row(PassageIndex(rows, rule, table).search, LEAKS)(utf8()) if rows else none
+
+    if n_blocks == 1:
+        return docs.withColumn("leaks", F.sort_array(search(0)))
+    found = reduce(DataFrame.union, (_saved_leaks(docs, search(n)) for n in range(n_blocks)))
+    key, leaks = unused_name(docs, "key"), unused_name(docs, "leaks")
+    merged = write_table(_merge_leaks(found)).toDF(key, leaks)
+    joined = docs.withColumn(key, row_key()).join(merged, key, "left")
+    return joined.withColumn("leaks", F.sort_array(F.coalesce(leaks, none))).drop(key, leaks)
 
 
 def decontaminate(
