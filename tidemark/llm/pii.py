@@ -5,9 +5,11 @@ random field adds those that take judgment, such as national phone numbers, disg
 addresses, names and streets.
 """
 
+import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.pii_examples import invent_example
-from tidemark.llm.pii_features import BREAK, MAX_ENTITY_TOKENS, regions, segment_features
+from tidemark.llm.pii_features import (
+    BREAK,
+    MAX_ENTITY_TOKENS,
+    USUAL_CUES,
+    regions,
+    segment_features,
+)
 from tidemark.llm.rows import per_row, sample_documents, text_or_empty, utf8, with_fields
 from tidemark.llm.segment_crf import Example, SegmentCRF
 from tidemark.llm.spans import SPANS, Pattern, add_spans, find_all
@@ -69,10 +77,11 @@ KNOWN_FORMS = (
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field and the kinds that its labels from 1 stand for."""
+    """A fitted field, the kinds that its labels from 1 stand for, and where it looks."""
 
     crf: SegmentCRF
     kinds: Sequence[str]
+    cues: re.Pattern = USUAL_CUES
 
     def _candidates(self, words: list[str]) -> Iterator[tuple]:
         for start in range(0, len(words), _TOKENS_AT_ONCE):
@@ -84,7 +93,8 @@ class Tagger:
 
     def tag(self, text: bytes) -> list[tuple[str, int, int]]:
         """The spans of the best labelling of a whole text."""
-        tokens = [t for region in regions(text.decode(errors="replace")) for t in (*region, None)]
+        cued = regions(text.decode(errors="replace"), self.cues)
+        tokens = [t for region in cued for t in (*region, None)]
         chosen = self.crf.decode(self._candidates([t[0] if t else BREAK for t in tokens]))
         return [(self.kinds[y - 1], tokens[a].start(), tokens[b - 1].end()) for a, b, y in chosen]
 
@@ -109,11 +119,17 @@ def _are_segments(words: list[str], entities: list[tuple[str, int, int]]) -> boo
     )
 
 
-def _labelled_regions(text: bytes, spans: Sequence[dict]) -> list[tuple]:
+def _short_regions(text: str, cues: re.Pattern) -> Iterator[list[re.Match]]:
+    for region in regions(text, cues):
+        for start in range(0, len(region), _MAX_TRAINING_TOKENS):
+            yield region[start : start + _MAX_TRAINING_TOKENS]
+
+
+def _labelled_regions(cues: re.Pattern, text: bytes, spans: Sequence[dict]) -> list[tuple]:
     """The short regions of a text whose spans are segments, with the spans counted in tokens."""
     starts, labelled = [span["start"] for span in spans], []
     reach = list(accumulate((span["end"] for span in spans), max))
-    for region in regions(text.decode(errors="replace")):
+    for region in _short_regions(text.decode(errors="replace"), cues):
         words = [token[0] for token in region]
         firsts = {token.start(): i for i, token in enumerate(region)}
         stops = {token.end(): i + 1 for i, token in enumerate(region)}
@@ -122,7 +138,7 @@ def _labelled_regions(text: bytes, spans: Sequence[dict]) -> list[tuple]:
             (span["kind"], firsts.get(span["start"], -1), stops.get(span["end"], -1))
             for span in spans[low:high]
         ]
-        if len(words) <= _MAX_TRAINING_TOKENS and _are_segments(words, entities):
+        if _are_segments(words, entities):
             labelled.append((words, entities))
     return labelled
 
@@ -140,20 +156,25 @@ def _fit_shard(kinds: list[str], shard: pa.Table) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], **fit})
 
 
-def fit_tagger(examples: DataFrame, max_regions: int = 20_000) -> Tagger:
+def fit_tagger(
+    examples: DataFrame, max_regions: int = 20_000, cues: re.Pattern = USUAL_CUES
+) -> Tagger:
     """Train on at most ``max_regions`` short stretches of ``text`` with their ordered ``spans``.
 
     A few tasks each fit a share of them, and their weights are averaged (Mann et al. 2009). A
     stretch whose spans overlap or cut a token is left out. Without any span, nothing is learned
     and the tagger finds nothing.
+
+    The tagger learns and searches around the matches of ``cues``. For kinds that nothing gives
+    away, such as user names, pass ``pii_features.EVERYWHERE``, which scores every token.
     """
-    cut = per_row(_labelled_regions, _LABELLED_REGIONS)(utf8(), "spans")
+    cut = per_row(partial(_labelled_regions, cues), _LABELLED_REGIONS)(utf8(), "spans")
     stretches = examples.select(cut.alias("regions")).select(F.inline("regions"))
     drawn = stretches.withColumn("draw", F.xxhash64("tokens", "entities"))
     chosen = write_table(drawn.orderBy("draw").limit(max_regions))
     named = chosen.select(F.explode("entities.kind").alias("kind"))
     if not (kinds := sorted(named.agg(F.collect_set("kind")).first()[0])):
-        return Tagger(SegmentCRF.fit([], 0), kinds)
+        return Tagger(SegmentCRF.fit([], 0), kinds, cues)
 
     def fit(shard: pa.Table) -> pa.Table:
         return _fit_shard(kinds, shard)
@@ -164,7 +185,7 @@ def fit_tagger(examples: DataFrame, max_regions: int = 20_000) -> Tagger:
     weights = np.mean([np.frombuffer(fit.weights, np.float32) for fit in fits], axis=0)
     steps = np.mean([np.frombuffer(fit.steps) for fit in fits], axis=0)
     crf = SegmentCRF(weights.reshape(-1, len(kinds)), steps.reshape(-1, len(kinds) + 1))
-    return Tagger(crf, kinds)
+    return Tagger(crf, kinds, cues)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

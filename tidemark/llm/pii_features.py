@@ -13,23 +13,26 @@ MAX_ENTITY_TOKENS = 10
 # No entity reaches across this token.
 BREAK = "\n"
 
-_CUE = re.compile(
+# Only the tokens around a cue are scored. The second pattern makes all of a text one cue.
+USUAL_CUES = re.compile(
     r"""[0-9@]+                                    # numbers and mail addresses
       | [\[(]at[\])]                               # disguised mail addresses
       | (?:Mrs?|Ms|Dr|Prof)\.                      # a title
       | [A-ZÀ-Þ][a-zß-ÿ]{1,30}\ [A-ZÀ-Þ][a-zß-ÿ]   # two capitalized words""",
     re.VERBOSE,
 )
+EVERYWHERE = re.compile(".+", re.DOTALL)
+
 _TOKEN = re.compile(r"\w++(?:[-.@%+/:']\w++)*+|[^\w\s]|\n")
 _REST_OF_WORD = re.compile(r"\S*")
 _CONTEXT_CHARS = 40
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 
 
-def regions(text: str) -> Iterator[list[re.Match]]:
+def regions(text: str, cues: re.Pattern = USUAL_CUES) -> Iterator[list[re.Match]]:
     """The tokens of each stretch of the text around cues; every entity is at or next to a cue."""
     start = stop = 0
-    for cue in _CUE.finditer(text):
+    for cue in cues.finditer(text):
         if cue.start() - _CONTEXT_CHARS > stop:
             if stop:
                 yield list(_TOKEN.finditer(text, start, stop))
