@@ -4,7 +4,9 @@ Each stage takes the session, all documents that the stage before kept, and the
 other than those of the ``documents`` table are left behind. An empty table stays empty.
 """
 
+import logging
 import sys
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,13 @@ from tidemark.llm.tables import BENCHMARK, DOCUMENTS, read_corpus_table
 from tidemark.sources import files
 from tidemark.workspace import new_run_folder, write_table
 
+log = logging.getLogger("tidemark.corpus_pipeline")
+
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Written into a stage's folder once that is whole. It says what the stage was made from.
+_MARKER = "_BASIS"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language, learned from the rows that have one.
@@ -69,17 +76,39 @@ STAGES = [
     ("decontamination", drop_benchmark_leaks),
     ("source_mixing", mix_to_targets),
 ]
+_RAW_INPUTS = {"language_id": DOCUMENTS, "decontamination": BENCHMARK}
+
+
+def _stage_folder(spark: SparkSession, folder: str, name: str, basis: str) -> str:
+    """The folder in which the stage was finished on this ``basis``, or else an unused one."""
+
+    def serves(path: str) -> bool:
+        marker = files.read_text(spark, files.child(path, _MARKER))
+        return marker == basis or not files.exists(spark, path)
+
+    stems = chain([name], (f"{name}-{attempt}" for attempt in count(2)))
+    return next(filter(serves, (files.child(folder, f"{stem}.parquet") for stem in stems)))
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, each saved as Parquet and read back by the next.
 
-    The stages are saved in ``output_dir``, which must not hold them yet, or in a scratch folder.
+    The stages are saved as ``<name>.parquet`` in ``output_dir``, or in a scratch folder. A second
+    run takes up the finished ones, unless the files of a table that went into them have changed.
+    Nothing is replaced: beside a stale or half-written stage comes ``<name>-2.parquet``, and so on.
     """
-    folder = output_dir or new_run_folder(spark)
+    folder, basis = output_dir or new_run_folder(spark), ""
     docs = read_corpus_table(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), files.child(folder, f"{name}.parquet"))
+        if table := _RAW_INPUTS.get(name):
+            basis += f"{files.signature(spark, files.child(sf_dir, f'{table.name}.parquet'))} "
+        basis += f"{name}\n"
+        path = _stage_folder(spark, folder, name, basis)
+        if not files.exists(spark, path):
+            write_table(stage(spark, docs, sf_dir), path)
+            files.write_text(spark, files.child(path, _MARKER), basis)
+        docs = spark.read.parquet(path)
+        log.info("Stage %s kept %d documents in %s", name, docs.count(), path)
     return docs
 
 
