@@ -48,3 +48,31 @@ def test_stages_take_odd_rows_and_extra_columns(spark, odd_corpus_dir, name, sta
 
 def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
+
+
+def test_a_second_run_repeats_only_unfinished_and_stale_stages(spark, tmp_path, monkeypatch):
+    def passing(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(F.raise_error("stopped").isNull()) if name in failing else docs
+
+        return name, stage
+
+    def run():
+        started.clear()
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count()
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    started, failing = [], {names[2]}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(passing, names)))
+    add_file(tmp_path, DOCUMENTS, [(1, "one", None, None, None)])
+    add_file(tmp_path, BENCHMARK, [(1, ITEM)])
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    failing.clear()
+    assert (run(), started) == (1, names[2:])
+    assert (run(), started) == (1, [])
+    add_file(tmp_path, BENCHMARK, [(2, ITEM)])
+    assert (run(), started) == (1, names[3:])
+    add_file(tmp_path, DOCUMENTS, [(2, "two", None, None, None)])
+    assert (run(), started) == (2, names)
