@@ -67,7 +67,7 @@ def _step() -> Column:
 
 def _shard_table(rows: DataFrame) -> DataFrame:
     """A row per shard, saved and ready to be joined."""
-    return broadcast_if_small(write_table(rows.coalesce(1)), _MAX_BROADCAST_SHARDS)
+    return broadcast_if_small(write_table(rows), _MAX_BROADCAST_SHARDS)
 
 
 def _load_filter(stored: pa.Table) -> CuckooFilter:
