@@ -80,3 +80,11 @@ def test_texts_with_one_keyword_share_a_topic(spark):
     rows = rows_of(with_tokens_and_topic(corpus(spark, texts), 1000), "doc_id", "n_tokens", "topic")
     assert [row[1] for row in rows] == [4, 4, 2, 0]
     assert rows[0][2] == rows[1][2] is not None and rows[2][2] is rows[3][2] is None
+
+
+@pytest.mark.parametrize("dropped", [(), ("text",)])
+def test_rows_without_ids_are_drawn_one_by_one(spark, dropped):
+    rows = [(None, "web", None, None, n, f"text {n}") for n in range(2000)]
+    docs = table(spark, rows, f"{SCHEMA}, text string").drop(*dropped)
+    mixture = rake(docs, {"source": {"web": 1}}, token_share=0.5)
+    assert sample_mixture(docs, mixture).count() == pytest.approx(1000, abs=80)

@@ -158,11 +158,14 @@ def draw_copies(docs: DataFrame, mixture: Mixture, seed: int = 1) -> DataFrame:
     """Add each document's ``rate``, and ``copies``: the rate rounded up or down at random.
 
     The draw is a hash of ``seed`` and ``doc_id``, so it survives retries and repartitioning, and
-    rows with one id (or with none) are drawn together. Nothing is shuffled. A null or empty text
-    has no tokens, and is drawn at the rate of its values like any other.
+    rows with one id are drawn together. A row without an id is drawn by its ``text``, or by its
+    ``n_tokens`` if there is no such column. Nothing is shuffled. A null or empty text has no
+    tokens, and is drawn at the rate of its values like any other.
     An empty table gives no rows. Other columns pass through, unless a result takes their name.
     """
-    copies = F.floor(F.col("rate") + uniform_draw(seed, "doc_id"))
+    content = F.col("text" if "text" in docs.columns else "n_tokens")
+    draw = uniform_draw(seed, "doc_id", F.when(F.col("doc_id").isNull(), content))
+    copies = F.floor(F.col("rate") + draw)
     return docs.withColumn("rate", mixture.rate()).withColumn("copies", copies)
 
 
