@@ -60,3 +60,11 @@ def test_the_first_of_each_group_stays(spark):
     text = prose(0, 3000)
     texts = {9: text, 4: text.upper() + " more", 7: text, 2: prose(1, 3000), 5: None, 3: " "}
     assert by_id(drop_near_duplicates(corpus(spark, texts)), "doc_id") == [2, 3, 4]
+
+
+def test_heavily_repeated_rows_stay_once_or_go_without_a_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text, other = prose(0, 50), prose(1, 50)
+    rows = [(1, text)] * 300 + [(None, text)] * 300 + [(2, text), (1, other)]
+    kept = drop_near_duplicates(table(spark, rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, text), (1, other)])

@@ -21,7 +21,7 @@ from tidemark.llm.rows import per_row, row_key, stream_rows, uniform_draw, unuse
 from tidemark.llm.vantage_tree import NeighbourSearch, VantageTree, depth_of, level_masks
 from tidemark.operators.joins import salted_lookup, with_group_min
 from tidemark.operators.panel import distribute
-from tidemark.workspace import shuffle_partitions, write_table
+from tidemark.workspace import broadcast_if_small, shuffle_partitions, write_table
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
@@ -167,9 +167,16 @@ def drop_near_duplicates(
     """Exactly one row of each group of :func:`group_near_duplicates`: that with the smallest id.
 
     A tie between different texts goes to the smaller hash. All columns pass through.
+
+    The verdicts are reached on ids and hashes. Texts move only if so many rows go that Spark cannot
+    broadcast their keys, and are aggregated only where a row that stays is itself repeated.
     """
     key = unused_name(docs, "key")
-    firsts = _grouped(docs, shingle_words, max_distance).where(F.col("row") == F.col("first"))
-    staying = firsts.select(F.col("row").alias(key))
-    kept = docs.withColumn(key, row_key()).join(staying, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    verdict = F.col("row").alias(key), (F.col("row") == F.col("first")).alias("stays")
+    verdicts = _grouped(docs, shingle_words, max_distance).groupBy(*verdict).count()
+    surplus = write_table(verdicts.where("NOT stays OR count > 1"))
+    repeated = broadcast_if_small(surplus.where("stays").select(key))
+    keyed = docs.withColumn(key, row_key())
+    untouched = keyed.join(surplus.select(key), key, "left_anti")
+    thinned = keyed.join(repeated, key, "left_semi").dropDuplicates([key])
+    return untouched.union(thinned).drop(key)
