@@ -84,3 +84,10 @@ def test_shards_multiply_with_the_shared_lines_and_deletion_goes_on(spark, tmp_p
     texts = {2: early[2], **late}
     assert sum(keys_per_shard()) == 1
     assert by_id(index.deduplicate(corpus(spark, texts)), "kept_text") == by_hand.lines_left(texts)
+
+
+def test_an_ingested_batch_loses_the_lines_of_earlier_batches(spark, tmp_path):
+    early, late = {1: lines(1, 2), 2: lines(3)}, {2: lines(1, 4), 3: lines(2, 3, 4, 5)}
+    index = LineIndex(spark, str(tmp_path))
+    index.insert(corpus(spark, early))
+    assert by_id(index.ingest(corpus(spark, late)), "kept_text") == [lines(4), lines(3, 5)]

@@ -144,9 +144,13 @@ class LineIndex:
 
         Rows with one id are one document. Rows without an id are not indexed.
         """
-        lines = self._lines(docs).select(*_KEY, F.col("row.doc_id").cast("long").alias("doc_id"))
-        added = lines.distinct().withColumn("sign", F.lit(1).cast("long"))
-        self._apply(_net(added.unionByName(self._retracted(docs))) if self._state.parts else added)
+        self._insert(docs, self._lines(docs))
+
+    def ingest(self, docs: DataFrame) -> DataFrame:
+        """:meth:`insert` and then :meth:`deduplicate` a batch, hashing its lines only once."""
+        lines = write_table(self._lines(docs))
+        self._insert(docs, lines)
+        return self._deduplicate(docs, lines)
 
     def delete(self, docs: DataFrame) -> None:
         """Forget the documents with these ids, as if never inserted; unknown ids are ignored."""
@@ -169,7 +173,15 @@ class LineIndex:
         id keeps all its lines.
         An empty table gives no rows. Other columns pass through, unless a result takes their name.
         """
-        suspects = write_table(self._probe(write_table(self._lines(docs))))
+        return self._deduplicate(docs, write_table(self._lines(docs)))
+
+    def _insert(self, docs: DataFrame, lines: DataFrame) -> None:
+        held = lines.select(*_KEY, F.col("row.doc_id").cast("long").alias("doc_id"))
+        added = held.distinct().withColumn("sign", F.lit(1).cast("long"))
+        self._apply(_net(added.unionByName(self._retracted(docs))) if self._state.parts else added)
+
+    def _deduplicate(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
+        suspects = write_table(self._probe(lines))
         shared = self._counts(suspects.select(*_KEY).distinct()).where(F.col("n_docs") >= 2)
         owned = salted_lookup(suspects, shared.select(*_KEY, "owner"), _KEY, "row", "inner")
         key, dropped = unused_name(docs, "key"), F.col("dropped_lines")
@@ -179,14 +191,14 @@ class LineIndex:
             .agg(F.sort_array(F.collect_set("number")).alias("dropped_lines"))
         )
 
-        def without_dropped(lines: Column) -> Column:
-            staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-            return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+        def without_dropped(pieces: Column) -> Column:
+            staying = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), dropped)
+            return F.array_join(F.transform(staying, lambda number: pieces[number]), "\n")
 
-        lines = F.split(text_or_empty(), "\n")
-        kept_text = F.when(dropped.isNull(), F.col("text")).otherwise(bind(lines, without_dropped))
+        pieces = F.split(text_or_empty(), "\n")
+        kept_text = F.when(dropped.isNull(), F.col("text")).otherwise(bind(pieces, without_dropped))
         results = {
-            "n_lines": F.size(lines).cast("long"),
+            "n_lines": F.size(pieces).cast("long"),
             "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
             "dropped_lines": F.coalesce(dropped, F.array().cast("array<int>")),
             "kept_text": kept_text,
@@ -313,6 +325,4 @@ def remove_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
     Rows with one id are one document, so repeated rows do not make their lines shared.
     """
-    index = LineIndex(docs.sparkSession, min_chars=min_chars)
-    index.insert(docs)
-    return index.deduplicate(docs)
+    return LineIndex(docs.sparkSession, min_chars=min_chars).ingest(docs)
