@@ -100,6 +100,14 @@ def test_saving_replaces_neither_foreign_files_nor_its_own_input(spark, tmp_path
     assert (tmp_path / "notes.csv").read_text() == "kept" and saved.count() == 3
 
 
+def test_saving_leaves_the_table_of_another_spark_program_alone(spark, tmp_path):
+    path = str(tmp_path / "prices.parquet")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(InputError, match="no job wrote"):
+        Outputs(spark, str(tmp_path)).save_parquet(spark.range(1), "prices")
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))

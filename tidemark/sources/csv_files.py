@@ -32,9 +32,9 @@ _READING = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder. Every file has a header row and there is no index column."""
-    df.write.mode("overwrite").options(**_WRITING).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a CSV folder. Every file has a header row and there is no index column."""
+    df.write.mode(mode).options(**_WRITING).csv(path)
 
 
 def reload_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -20,6 +20,7 @@ class Outputs:
 
     Saving replaces only the result of that name and logs its row count and column types. It
     returns the saved rows, so that whatever follows reads them and does not compute them again.
+    The names of the results are listed in ``_results``, and nothing else is ever replaced.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -30,7 +31,7 @@ class Outputs:
         return files.child(self.folder, name)
 
     def save_csv(self, df: DataFrame, name: str) -> DataFrame:
-        self._save(df, f"{name}.csv", write_csv)
+        self._save(df, f"{name}.csv", lambda rows, path: write_csv(rows, path, "overwrite"))
         return self.load_csv(name, df.schema)
 
     def load_csv(self, name: str, schema: StructType | str) -> DataFrame:
@@ -49,15 +50,21 @@ class Outputs:
 
     def _save(self, df: DataFrame, name: str, write: Callable[[DataFrame, str], None]) -> None:
         self._refuse_foreign_files(df, name)
+        # Listed first, so that a result which a stop left half-written can be replaced too.
+        files.write_text(self.spark, self._listing(name), "")
         written = Observation()
         write(df.observe(written, F.count("*").alias("rows")), self.path(name))
         types = ", ".join(f"{column} {kind}" for column, kind in df.dtypes)
         log.info("Wrote %d rows to %s (%s)", written.get["rows"], self.path(name), types)
 
+    def _listing(self, name: str) -> str:
+        return self.path(f"_results/{name}.saved")
+
     def _refuse_foreign_files(self, df: DataFrame, name: str) -> None:
         """Only an earlier result may be replaced, and not while ``df`` reads from it."""
         present = files.list_names(self.spark, self.path(name))
-        if not all(file.startswith(("part-", "_", ".")) for file in present):
+        listed = files.exists(self.spark, self._listing(name))
+        if not all(listed and file.startswith(("part-", "_", ".")) for file in present):
             raise InputError(f"{self.path(name)} holds files that no job wrote")
         if present and {file.rsplit("/", 1)[-1] for file in df.inputFiles()} & set(present):
             raise InputError(f"{self.path(name)} is both an input and the output")
