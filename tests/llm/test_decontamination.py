@@ -1,12 +1,14 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm import by_hand
 from tests.llm.corpus import ITEM, by_id, corpus, prose, spans_by_id, table
 from tidemark.llm import decontamination
 from tidemark.llm.decontamination import MatchRule, PassageIndex, decontaminate, find_leaks
-from tidemark.llm.sequences import folding_table
+from tidemark.llm.line_dedup import remove_shared_lines
+from tidemark.llm.sequences import code_points, folding_table
 
 
 def benchmark(spark, items):
@@ -21,6 +23,20 @@ def garble(text, n_edits, chance, alphabet="abc"):
     return text
 
 
+def edits_of_best_passage(item, text, rule):
+    """By full alignment of every passage at every offset; None if none is within its budget."""
+    shortest, chars = min(len(item), rule.quote_chars), code_points(text)
+    places, found = np.arange(len(text) + 1), []
+    for offset in range(len(item) - shortest + 1):
+        row = np.zeros_like(places)
+        for n, wanted in enumerate(item[offset : offset + rule.passage_chars], 1):
+            row = np.append(n, np.minimum(row[:-1] + (chars != ord(wanted)), row[1:] + 1))
+            row = np.minimum.accumulate(row - places) + places
+            if n >= shortest and (edits := row.min()) <= rule.budget(n):
+                found.append((2 * edits - n, edits, item[offset : offset + n]))
+    return by_hand.least_edits(min(found)[2], text) if found else None
+
+
 @pytest.mark.parametrize("at_once", [1, 1 << 20])
 @pytest.mark.parametrize("rule", [MatchRule(40, 0.15, 4, 8), MatchRule(30, 0.0, 5, 5), MatchRule()])
 def test_filter_and_band_agree_with_full_alignment(monkeypatch, rule, at_once):
@@ -38,12 +54,13 @@ def test_filter_and_band_agree_with_full_alignment(monkeypatch, rule, at_once):
         index = PassageIndex(list(enumerate(passages)), rule, folding_table("L"))
         leaks = index.search(text.encode())
         for item, passage in enumerate(passages):
-            edits = by_hand.least_edits(passage, text)
-            expected = edits if edits <= rule.budget(len(passage)) else None
+            expected = edits_of_best_passage(passage, text, rule)
+            if by_hand.least_edits(passage, text) <= rule.budget(len(passage)):
+                assert expected is not None
             assert min((leak[3] for leak in leaks if leak[0] == item), default=None) == expected
             outcomes.add(expected is None)
         for item, start, end, edits in leaks:
-            assert by_hand.least_edits(passages[item], text[start:end]) == edits
+            assert edits_of_best_passage(passages[item], text[start:end], rule) == edits
     assert outcomes == {True, False}
 
 
@@ -57,6 +74,37 @@ def test_a_whole_budget_of_gaps_is_found_at_any_offset(inserted):
         assert [leak[3] for leak in index.search(("y" * offset + copy).encode())] == [8]
 
 
+@pytest.mark.parametrize("length, n_edits", [(50, 0), (50, 5), (65, 6), (80, 0), (80, 8)])
+def test_an_excerpt_is_found_at_every_offset_of_a_long_item(length, n_edits):
+    item, rule = "".join(random.Random(4).choices("abcdefghijklmnop", k=450)), MatchRule()
+    index = PassageIndex([(0, part) for part in rule.sections(item)], rule, folding_table("L"))
+    for offset in range(len(item) - length + 1):
+        # Made-up corruption in the middle, where no shorter passage can avoid it.
+        quote, at = item[offset : offset + length], (length - n_edits) // 2
+        text = "y" * 30 + quote[:at] + "z" * n_edits + quote[at + n_edits :] + "y" * 30
+        [(_, start, end, edits)] = index.search(text.encode())
+        assert 22 <= start <= 30 <= end - length <= 38 and edits == n_edits
+
+
+def test_what_line_dedup_leaves_of_an_item_is_found(spark):
+    first, middle, last = ITEM[:100], ITEM[100:160], ITEM[160:]
+    item = f"{first}\n{middle}\n{last}"
+    cut = remove_shared_lines(corpus(spark, [f"{first}\n{last}", f"{prose(1, 30)}\n{item}"]))
+    docs = cut.selectExpr("doc_id", "kept_text AS text").where("doc_id = 1")
+    [row] = find_leaks(docs, benchmark(spark, [(7, item)])).collect()
+    assert first not in row.text and last not in row.text
+    assert [leak.item_id for leak in row.leaks] == [7]
+
+
+def test_a_long_item_spread_over_blocks_is_one_leak(spark):
+    item = prose(7, 250)
+    docs = corpus(spark, [item, garble(item, 70, random.Random(5))])
+    items = benchmark(spark, [(7, item)])
+    whole = spans_by_id(find_leaks(docs, items), "leaks")
+    assert whole[0] == [(7, 0, len(item), 0)]
+    assert spans_by_id(find_leaks(docs, items, block_passages=10), "leaks") == whole
+
+
 def test_leaks_are_located_in_the_original_text(spark):
     shouted = "!! ".join(ITEM.upper().split())
     texts = [
@@ -64,13 +112,14 @@ def test_leaks_are_located_in_the_original_text(spark):
         f"{prose(1, 30)} {garble(ITEM, 12, random.Random(3))}",
         f"{prose(2, 30)} {ITEM[50:170]} {prose(3, 30)}",
         f"{prose(4, 30)} {ITEM[50:100]} {prose(5, 30)}",
+        f"{prose(4, 30)} {ITEM[50:85]} {prose(5, 30)}",
         None,
     ]
     docs, items = corpus(spark, texts), benchmark(spark, [(7, ITEM)])
     leaks = spans_by_id(find_leaks(docs, items), "leaks")
     assert leaks[0] == [(7, 7, 7 + len(shouted), 0)]
-    assert [len(found) for found in leaks] == [1, 1, 1, 0, 0]
-    assert by_id(decontaminate(docs, items), "text") == texts[3:]
+    assert [len(found) for found in leaks] == [1, 1, 1, 1, 0, 0]
+    assert by_id(decontaminate(docs, items), "text") == texts[4:]
 
 
 def test_a_benchmark_in_several_blocks_finds_the_same(spark):

@@ -2,17 +2,19 @@
 
 The q-gram lemma says that a passage of m characters shares at least m + 1 - q(k + 1) q-grams with
 any text within k edits of it, and that they lie on k + 1 neighbouring diagonals. So shared q-grams
-are counted in overlapping diagonal bands, and only the bands that reach the bound are aligned
-(Rasmussen, Stoye and Myers 2006). The filter loses no match.
+are counted in overlapping diagonal bands (Rasmussen, Stoye and Myers 2006). Along each band that
+reaches the bound a window slides over every offset of the item, and the windows that reach it for
+shorter q-grams too are aligned. Neither filter loses a match.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import itemgetter
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,30 +23,37 @@ from tidemark.llm.sequences import RollingHash, code_points, fold, folding_table
 from tidemark.workspace import write_table
 
 LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
+_RANKED_LEAKS = "array<struct<item_id: bigint, start: int, end: int, rank: int, edits: int>>"
 
 # Letters, marks and numbers are compared; everything else only separates them.
 _COMPARED = "LMN"
-# How many characters, q-gram hits and bands a task works on at once.
+# How many characters, q-gram hits, bands and windows a task works on at once.
 _CHARS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1024
+_BANDS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 1024
+# How many offsets of an item one section of the index serves.
+_SECTION_OFFSETS = 320
+# One long word in common passes the bound for q-grams, but not that for grams of this length.
+_SHORT_Q = 4
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak. Texts are compared without regard to case, punctuation and spacing.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so that a part of a long
-    item is found too. A document leaks the item if some stretch of it is within ``error_rate``
-    edits per character of a passage. A shorter item is one passage, and one below ``min_chars`` is
-    no evidence of copying. ``q`` affects speed, and limits the budget to one edit less than there
-    are whole q-grams side by side in the passage.
+    A passage is any run of ``quote_chars`` to ``passage_chars`` characters of an item, at any
+    offset. A document leaks the item if some stretch of it is within ``error_rate`` edits per
+    character of a passage. A shorter item is one passage, and one below ``min_chars`` is no
+    evidence of copying. ``q`` affects speed, and limits the budget to one edit less than there are
+    whole q-grams side by side in the passage.
     """
 
     passage_chars: int = 80
     error_rate: float = 0.1
     q: int = 7
     min_chars: int = 20
+    quote_chars: int = 50
 
     def __post_init__(self):
         if not 1 <= self.q <= self.min_chars <= self.passage_chars or self.error_rate < 0:
@@ -54,113 +63,171 @@ class MatchRule:
         """The edits allowed in a passage of ``length``."""
         return min(int(length * self.error_rate), length // self.q - 1)
 
-    def passages(self, folded: str) -> list[str]:
-        """The passages of an item's folded text."""
+    def lengths(self) -> range:
+        """The lengths of a long item's passages, all from ``min_chars`` to ``passage_chars``."""
+        shortest = min(max(self.quote_chars, self.min_chars), self.passage_chars)
+        return range(shortest, self.passage_chars + 1)
+
+    def sections(self, folded: str) -> list[str]:
+        """An item's folded text in parts that overlap so that each passage lies whole in one."""
         if len(folded) < self.min_chars:
             return []
-        last = max(len(folded) - self.passage_chars, 0)
-        starts = [*range(0, last, max(self.passage_chars // 2, 1)), last]
-        return [folded[start : start + self.passage_chars] for start in starts]
+        starts = range(0, max(len(folded) - self.passage_chars, 0) + 1, _SECTION_OFFSETS)
+        return [folded[at : at + _SECTION_OFFSETS + self.passage_chars - 1] for at in starts]
+
+
+def _united(matches: Iterable[Sequence]) -> list[list]:
+    """Of (item, start, end, rank, edits), those of an item that overlap as one, ranked best."""
+    leaks, newest = [], {}
+    for item_id, start, end, *quality in sorted(matches, key=itemgetter(1)):
+        if (leak := newest.get(item_id)) and start <= leak[2]:
+            leak[2:] = max(leak[2], end), *min(leak[3:], quality)
+        else:
+            newest[item_id] = [item_id, start, end, *quality]
+            leaks.append(newest[item_id])
+    return leaks
+
+
+def _runs(chars: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A row of ``length`` characters from each start; places outside ``chars`` are zero."""
+    places = starts[:, None] + np.arange(length)
+    return chars.take(places, mode="clip") * ((places >= 0) & (places < len(chars)))
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, in a hash table."""
+    """The q-grams of a block of sections of items, in a hash table."""
 
-    def __init__(self, passages: Sequence[tuple[int, str]], rule: MatchRule, table: np.ndarray):
-        self.item_ids, texts = zip(*passages)
+    def __init__(self, sections: Sequence[tuple[int, str]], rule: MatchRule, table: np.ndarray):
+        self.item_ids, texts = zip(*sections)
         self.q, self.width, self.table = rule.q, rule.passage_chars, table
         self.lengths = np.array([len(text) for text in texts])
-        self.budgets = np.array([rule.budget(len(text)) for text in texts])
-        self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.chars = code_points("".join(texts))
+        self.budgets = np.array([rule.budget(length) for length in range(self.width + 1)])
+        # A passage that matches begins with a match of the least length that has the same budget.
+        _, rises = np.unique(self.budgets[rule.lengths()], return_index=True)
+        self.windows = np.minimum(rule.lengths().start + rises, self.lengths[:, None])
+        self.needed = (self.windows + 1 - rule.q * (self.budgets[self.windows] + 1)).min(axis=1)
         self.step = max(int(self.budgets.max()), 1)
-        flat = code_points("".join(text.ljust(self.width) for text in texts))
-        self.chars = flat.reshape(-1, self.width)
 
-        hashes = RollingHash(flat).every(rule.q)
-        passage, offset = np.divmod(np.arange(len(hashes)), self.width)
-        whole = offset + rule.q <= self.lengths[passage]
+        hashes = RollingHash(self.chars).every(rule.q)
+        section = np.repeat(np.arange(len(texts)), self.lengths)[: len(hashes)]
+        offset = np.arange(len(hashes)) - self.starts[section]
+        whole = offset + rule.q <= self.lengths[section]
         bits = min(len(hashes).bit_length() + 4, 24)
         self.shift = np.uint64(64 - bits)
         slots = (hashes[whole] >> self.shift).view(np.int64)
-        # A posting plus a position in a text is passage * 2**32 + origin + diagonal.
-        self.origin = self.width + self.step
-        self.postings = ((passage << 32) + self.origin - offset)[whole][np.argsort(slots)]
+        # A posting plus a position in a text is section * stride + origin + diagonal.
+        self.stride = self.step << 32
+        self.origin = self.step * (int(self.lengths.max()) // self.step + 2)
+        self.postings = (section * self.stride + self.origin - offset)[whole][np.argsort(slots)]
         self.bounds = np.zeros((1 << bits) + 1, np.int32)
         np.add.at(self.bounds, slots + 1, np.int32(1))
         np.cumsum(self.bounds, dtype=np.int32, out=self.bounds)
 
     def _bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and lowest diagonal of the bands with enough hits; each is two steps wide."""
+        """The section and lowest diagonal of the bands with enough hits; each is two steps wide."""
         slots = (RollingHash(chars).every(self.q) >> self.shift).view(np.int64)
         first = self.bounds[slots]
         sizes = self.bounds[1:][slots] - first
         stretch = max(_HITS_AT_ONCE // int(sizes.max(initial=1)), self.width)
         for start in range(0, len(slots), stretch):
-            places = start + np.flatnonzero(sizes[start : start + stretch + self.origin] > 0)
+            stop = start + stretch + self.width + self.step
+            places = start + np.flatnonzero(sizes[start:stop] > 0)
             n = sizes[places]
             entries = np.repeat(first[places] - n.cumsum() + n, n) + np.arange(n.sum())
             hits = self.postings[entries] + np.repeat(places, n)
             strips, counts = np.unique(hits // self.step, return_counts=True)
             counts[:-1] += counts[1:] * (strips[1:] - strips[:-1] == 1)
-            lowest = strips * self.step
-            lowest = lowest[counts >= self.needed[lowest >> 32]]
+            lowest = strips[counts >= self.needed[strips >> 32]] * self.step
             for at in range(0, len(lowest), _BANDS_AT_ONCE):
-                some = lowest[at : at + _BANDS_AT_ONCE]
-                yield some >> 32, (some & 0xFFFFFFFF) - self.origin
+                sections, diagonals = np.divmod(lowest[at : at + _BANDS_AT_ONCE], self.stride)
+                yield sections, diagonals - self.origin
 
-    def _align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of (passage, start, end, edits): each band's best alignment, if within budget.
+    def _slide(self, chars: np.ndarray, sections: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Rows of (section, offset, first place in the text): the windows worth aligning.
 
         An alignment strays at most one step from its hits, so a band is widened by that on both
-        sides. A cell holds edits * band + the lane in which its alignment began, less the cost of
+        sides. An edit spoils at most q of a window's q-grams; all others must occur in the band.
+        """
+        q, lengths, left = min(self.q, _SHORT_Q), self.lengths[sections], diagonals - self.step
+        longest = lengths.max()
+        facing = sliding_window_view(_runs(chars, left, longest + 4 * self.step - 1), longest, 1)
+        same = facing == _runs(self.chars, self.starts[sections], longest)[:, None]
+        for _ in range(q - 1):
+            same = same[:, :, 1:] & same[:, :, :-1]
+        missing = np.zeros((len(sections), longest + 1), np.int32)
+        np.cumsum(~same.any(axis=1), axis=1, out=missing[:, 1 : longest + 2 - q])
+        windows = self.windows[sections].T[:, :, None]
+        offsets = np.arange(longest + 1 - windows.min())
+        firsts = np.arange(0, missing.size, longest + 1)[:, None] + offsets
+        spoiled = missing.take(firsts + (windows + 1 - q), mode="clip") - missing[:, : len(offsets)]
+        fit = (spoiled <= q * self.budgets[windows]) & (offsets <= lengths[:, None] - windows)
+        bands, offsets = np.nonzero(fit.any(axis=0))
+        return np.column_stack([sections[bands], offsets, left[bands] + offsets])
+
+    def _align(self, chars: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Rows of (section, start, end, rank, edits): each window's best passage within budget.
+
+        A cell holds edits * band + the lane in which its alignment began, less the cost of
         reaching its own lane by insertions, which turns these into a running minimum.
         """
-        band, left = 4 * self.step, diagonals - self.step
-        lanes = np.arange(band, dtype=np.int32)
-        places = left[:, None] + np.arange(band + self.width - 1)
-        inside = (places >= 0) & (places < len(chars))
-        stretch = np.where(inside, chars.take(places, mode="clip"), 0)
-        facing = np.lib.stride_tricks.sliding_window_view(stretch, band, axis=1)
-        costs = (facing != self.chars[passages][:, :, None]).swapaxes(0, 1) * np.int32(band)
-        above = (lanes - lanes * band)[None, :]
-        for row in costs:
-            row += above
-            np.minimum(row[:, :-1], above[:, 1:] + 2 * band, out=row[:, :-1])
-            above = np.minimum.accumulate(row, axis=1, out=row)
-        lengths = self.lengths[passages]
-        last = costs[lengths - 1, np.arange(len(passages))] + lanes * band
-        edits, began = np.divmod(last.min(axis=1), band)
-        ends = np.minimum(left + last.argmin(axis=1) + lengths, len(chars))
-        found = np.column_stack([passages, np.maximum(left + began, 0), ends, edits])
-        return found[edits <= self.budgets[passages]]
-
-    def _matches(self, chars: np.ndarray) -> Iterator[list[int]]:
+        (sections, offsets, left), band = windows.T, 4 * self.step
+        lanes = np.arange(band, dtype=np.int32)[:, None]
+        stretch = _runs(chars, left, band + self.width - 1).T.copy()
+        passages = _runs(self.chars, self.starts[sections] + offsets, self.width).T.copy()
+        shortest = self.windows[sections, 0]
+        longest = np.minimum(self.lengths[sections] - offsets, self.width)
+        best = np.full((4, len(windows)), unmatched := 2 * self.width)
+        above = lanes - lanes * band
+        for length, wanted in enumerate(passages[: longest.max()], 1):
+            row = (stretch[length - 1 : length - 1 + band] != wanted) * np.int32(band) + above
+            np.minimum(row[:-1], above[1:] + 2 * band, out=row[:-1])
+            for reach in (1 << bit for bit in range(self.step.bit_length())):
+                row[reach:] = np.minimum(row[reach:], row[:-reach])
+            above = row
+            if length >= shortest.min():
+                cost, ended = np.divmod((row * band + lanes * (band * band + 1)).min(axis=0), band)
+                edits, began = np.divmod(cost, band)
+                found = np.array([left + began, left + ended + length, 2 * edits - length, edits])
+                allowed = (shortest <= length) & (length <= longest) & (found[2] < best[2])
+                np.copyto(best, found, where=allowed & (edits <= self.budgets[length]))
+        best[:2] = best[:2].clip(0, len(chars))
+        return np.column_stack([sections, *best])[best[2] != unmatched]
+
+    def _windows(self, chars: np.ndarray) -> Iterator[np.ndarray]:
         for start in range(0, len(chars), _CHARS_AT_ONCE):
             piece = chars[start : start + _CHARS_AT_ONCE + self.width + self.step]
-            for passages, diagonals in self._bands(piece):
-                yield from self._align(chars, passages, start + diagonals).tolist()
+            for sections, diagonals in self._bands(piece):
+                windows = self._slide(chars, sections, start + diagonals)
+                for at in range(0, len(windows), _WINDOWS_AT_ONCE):
+                    yield windows[at : at + _WINDOWS_AT_ONCE]
 
-    def search(self, text: bytes) -> list[tuple]:
-        """The leaks of a text. Overlapping matches of an item are one, with their least edits."""
+    def ranked_search(self, text: bytes) -> list[tuple]:
+        """The leaks of a text, each with the rank and edits of its best passage.
+
+        A passage's rank is twice its edits less its length, and the lowest is the best.
+        """
         chars, offsets = fold(text.decode(errors="replace"), self.table)
-        leaks, newest = [], {}
-        for passage, start, end, edits in sorted(self._matches(chars), key=itemgetter(1)):
-            item_id, start, end = self.item_ids[passage], offsets[start], offsets[end - 1] + 1
-            if (leak := newest.get(item_id)) and start <= leak[2]:
-                leak[2:] = max(leak[2], end), min(leak[3], edits)
-            else:
-                newest[item_id] = [item_id, start, end, edits]
-                leaks.append(newest[item_id])
-        return list(map(tuple, leaks))
-
-
-def _passages(benchmark: DataFrame, rule: MatchRule, table: np.ndarray) -> DataFrame:
+        leaks = []
+        for windows in self._windows(chars):
+            sections, starts, ends, *quality = self._align(chars, windows).T
+            columns = np.array([offsets[starts], offsets[ends - 1] + 1, *quality]).tolist()
+            leaks += _united(zip((self.item_ids[section] for section in sections), *columns))
+        return list(map(tuple, _united(leaks)))
+
+    def search(self, text: bytes) -> list[tuple]:
+        """The leaks of a text. Overlapping matches of an item are one, with the best's edits."""
+        return [(*place, edits) for *place, _, edits in self.ranked_search(text)]
+
+
+def _sections(benchmark: DataFrame, rule: MatchRule, table: np.ndarray) -> DataFrame:
     def cut(text: bytes) -> list[str]:
         chars, _ = fold(text.decode(errors="replace"), table)
-        return rule.passages(chars.tobytes().decode("utf-32-le").rstrip(" "))
+        return rule.sections(chars.tobytes().decode("utf-32-le").rstrip(" "))
 
-    items = benchmark.select("item_id", per_row(cut, "array<string>")(utf8()).alias("passages"))
-    return items.select("item_id", F.explode("passages").alias("passage")).distinct()
+    items = benchmark.select("item_id", per_row(cut, "array<string>")(utf8()).alias("sections"))
+    return items.select("item_id", F.explode("sections").alias("section")).distinct()
 
 
 def _saved_leaks(docs: DataFrame, leaks: Column) -> DataFrame:
@@ -175,7 +242,8 @@ def _merge_leaks(found: DataFrame) -> DataFrame:
     reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     marked = found.withColumn("opens", F.col("start") > reach)
     runs = marked.withColumn("run", F.count_if("opens").over(ordered))
-    leak = F.struct("item_id", F.min("start"), F.max("end"), F.min("edits"))
+    edits = F.min(F.struct("rank", "edits"))["edits"]
+    leak = F.struct("item_id", F.min("start"), F.max("end"), edits)
     merged = runs.groupBy("row", "item_id", "run").agg(leak.alias("leak"))
     return merged.groupBy("row").agg(F.collect_list("leak").cast(LEAKS).alias("leaks"))
 
@@ -188,8 +256,8 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: where each document holds an item of ``benchmark`` (``item_id``, ``text``).
 
-    The passages are counted and broadcast in blocks of about ``block_passages``, so a benchmark of
-    any size fits in memory. One block takes one scan and no shuffle. Of several, each scan saves
+    The items are broadcast in blocks about as long as ``block_passages`` passages, so a benchmark
+    of any size fits in memory. One block takes one scan and no shuffle. Of several, each scan saves
     only its findings, which are merged and joined to the corpus. The result is the same.
 
     Every row is judged on its own, whatever its id, and long texts are searched to their end. Null
@@ -198,20 +266,23 @@ def find_leaks(
     corpus gives no rows. Other columns pass through; an earlier ``leaks`` is replaced.
     """
     table = folding_table(_COMPARED)
-    passages = write_table(_passages(benchmark, rule, table))
-    n_blocks, none = max(math.ceil(passages.count() / block_passages), 1), F.array().cast(LEAKS)
+    sections = write_table(_sections(benchmark, rule, table))
+    n_chars = sections.agg(F.sum(F.length("section"))).first()[0] or 1
+    n_blocks = math.ceil(n_chars / (block_passages * rule.passage_chars))
 
-    def search(block: int) -> Column:
-        chosen = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks)) == block)
-        rows = chosen.collect()
-        return per_row(PassageIndex(rows, rule, table).search, LEAKS)(utf8()) if rows else none
+    def search(block: int, method: Callable, returns: str) -> Column:
+        chosen = sections.where(F.pmod(F.xxhash64("item_id", "section"), F.lit(n_blocks)) == block)
+        if not (rows := chosen.collect()):
+            return F.array().cast(returns)
+        return per_row(partial(method, PassageIndex(rows, rule, table)), returns)(utf8())
 
     if n_blocks == 1:
-        return docs.withColumn("leaks", F.sort_array(search(0)))
-    found = reduce(DataFrame.union, (_saved_leaks(docs, search(n)) for n in range(n_blocks)))
+        return docs.withColumn("leaks", F.sort_array(search(0, PassageIndex.search, LEAKS)))
+    ranked = (search(n, PassageIndex.ranked_search, _RANKED_LEAKS) for n in range(n_blocks))
+    found = reduce(DataFrame.union, (_saved_leaks(docs, leaks) for leaks in ranked))
     key, leaks = unused_name(docs, "key"), unused_name(docs, "leaks")
     merged = write_table(_merge_leaks(found)).toDF(key, leaks)
-    joined = docs.withColumn(key, row_key()).join(merged, key, "left")
+    joined, none = docs.withColumn(key, row_key()).join(merged, key, "left"), F.array().cast(LEAKS)
     return joined.withColumn("leaks", F.sort_array(F.coalesce(leaks, none))).drop(key, leaks)
 
 
