@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpus import corpus, table
 from tests.support import rows_of
+from tidemark.llm import mixing
 from tidemark.llm.mixing import (
     draw_copies,
     rake,
@@ -66,13 +67,37 @@ def test_conflicting_absent_and_unnamed_targets(spark, caplog):
     assert mixture.gap == pytest.approx(0.25) and "cannot all be met" in caplog.text
 
 
-def test_tempered_targets_pool_small_values_and_limit_their_boost(spark):
+def test_tempered_targets_keep_small_values_apart_and_limit_their_boost(spark):
     rows = [(0, "big", None, None, 9000), *((i, f"s{i}", None, None, 10) for i in range(100))]
+    docs, small = table(spark, rows, SCHEMA), [row[1] for row in rows[1:]]
+    free = tempered_targets(docs, ["source", "lang"], exponent=0.5, max_boost=9)
+    expected = {"big": 30 / 130, **dict.fromkeys(small, 1 / 130)}
+    assert dict(free["source"].collect()) == pytest.approx(expected)
+    assert dict(free["lang"].collect()) == {None: 1.0}
+    limited = tempered_targets(docs, ["source"], exponent=0.5, max_boost=2)
+    expected = {"big": 0.8, **dict.fromkeys(small, 0.002)}
+    assert dict(limited["source"].collect()) == pytest.approx(expected)
+
+
+def test_a_long_tail_is_drawn_alike_and_the_hot_source_shrinks(spark):
+    rows = [(i, f"s{i}", None, None, 10 if i else 5000) for i in range(1001)]
     docs = table(spark, rows, SCHEMA)
-    free = tempered_targets(docs, ["source", "lang"], exponent=0.5, max_boost=9, max_values=1)
-    assert free == {"source": pytest.approx({"big": 0.75, None: 0.25}), "lang": {None: 1.0}}
-    limited = tempered_targets(docs, ["source"], exponent=0.5, max_boost=2, max_values=1)
-    assert limited["source"] == pytest.approx({"big": 0.8, None: 0.2})
+    drawn = draw_copies(docs, rake(docs, tempered_targets(docs)))
+    hot, *tail = (row.rate for row in sorted(drawn.collect()))
+    assert hot == pytest.approx(0.325) and tail == pytest.approx([0.8125] * 1000)
+
+
+def test_cells_too_many_for_memory_are_raked_to_the_same_rates(docs, monkeypatch):
+    targets = {"source": TARGETS["source"], "lang": {"north": 1, "absent": 1}}
+    in_memory = rake(docs, targets, token_share=0.5, max_sweeps=2)
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 1)
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", 1)
+    by_spark = rake(docs, targets, token_share=0.5, max_sweeps=2)
+    expected, found = (
+        dict(draw_copies(docs, mixture).select("doc_id", "rate").collect())
+        for mixture in (in_memory, by_spark)
+    )
+    assert found == pytest.approx(expected) and by_spark.gap == pytest.approx(in_memory.gap)
 
 
 def test_texts_with_one_keyword_share_a_topic(spark):

@@ -10,22 +10,28 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tidemark.llm.rows import per_row, uniform_draw, utf8, with_fields
+from tidemark.llm.rows import per_row, uniform_draw, unused_name, utf8, with_fields
+from tidemark.workspace import MAX_BROADCAST_ROWS, write_table
 
 log = logging.getLogger(__name__)
 
-# Per column, the weight of each value. The key None stands for null and for all values not named.
-Targets = Mapping[str, Mapping[str | None, float]]
+# Per column, the weight of each value, as a mapping or as a table of ``value`` and ``weight``. The
+# value None stands for null and for all values not named.
+Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
 
 DIMENSIONS = ("source", "lang", "topic")
 
-_MAX_CELLS = 2_000_000
+# A larger table of cells is raked by Spark, to the same result.
+_CELLS_IN_MEMORY = 1_000_000
+_OTHERS = ""
 _KEYWORD_BYTES = 6
 
 
@@ -55,48 +61,147 @@ def tempered_targets(
     dimensions: Sequence[str] = DIMENSIONS,
     exponent: float = 0.7,
     max_boost: float = 1.25,
-    max_values: int = 100,
-) -> Targets:
+) -> dict[str, DataFrame]:
     """Targets that flatten the corpus's own token shares by raising them to ``exponent``.
 
-    No share grows more than ``max_boost`` times. The ``max_values`` largest values of a dimension
-    (ties: the first by name) get a target each, and all others share one.
+    Every value that has tokens gets its own target, null included, however many there are. No
+    share grows more than ``max_boost`` times.
     """
-    total, targets = docs.agg(token_total()).first().n_tokens, {}
-    if not total:
-        return {dimension: {None: 1.0} for dimension in dimensions}
-    for dimension in dimensions:
-        sizes = docs.groupBy(F.col(dimension).cast("string").alias("value")).agg(token_total())
-        named = sizes.where(F.col("value").isNotNull() & (F.col("n_tokens") > 0))
-        tokens = dict(named.orderBy(F.desc("n_tokens"), "value").limit(max_values).collect())
-        tokens[None] = total - sum(tokens.values())
-        natural = np.array(list(tokens.values())) / total
-        shares = natural**exponent
-        for _ in range(200):
-            shares = np.minimum(shares / shares.sum(), natural * max_boost)
-        targets[dimension] = dict(zip(tokens, shares.tolist()))
-    return targets
-
-
-def _by_value(dimension: str, numbers: Mapping[str | None, float]) -> Column:
-    """The number listed for a row's value, or else the one under None."""
-    named = [F.lit(x) for pair in numbers.items() if pair[0] is not None for x in pair]
-    found = F.create_map(*named)[F.col(dimension).cast("string")] if named else F.lit(None)
-    return F.coalesce(found, F.lit(numbers[None]))
+    values = F.array(*(F.col(dimension).cast("string") for dimension in dimensions))
+    listed = docs.select(F.posexplode(values).alias("axis", "value"), "n_tokens")
+    sizes = write_table(listed.groupBy("axis", "value").agg(token_total()).where("n_tokens > 0"))
+    total = sizes.where("axis = 0").agg(token_total()).first().n_tokens
+    natural = F.col("n_tokens") / (total or 1)
+    tempered, ceiling = natural**exponent, natural * max_boost
+
+    # What the values at their ceiling leave goes to the others, until no further one reaches it.
+    scales, previous = [0.0] * len(dimensions), None
+    while True:
+        share = tempered * F.lit(scales)[F.col("axis")]
+        full = share >= ceiling
+        sums = F.sum(F.when(full, ceiling)), F.sum(F.when(~full, tempered))
+        rows = sizes.groupBy("axis").agg(F.count_if(full), *sums).collect()
+        if (n_full := sum(row[1] for row in rows)) == previous:
+            break
+        previous = n_full
+        for axis, _, taken, free in rows:
+            if free:
+                scales[axis] = max(scales[axis], (1 - (taken or 0)) / free)
+    weight = F.least(share, ceiling).alias("weight")
+    return {
+        dimension: sizes.where(F.col("axis") == axis).select("value", weight)
+        for axis, dimension in enumerate(dimensions)
+    }
+
+
+def _key(name: str) -> Column:
+    """A never-null join key for the values of a column."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(_OTHERS))
+
+
+def _weight_table(spark: SparkSession, targets: Targets) -> DataFrame:
+    """The ``weight`` of each ``key`` on each ``axis``, which always has one for other values."""
+    schema, parts = pa.schema({"value": pa.string(), "weight": pa.float64()}), []
+    for axis, named in enumerate(targets.values()):
+        if isinstance(named, Mapping):
+            values = pa.array(list(named)).cast(pa.string())
+            named = spark.createDataFrame(pa.table([values, list(named.values())], schema=schema))
+        parts.append(named.select(F.lit(axis), _key("value"), "weight"))
+    others = spark.range(len(targets), numPartitions=1).select("id", F.lit(_OTHERS), F.lit(0.0))
+    weights = reduce(DataFrame.union, parts, others).toDF("axis", "key", "weight").fillna(0.0)
+    return write_table(weights.groupBy("axis", "key").agg(F.sum("weight").alias("weight")))
+
+
+def _of_others(table: DataFrame) -> list[float]:
+    """Per axis, the number that a table of (axis, key, number) has for the values not named."""
+    return [number for *_, number in sorted(table.where(F.col("key") == _OTHERS).collect())]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted log factors, and the largest gap left between a target and its expected share."""
+    """Fitted log factors, and the largest gap left between a target and its expected share.
+
+    Per dimension, ``log_factors`` is a table of the named values; ``others`` serves the rest.
+    """
 
-    log_factors: Targets
+    log_factors: Mapping[str, DataFrame]
+    others: Mapping[str, float]
     max_rate: float
     gap: float
 
-    def rate(self) -> Column:
-        """How often a row is drawn on average; up to 1, this is its probability."""
-        summed = sum(_by_value(dimension, logs) for dimension, logs in self.log_factors.items())
-        return F.least(F.exp(summed), F.lit(self.max_rate))
+    def with_rate(self, docs: DataFrame) -> DataFrame:
+        """Add ``rate``: how often a row is drawn on average; up to 1, this is its probability."""
+        helpers, summed = [], F.lit(0.0)
+        for dimension, factors in self.log_factors.items():
+            key, factor = unused_name(docs, "key"), unused_name(docs, "factor")
+            docs = docs.join(factors.toDF(key, factor), _key(dimension) == F.col(key), "left")
+            summed += F.coalesce(factor, F.lit(self.others[dimension]))
+            helpers += key, factor
+        return docs.withColumn("rate", F.least(F.exp(summed), F.lit(self.max_rate))).drop(*helpers)
+
+
+class _ArrayRaking:
+    """Raking in NumPy. ``cells`` has ``n_tokens``, and ``key<d>`` and ``weight<d>`` per axis."""
+
+    def __init__(self, cells: DataFrame, n_axes: int, budget: float, max_rate: float):
+        self.spark, self.max_rate = cells.sparkSession, max_rate
+        table = cells.toArrow().sort_by([(f"key{d}", "ascending") for d in range(n_axes)])
+        self.tokens = table["n_tokens"].to_numpy()
+        self.keys, self.axes, self.wanted = [], [], []
+        for d in range(n_axes):
+            coded = table[f"key{d}"].combine_chunks().dictionary_encode()
+            axis, shares = coded.indices.to_numpy(), np.zeros(len(coded.dictionary))
+            shares[axis] = table[f"weight{d}"].to_numpy()
+            self.keys.append(coded.dictionary)
+            self.axes.append(axis)
+            self.wanted.append(budget * shares / (shares.sum() or 1))
+        self.logs = [np.where(margin > 0, 0.0, -np.inf) for margin in self.wanted]
+
+    def _drawn(self, d: int) -> np.ndarray:
+        summed = sum(factors[axis] for factors, axis in zip(self.logs, self.axes))
+        rates = np.exp(np.minimum(summed, math.log(self.max_rate)))
+        return np.bincount(self.axes[d], self.tokens * rates, len(self.wanted[d]))
+
+    def adjust(self, d: int) -> None:
+        live = (margin := self._drawn(d)) > 0
+        self.logs[d][live] += np.log(self.wanted[d][live]) - np.log(margin[live])
+
+    def gap(self, d: int) -> float:
+        return float(np.abs(self._drawn(d) - self.wanted[d]).max(initial=0))
+
+    def factors(self, d: int) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"key": self.keys[d], "factor": self.logs[d]}))
+
+
+class _TableRaking:
+    """The same steps as aggregates and joins, which hold no value or cell in one place."""
+
+    def __init__(self, cells: DataFrame, n_axes: int, budget: float, max_rate: float):
+        self.cells, self.max_rate, self.axes = cells, max_rate, []
+        for d in range(n_axes):
+            values = cells.select(f"key{d}", f"weight{d}").distinct()
+            total = values.agg(F.sum(f"weight{d}")).first()[0]
+            wanted = budget * F.col(f"weight{d}") / (total or 1)
+            start = F.when(wanted > 0, 0.0).otherwise(-math.inf).alias(f"factor{d}")
+            self.axes.append(write_table(values.select(f"key{d}", wanted.alias("wanted"), start)))
+
+    def _drawn(self, d: int) -> DataFrame:
+        cells, summed = self.cells, F.lit(0.0)
+        for i, axis in enumerate(self.axes):
+            cells, summed = cells.join(axis.drop("wanted"), f"key{i}"), summed + F.col(f"factor{i}")
+        drawn = F.sum(F.col("n_tokens") * F.least(F.exp(summed), F.lit(self.max_rate)))
+        return cells.groupBy(f"key{d}").agg(drawn.alias("drawn")).join(self.axes[d], f"key{d}")
+
+    def adjust(self, d: int) -> None:
+        step = F.when(F.col("drawn") > 0, F.log("wanted") - F.log("drawn")).otherwise(0.0)
+        moved = self._drawn(d).withColumn(f"factor{d}", F.col(f"factor{d}") + step)
+        self.axes[d] = write_table(moved.drop("drawn"))
+
+    def gap(self, d: int) -> float:
+        return self._drawn(d).agg(F.max(F.abs(F.col("drawn") - F.col("wanted")))).first()[0]
+
+    def factors(self, d: int) -> DataFrame:
+        return self.axes[d].drop("wanted").toDF("key", "factor")
 
 
 def rake(
@@ -109,49 +214,51 @@ def rake(
 ) -> Mixture:
     """Fit rates that draw ``token_share`` of all ``n_tokens``, divided as ``targets`` say.
 
-    Spark sums the tokens of all documents per combination of named values. The size of that table
-    follows from the targets alone, and it is raked in memory. No rate exceeds ``max_rate``; set it
-    above 1 to repeat documents.
+    Spark sums the tokens of all documents per combination of named values. That table is raked in
+    memory if it is small, and by Spark if not, so there may be any number of values. No rate
+    exceeds ``max_rate``; set it above 1 to repeat documents.
 
     Weights are scaled to sum to 1 over the values that have tokens. Values without a weight or
     without tokens are not drawn. Where the targets cannot all be met, the first dimension takes
     precedence, and the gap is logged and returned.
     """
-    weights = {dimension: {None: 0.0, **named} for dimension, named in targets.items()}
-    if not weights or math.prod(map(len, weights.values())) > _MAX_CELLS:
-        raise ValueError(f"Targets must span between 1 and {_MAX_CELLS} combinations of values")
-    if any(weight < 0 for named in weights.values() for weight in named.values()):
+    if not targets:
+        raise ValueError("Targets must name at least one dimension")
+    weights, axes = _weight_table(docs.sparkSession, targets), range(len(targets))
+    summary = sorted(weights.groupBy("axis").agg(F.count("key"), F.min("weight")).collect())
+    _, n_values, least = zip(*summary)
+    if min(least) < 0:
         raise ValueError("Target weights must not be negative")
-    places = [
-        _by_value(dimension, {value: i for i, value in enumerate(named)}).alias(dimension)
-        for dimension, named in weights.items()
-    ]
-    cells = docs.groupBy(*places).agg(token_total()).toArrow()
-    cells = cells.sort_by([(dimension, "ascending") for dimension in weights])
-    *axes, tokens = (column.to_numpy() for column in cells.columns)
-
-    budget, wanted = token_share * tokens.sum(), []
-    for axis, named in zip(axes, weights.values()):
-        shares = np.array(list(named.values())) * (np.bincount(axis, tokens, len(named)) > 0)
-        wanted.append(budget * shares / (shares.sum() or 1))
-    logs = [np.where(margin > 0, 0.0, -np.inf) for margin in wanted]
-
-    def drawn(d: int) -> np.ndarray:
-        summed = sum(factors[axis] for factors, axis in zip(logs, axes))
-        rates = np.exp(np.minimum(summed, math.log(max_rate)))
-        return np.bincount(axes[d], tokens * rates, len(wanted[d]))
 
+    def on_axis(table: DataFrame, d: int) -> DataFrame:
+        part = table.where(F.col("axis") == d).drop("axis")
+        return F.broadcast(part) if n_values[d] <= MAX_BROADCAST_ROWS else part
+
+    keys = [_key(dimension).alias(f"key{d}") for d, dimension in enumerate(targets)]
+    cells = docs.groupBy(*keys).agg(token_total()).where("n_tokens > 0")
+    for d, other in enumerate(_of_others(weights)):
+        key, weight = f"key{d}", f"weight{d}"
+        cells = cells.join(on_axis(weights, d).toDF(key, weight), key, "left")
+        pooled = F.when(F.isnull(weight), _OTHERS).otherwise(F.col(key))
+        cells = cells.withColumns({key: pooled, weight: F.coalesce(weight, F.lit(other))})
+    cells = write_table(cells.groupBy(cells.drop("n_tokens").columns).agg(token_total()))
+    n_cells, total = cells.agg(F.count("*"), token_total()).first()
+
+    budget = token_share * (total or 0)
+    method = _ArrayRaking if n_cells <= _CELLS_IN_MEMORY else _TableRaking
+    raking = method(cells, len(axes), budget, max_rate)
     for _ in range(max_sweeps):
-        for d in reversed(range(len(axes))):
-            live = (margin := drawn(d)) > 0
-            logs[d][live] += np.log(wanted[d][live]) - np.log(margin[live])
-        gap = max(np.abs(drawn(d) - wanted[d]).max() for d in range(len(axes))) / (budget or 1)
-        if gap <= tolerance:
+        for d in reversed(axes):
+            raking.adjust(d)
+        if (gap := max(map(raking.gap, axes)) / (budget or 1)) <= tolerance:
             break
     else:
         log.warning("The targets cannot all be met: a token share is off by %.2g", gap)
-    fitted = {d: dict(zip(weights[d], factors.tolist())) for d, factors in zip(weights, logs)}
-    return Mixture(fitted, max_rate, float(gap))
+    fitted = reduce(DataFrame.union, (raking.factors(d).withColumn("axis", F.lit(d)) for d in axes))
+    factor = F.coalesce("factor", F.lit(-math.inf)).alias("factor")
+    named = write_table(weights.join(fitted, ["axis", "key"], "left").select("axis", "key", factor))
+    log_factors = {dimension: on_axis(named, d) for d, dimension in enumerate(targets)}
+    return Mixture(log_factors, dict(zip(targets, _of_others(named))), max_rate, gap)
 
 
 def draw_copies(docs: DataFrame, mixture: Mixture, seed: int = 1) -> DataFrame:
@@ -159,14 +266,15 @@ def draw_copies(docs: DataFrame, mixture: Mixture, seed: int = 1) -> DataFrame:
 
     The draw is a hash of ``seed`` and ``doc_id``, so it survives retries and repartitioning, and
     rows with one id are drawn together. A row without an id is drawn by its ``text``, or by its
-    ``n_tokens`` if there is no such column. Nothing is shuffled. A null or empty text has no
-    tokens, and is drawn at the rate of its values like any other.
+    ``n_tokens`` if there is no such column. The rows are shuffled only for a dimension with too
+    many values to broadcast. A null or empty text has no tokens, and is drawn at the rate of its
+    values like any other.
     An empty table gives no rows. Other columns pass through, unless a result takes their name.
     """
     content = F.col("text" if "text" in docs.columns else "n_tokens")
     draw = uniform_draw(seed, "doc_id", F.when(F.col("doc_id").isNull(), content))
     copies = F.floor(F.col("rate") + draw)
-    return docs.withColumn("rate", mixture.rate()).withColumn("copies", copies)
+    return mixture.with_rate(docs).withColumn("copies", copies)
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 1) -> DataFrame:
