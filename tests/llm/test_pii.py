@@ -76,6 +76,15 @@ def test_the_field_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger)
     ]
 
 
+@pytest.mark.parametrize(
+    "lead, name",
+    [("my name is", "Tomáš Novák"), ("my name is", "Łukasz Nowak"), ("Dear", "Иван Петров")],
+)
+def test_names_in_any_alphabet_are_found_far_from_digits_and_titles(tagger, lead, name):
+    text = f"{prose(1, 40)}. {lead} {name}, {prose(2, 40)}"
+    assert [(kind, text[a:b]) for kind, a, b in tagger.tag(text.encode())] == [("person", name)]
+
+
 def test_no_entity_is_lost_where_a_long_text_is_scored_in_pieces(tagger):
     spans = tagger.tag(b"ring (212) 555-0147 or else " * 2000)
     assert spans == [("phone", 28 * i + 5, 28 * i + 19) for i in range(2000)]

@@ -24,6 +24,7 @@ from tidemark.llm.pii_features import (
     USUAL_CUES,
     regions,
     segment_features,
+    tokenize,
 )
 from tidemark.llm.rows import per_row, sample_documents, text_or_empty, utf8, with_fields
 from tidemark.llm.segment_crf import Example, SegmentCRF
@@ -77,11 +78,10 @@ KNOWN_FORMS = (
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field, the kinds that its labels from 1 stand for, and where it looks."""
+    """A fitted field, and the kinds that its labels from 1 stand for."""
 
     crf: SegmentCRF
     kinds: Sequence[str]
-    cues: re.Pattern = USUAL_CUES
 
     def _candidates(self, words: list[str]) -> Iterator[tuple]:
         for start in range(0, len(words), _TOKENS_AT_ONCE):
@@ -92,10 +92,9 @@ class Tagger:
                     yield (left + first, left + stop, label), score
 
     def tag(self, text: bytes) -> list[tuple[str, int, int]]:
-        """The spans of the best labelling of a whole text."""
-        cued = regions(text.decode(errors="replace"), self.cues)
-        tokens = [t for region in cued for t in (*region, None)]
-        chosen = self.crf.decode(self._candidates([t[0] if t else BREAK for t in tokens]))
+        """The spans of the best labelling of a whole text, in which every token is scored."""
+        tokens = tokenize(text.decode(errors="replace"))
+        chosen = self.crf.decode(self._candidates([token[0] for token in tokens]))
         return [(self.kinds[y - 1], tokens[a].start(), tokens[b - 1].end()) for a, b, y in chosen]
 
 
@@ -165,8 +164,8 @@ def fit_tagger(
     stretch whose spans overlap or cut a token is left out. Without any span, nothing is learned
     and the tagger finds nothing.
 
-    The tagger learns and searches around the matches of ``cues``. For kinds that nothing gives
-    away, such as user names, pass ``pii_features.EVERYWHERE``, which scores every token.
+    The stretches lie around the matches of ``cues``; the tagger searches whole texts either way.
+    To teach kinds that nothing gives away, such as user names, pass ``pii_features.EVERYWHERE``.
     """
     cut = per_row(partial(_labelled_regions, cues), _LABELLED_REGIONS)(utf8(), "spans")
     stretches = examples.select(cut.alias("regions")).select(F.inline("regions"))
@@ -174,7 +173,7 @@ def fit_tagger(
     chosen = write_table(drawn.orderBy("draw").limit(max_regions))
     named = chosen.select(F.explode("entities.kind").alias("kind"))
     if not (kinds := sorted(named.agg(F.collect_set("kind")).first()[0])):
-        return Tagger(SegmentCRF.fit([], 0), kinds, cues)
+        return Tagger(SegmentCRF.fit([], 0), kinds)
 
     def fit(shard: pa.Table) -> pa.Table:
         return _fit_shard(kinds, shard)
@@ -185,7 +184,7 @@ def fit_tagger(
     weights = np.mean([np.frombuffer(fit.weights, np.float32) for fit in fits], axis=0)
     steps = np.mean([np.frombuffer(fit.steps) for fit in fits], axis=0)
     crf = SegmentCRF(weights.reshape(-1, len(kinds)), steps.reshape(-1, len(kinds) + 1))
-    return Tagger(crf, kinds, cues)
+    return Tagger(crf, kinds)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

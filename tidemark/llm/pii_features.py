@@ -13,7 +13,7 @@ MAX_ENTITY_TOKENS = 10
 # No entity reaches across this token.
 BREAK = "\n"
 
-# Only the tokens around a cue are scored. The second pattern makes all of a text one cue.
+# Training takes the tokens around a cue. The second pattern makes all of a text one cue.
 USUAL_CUES = re.compile(
     r"""[0-9@]+                                    # numbers and mail addresses
       | [\[(]at[\])]                               # disguised mail addresses
@@ -26,11 +26,17 @@ EVERYWHERE = re.compile(".+", re.DOTALL)
 _TOKEN = re.compile(r"\w++(?:[-.@%+/:']\w++)*+|[^\w\s]|\n")
 _REST_OF_WORD = re.compile(r"\S*")
 _CONTEXT_CHARS = 40
+_LOWER_CASE_SHAPE = xxh3_64_intdigest(b"a")
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 
 
+def tokenize(text: str) -> list[re.Match]:
+    """All tokens of a text."""
+    return list(_TOKEN.finditer(text))
+
+
 def regions(text: str, cues: re.Pattern = USUAL_CUES) -> Iterator[list[re.Match]]:
-    """The tokens of each stretch of the text around cues; every entity is at or next to a cue."""
+    """The tokens of each stretch of the text around cues."""
     start = stop = 0
     for cue in cues.finditer(text):
         if cue.start() - _CONTEXT_CHARS > stop:
@@ -49,6 +55,9 @@ def _character_class(c: str) -> str:
 
 def _describe(token: str) -> tuple[tuple[int, ...], bytes]:
     """Facts about a token, among them its fine and coarse shape (Aa99 and Aa9); and its digits."""
+    if token.isalpha() and token.islower():
+        word = xxh3_64_intdigest(token.encode())
+        return (word, _LOWER_CASE_SHAPE, _LOWER_CASE_SHAPE, 1, 0), b""
     fine = re.sub(r"([Aa])\1+", r"\1", "".join(map(_character_class, token)))
     forms = token.lower(), fine, re.sub("9+", "9", fine)
     hashes = (xxh3_64_intdigest(form.encode()) for form in forms)
@@ -59,6 +68,12 @@ def _running(values: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
 
 
+def _mix(mixed: np.ndarray, parts: Sequence[np.ndarray]) -> np.ndarray:
+    for part in parts:
+        mixed = (mixed ^ (mixed >> 29) ^ part.astype(np.uint64, copy=False)) * FIRST_BASE
+    return mixed
+
+
 def segment_features(tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed features of each segment and which segments exist, as the field takes them."""
     described = {token: _describe(token) for token in {BREAK, *tokens}}
@@ -82,27 +97,29 @@ def segment_features(tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
     shape, outline = (RollingHash(shapes).at(first, length) for shapes in (fine, coarse))
     lettered = within(has_letter) > 0
+    coarse_before, word_before, two_before = np.roll(coarse, 1), np.roll(word, 1), np.roll(word, 2)
+    # Each template has parts that its first token settles, hashed once per token, and the others.
     templates = [
-        (),
-        (shape,),
-        (outline,),
-        (shape, passes_luhn),
-        (n_digits, lettered, passes_luhn),
-        (n_digits >= 14, lettered, passes_luhn),
-        (outline, n_digits),
-        (coarse[first], coarse[last]),
-        (coarse[first], word[last]),
-        (coarse[first - 1], coarse[first]),
-        (coarse[last], coarse[last + 1]),
-        (word[first - 1], coarse[first]),
-        (word[first - 1], outline),
-        (word[first - 2], word[first - 1], coarse[first]),
-        (word[first - 2], word[first - 1], outline),
+        ((), ()),
+        ((), (shape,)),
+        ((), (outline,)),
+        ((), (shape, passes_luhn)),
+        ((), (n_digits, lettered, passes_luhn)),
+        ((), (n_digits >= 14, lettered, passes_luhn)),
+        ((), (outline, n_digits)),
+        ((coarse,), (coarse[last],)),
+        ((coarse,), (word[last],)),
+        ((coarse_before, coarse), ()),
+        ((), (coarse[last], coarse[last + 1])),
+        ((word_before, coarse), ()),
+        ((word_before,), (outline,)),
+        ((two_before, word_before, coarse), ()),
+        ((two_before, word_before), (outline,)),
     ]
-    features = np.empty((*first.shape, len(templates)), np.int32)
-    for number, parts in enumerate(templates):
-        mixed = np.full(first.shape, xxh3_64_intdigest(bytes([number])), np.uint64)
-        for part in parts:
-            mixed = (mixed ^ (mixed >> 29) ^ part.astype(np.uint64)) * FIRST_BASE
-        features[:, :, number] = mixed >> (64 - FEATURE_BITS)
-    return features, within(is_break) == 0
+    features = np.empty((len(templates), *first.shape), np.int32)
+    for number, (opening, others) in enumerate(templates):
+        mixed = np.array([xxh3_64_intdigest(bytes([number]))], np.uint64)
+        if opening:
+            mixed = _mix(mixed, opening).take(first)
+        features[number] = _mix(mixed, others) >> (64 - FEATURE_BITS)
+    return features.transpose(1, 2, 0), within(is_break) == 0

@@ -8,6 +8,7 @@ Label 0 is a single token outside any entity; it scores zero, and so does a step
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ import numpy as np
 FEATURE_BITS = 18
 
 _IMPOSSIBLE = -1e4
+_ROUNDING = 1e-3
 _BATCH = 32
 
 # The first token of an entity, the token after its last, and its label.
@@ -106,9 +108,15 @@ class SegmentCRF:
         by_weight = np.column_stack([np.bincount(places, e, len(used)) for e in repeated.T])
         return used, by_weight, by_step[1:, 1:]
 
+    @cached_property
+    def _highest_weights(self) -> np.ndarray:
+        """Per feature its weight for the label it favours most; their sum bounds every score."""
+        return self.weights.max(axis=1, initial=_IMPOSSIBLE)
+
     def candidates(self, features: np.ndarray, allowed: np.ndarray) -> list[tuple[Segment, float]]:
         """The scored entities that could beat leaving their tokens outside, between any others."""
-        ends, extras = np.nonzero(allowed)
+        bounds = self._highest_weights.take(features.transpose(2, 0, 1)).sum(axis=0)
+        ends, extras = np.nonzero(allowed & (bounds + 2 * self.steps.max() > -_ROUNDING))
         scores = self._scores(features[ends, extras])
         rows, kinds = np.nonzero(scores + 2 * self.steps.max() > 0)
         segments = np.column_stack([ends[rows] - extras[rows], ends[rows] + 1, kinds + 1])
