@@ -1,5 +1,7 @@
 """Groups that span many blocks give the results of a single dense computation."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -80,6 +82,15 @@ def test_searching_few_cells_finds_near_neighbours_despite_a_crowd_of_copies(spa
     assert np.mean(shortfalls <= 0.02) >= 0.95
 
 
+def test_more_vectors_are_compared_in_more_tasks(spark, capsys):
+    def tasks(n_groups):
+        vectors = as_vectors(spark, *[fund_like(2)] * n_groups)
+        nearest_neighbours(vectors, ["g"], "id", 3).explain()
+        return int(re.search(r"tile#\d+, (\d+)\), REPARTITION", capsys.readouterr().out)[1])
+
+    assert tasks(80) == 2 * tasks(40)
+
+
 @pytest.mark.parametrize("n_points", [1, 4, 6, 7])
 def test_clusters_are_as_many_as_distinct_points_allow(spark, n_points):
     rows = spark.range(30).selectExpr("id", f"pow(4, id % {n_points}) AS x", "0.1D AS constant")
