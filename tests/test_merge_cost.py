@@ -94,3 +94,18 @@ def test_a_store_without_buckets_is_refused_and_not_taken_for_empty(spark, tmp_p
     (tmp_path / "0000000001-snapshot" / "_COMMITTED").touch()
     with pytest.raises(InputError, match="without buckets"):
         KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    values = "id DIV 20", "timestamp_seconds(id % 20 * 86400)", "id + 1D", "TIMESTAMP '2021'"
+    names = "instrument_token", "candle_ts", "close_price", "fetched_at"
+    add_file(tmp_path, CANDLES, spark.range(10_000).selectExpr(*values).toDF(*names).toArrow())
+    assert stream_price_returns(spark, str(tmp_path), str(tmp_path)).count() == 9500
+    files = Counter(path.parent for path in tmp_path.glob("price_returns/*/bucket=*/part-*"))
+    assert min(files.values()) > 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.dedupe import keep_greatest, overlay
-from tidemark.operators.panel import distribute, task_count
+from tidemark.operators.panel import task_count
 from tidemark.sources import files
 from tidemark.sources.schemas import InputError
 from tidemark.workspace import MAX_BROADCAST_ROWS
@@ -94,7 +94,8 @@ class KeyedTable:
         taken = [int(name.split("-")[0]) for name in self._folder_names()]
         name = f"{max(taken, default=0) + 1:010d}-{'snapshot' if replaced else 'changes'}"
         folder = files.child(self.path, name)
-        dealt = distribute(rows.withColumn("bucket", self._bucket()), "bucket")
+        # Rebalancing splits a large bucket among tasks, so none has to sort a share of the table.
+        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         dealt.sortWithinPartitions("bucket", *self.keys).write.parquet(folder, partitionBy="bucket")
         layout = self._layout() or [[] for _ in range(self.buckets)]
         for bucket in replaced:
