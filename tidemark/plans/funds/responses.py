@@ -92,12 +92,16 @@ def nav_items(payloads: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def save_history(outputs: Outputs, payloads: DataFrame, directory: DataFrame) -> DataFrame:
-    """Parse the responses once; save their items and, beside them, those that were of no use."""
+    """Parse the responses once; save their items and, beside them, those that were of no use.
+
+    The history repeats a scheme's attributes on every line, so its CSV files are gzipped.
+    """
     items = outputs.save_parquet(nav_items(payloads, directory), ITEMS_NAME)
     columns = "fetch_id", "fetched_at", "scheme_code", *ATTRIBUTES, "nav_date", "nav"
+    history = items.where("is_item").select(*columns)
     saved, _ = run_together(
         outputs.spark,
-        lambda: outputs.save_csv(items.where("is_item").select(*columns), "nav_history"),
+        lambda: outputs.save_csv(history, "nav_history", compression="gzip"),
         lambda: outputs.save_parquet(unusable_responses(items), "unusable_responses"),
     )
     return saved
