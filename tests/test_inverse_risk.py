@@ -92,3 +92,23 @@ def test_identical_holdings_in_several_blocks_move_as_one(spark):
     z = normal.inv_cdf(0.01)
     shortfall = 1 - np.exp(sigma**2 / 2) * normal.cdf(z - sigma) / 0.01
     assert_close([found.var_99, found.es_99], [1 - np.exp(sigma * z), shortfall], 0.05 * sigma)
+
+
+def test_a_holding_and_month_is_kept_as_one_row(spark, monkeypatch):
+    sizes, materialize = [], inverse_risk.materialize
+
+    def counting(df):
+        kept = materialize(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(inverse_risk, "materialize", counting)
+    returns = spark.range(2 * 365).selectExpr(
+        "'instrument' AS asset_class",
+        "string(id % 2) AS tradingsymbol",
+        "DATE '2023-01-01' + int(id DIV 2) AS trade_date",
+        "sin(id) / 100 AS simple_return",
+        "sin(id) / 100 AS log_return",
+    )
+    inverse_risk.simulated_and_actual_losses(returns, day("2023-11-01"))
+    assert max(sizes) == 2 * 2

@@ -23,14 +23,17 @@ def _block_values(block: pa.Table, horizon: int, scenarios: int) -> np.ndarray:
     """The block's value in each scenario. Every draw is used as it is and negated."""
     seed, n_days = block["seed"][0].as_py(), block["n_days"][0].as_py()
     returns = np.zeros((len(block), n_days))
-    for row, days, values in zip(returns, block["days"].to_pylist(), block["values"].to_pylist()):
-        row[days] = values
+    days, values = (block[name].combine_chunks() for name in ("days", "values"))
+    places = days.value_parent_indices().to_numpy(), days.flatten().to_numpy()
+    returns[places] = values.flatten().to_numpy(zero_copy_only=False)
     means = returns.mean(axis=1)
     loadings = (returns - means[:, None]).T * np.sqrt(horizon / (n_days - 1))
-    random, weights, parts = np.random.default_rng(seed), block["weight"].to_numpy(), []
+    drifted = block["weight"].to_numpy() * np.exp(horizon * means)
+    random, growth, parts = np.random.default_rng(seed), np.empty((_DRAWS_AT_ONCE, len(block))), []
     for _ in range(0, scenarios, 2 * _DRAWS_AT_ONCE):
-        moves = random.standard_normal((_DRAWS_AT_ONCE, n_days)) @ loadings
-        parts += [np.exp(horizon * means + sign * moves) @ weights for sign in (1, -1)]
+        np.matmul(random.standard_normal((_DRAWS_AT_ONCE, n_days)), loadings, out=growth)
+        parts.append(np.exp(growth, out=growth) @ drifted)
+        parts.append(np.divide(1, growth, out=growth) @ drifted)
     return np.concatenate(parts)[:scenarios]
 
 

@@ -2,7 +2,8 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.finance import annualized_volatility
@@ -10,7 +11,6 @@ from tidemark.models.monte_carlo import simulated_tail_risk
 from tidemark.operators.calendars import broadcast_calendar
 from tidemark.operators.panel import Panel
 from tidemark.operators.tables import tag
-from tidemark.operators.windows import position
 from tidemark.plans.prices.benchmarks import load_gold_returns
 from tidemark.plans.prices.candles import load_returns
 from tidemark.plans.risk.volatility import (
@@ -38,15 +38,41 @@ def _per_month(df: DataFrame, monthly: DataFrame, how: str = "inner") -> DataFra
     return df.join(broadcast_calendar(monthly, "month_start"), "month_start", how)
 
 
+def _trailing_windows(returns: DataFrame, start: datetime.date) -> DataFrame:
+    """Per asset and ``month_start``, its :func:`trailing_returns` as one array, ``latest``."""
+    others = [name for name in returns.columns if name not in ASSETS.row_key]
+    rows = F.sort_array(F.collect_list(F.struct("trade_date", *others)))
+    packed = returns.groupBy(*ASSETS.keys).agg(rows.alias("rows"))
+
+    def opening(place: Column) -> Column:
+        return F.add_months(F.trunc(F.get("rows", place - 1)["trade_date"], "month"), 1)
+
+    def ends_month(place: Column) -> Column:
+        is_last = F.coalesce(F.get("rows", place)["trade_date"] >= opening(place), F.lit(True))
+        return is_last & (opening(place) >= start)
+
+    def window(place: Column) -> Column:
+        length = F.least(place, F.lit(WINDOW_DAYS))
+        latest = F.slice("rows", place - length + 1, length)
+        return F.struct(opening(place).alias("month_start"), latest.alias("latest"))
+
+    ends = F.filter(F.sequence(F.lit(1), F.size("rows")), ends_month)
+    return packed.select(*ASSETS.keys, F.inline(F.transform(ends, window)))
+
+
 def trailing_returns(returns: DataFrame, start: datetime.date) -> DataFrame:
     """For each ``month_start`` from ``start`` that follows a traded month: the latest returns."""
-    opening = F.add_months(_month(), 1).alias("month_start")
-    ends_month = F.coalesce(F.lead("trade_date").over(ASSETS.ordered) >= opening, F.lit(True))
-    numbered = returns.withColumns({"place": position(ASSETS), "ends_month": ends_month})
-    end = F.when(F.col("ends_month") & (opening >= start), F.struct("place", opening))
-    reaching = F.filter("ends", lambda e: (e["place"] - F.col("place")).between(0, WINDOW_DAYS - 1))
-    listed = numbered.withColumn("ends", F.collect_list(end).over(ASSETS.whole))
-    return listed.select(*returns.columns, F.explode(reaching["month_start"]).alias("month_start"))
+    rows = _trailing_windows(returns, start).select(*_HOLDING, F.inline("latest"))
+    return rows.select(*returns.columns, "month_start")
+
+
+def _days_back(dates: pa.Array, calendars: pa.Array) -> pa.Array:
+    """Per row, how many later dates its sorted calendar holds, for each date from its first on."""
+    days = []
+    for own, calendar in zip(dates, calendars):
+        own, calendar = (array.values.view(pa.int32()).to_numpy() for array in (own, calendar))
+        days.append(len(calendar) - calendar.searchsorted(own[own >= calendar[0]], "right"))
+    return pa.array(days, pa.list_(pa.int64())).cast(pa.list_(pa.int32()))
 
 
 def _holdings(returns: DataFrame, outlook: DataFrame, start: datetime.date) -> DataFrame:
@@ -84,15 +110,16 @@ def simulated_and_actual_losses(returns: DataFrame, start: datetime.date) -> Dat
     weights = _with_weights(held, "parametric").withColumnRenamed("parametric_weight", "weight")
 
     # Each holding has a full window of its own, so these hold all of the portfolio's latest dates.
-    history = materialize(trailing_returns(returns, start).join(held, _HOLDING, "left_semi"))
-    latest_first = Window.partitionBy("month_start").orderBy(F.desc("trade_date"))
-    dates = history.select("month_start", "trade_date").distinct()
-    days = dates.withColumn("day", F.row_number().over(latest_first) - 1)
-    window = broadcast_calendar(days.where(F.col("day") < WINDOW_DAYS), "month_start")
-    inside = F.collect_list(F.when(F.isnotnull("day"), F.struct("day", "log_return")))
-    packed = history.join(window, dates.columns, "left").groupBy(*_HOLDING).agg(
-        inside["day"].alias("days"), inside["log_return"].alias("values")
-    )
+    windows = _trailing_windows(returns.drop("simple_return"), start)
+    arrays = windows.select(*_HOLDING, "latest.trade_date", "latest.log_return")
+    history = materialize(arrays.join(held, _HOLDING, "left_semi"))
+    dates = history.select("month_start", F.explode("trade_date").alias("trade_date")).distinct()
+    latest = F.slice(F.sort_array(F.collect_list("trade_date"), asc=False), 1, WINDOW_DAYS)
+    calendars = dates.groupBy("month_start").agg(F.reverse(latest).alias("calendar"))
+    days = F.arrow_udf(_days_back, "array<int>")("trade_date", "calendar")
+    values = F.slice("log_return", F.size("log_return") - F.size("days") + 1, F.size("days"))
+    placed = _per_month(history, calendars).withColumn("days", days)
+    packed = placed.select(*_HOLDING, "days", values.alias("values"))
     facts = {"holding_id": F.xxhash64(*ASSETS.keys), "n_days": F.lit(WINDOW_DAYS)}
     holdings = packed.join(weights, _HOLDING).withColumns(facts)
     risks = simulated_tail_risk(holdings, "month_start", HOLDING_DAYS)
