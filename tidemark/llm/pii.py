@@ -24,6 +24,7 @@ from tidemark.llm.pii_features import (
     USUAL_CUES,
     regions,
     segment_features,
+    token_texts,
     tokenize,
 )
 from tidemark.llm.rows import per_row, sample_documents, text_or_empty, utf8, with_fields
@@ -93,8 +94,9 @@ class Tagger:
 
     def tag(self, text: bytes) -> list[tuple[str, int, int]]:
         """The spans of the best labelling of a whole text, in which every token is scored."""
-        tokens = tokenize(text.decode(errors="replace"))
-        chosen = self.crf.decode(self._candidates([token[0] for token in tokens]))
+        decoded = text.decode(errors="replace")
+        chosen = self.crf.decode(self._candidates(token_texts(decoded)))
+        tokens = tokenize(decoded) if chosen else []
         return [(self.kinds[y - 1], tokens[a].start(), tokens[b - 1].end()) for a, b, y in chosen]
 
 

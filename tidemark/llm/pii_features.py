@@ -1,6 +1,7 @@
 """The tokens in which personal data is sought, and the features of their segments."""
 
 import re
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -28,6 +29,16 @@ _REST_OF_WORD = re.compile(r"\S*")
 _CONTEXT_CHARS = 40
 _LOWER_CASE_SHAPE = xxh3_64_intdigest(b"a")
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
+_CARD_DIGITS = 14
+_MAX_DIGITS = 24
+# One for each kind of feature.
+_SEEDS = np.array([[xxh3_64_intdigest(bytes([number]))] for number in range(15)], np.uint64)
+_MULTIPLIER, _STIR_SHIFT, _SLOT_SHIFT = (
+    np.array(number, np.uint64) for number in (FIRST_BASE, 29, 64 - FEATURE_BITS)
+)
+_FACTS = "6Q"
+_REMEMBERED_TOKENS = 1 << 17
+_REMEMBERED_CHARS = 40
 
 
 def tokenize(text: str) -> list[re.Match]:
@@ -35,6 +46,11 @@ def tokenize(text: str) -> list[re.Match]:
     return list(_TOKEN.finditer(text))
 
 
+def token_texts(text: str) -> list[str]:
+    """:func:`tokenize` without the places, which is faster."""
+    return _TOKEN.findall(text)
+
+
 def regions(text: str, cues: re.Pattern = USUAL_CUES) -> Iterator[list[re.Match]]:
     """The tokens of each stretch of the text around cues."""
     start = stop = 0
@@ -53,73 +69,119 @@ def _character_class(c: str) -> str:
     return "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c
 
 
-def _describe(token: str) -> tuple[tuple[int, ...], bytes]:
-    """Facts about a token, among them its fine and coarse shape (Aa99 and Aa9); and its digits."""
+def _digits(text: str) -> bytes:
+    return re.sub("[^0-9]+", "", text).encode()
+
+
+def _describe(token: str) -> bytes:
+    """Packed facts about a token, among them its fine and coarse shape (Aa99 and Aa9)."""
     if token.isalpha() and token.islower():
         word = xxh3_64_intdigest(token.encode())
-        return (word, _LOWER_CASE_SHAPE, _LOWER_CASE_SHAPE, 1, 0), b""
+        return struct.pack(_FACTS, word, _LOWER_CASE_SHAPE, _LOWER_CASE_SHAPE, 1, 0, 0)
     fine = re.sub(r"([Aa])\1+", r"\1", "".join(map(_character_class, token)))
     forms = token.lower(), fine, re.sub("9+", "9", fine)
     hashes = (xxh3_64_intdigest(form.encode()) for form in forms)
-    return (*hashes, "a" in fine.lower(), token == BREAK), re.sub("[^0-9]+", "", token).encode()
+    return struct.pack(_FACTS, *hashes, "a" in fine.lower(), token == BREAK, len(_digits(token)))
+
+
+class _Descriptions(dict):
+    """Remembers :func:`_describe` of recent tokens. Unlike ``lru_cache``, it travels with a job."""
+
+    def __missing__(self, token: str) -> bytes:
+        if len(self) >= _REMEMBERED_TOKENS:
+            self.clear()
+        facts = _describe(token)
+        if len(token) <= _REMEMBERED_CHARS:
+            self[token] = facts
+        return facts
+
+
+_DESCRIBED = _Descriptions()
 
 
 def _running(values: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
 
 
+def _stir(mixed: np.ndarray) -> np.ndarray:
+    return mixed ^ (mixed >> _STIR_SHIFT)
+
+
 def _mix(mixed: np.ndarray, parts: Sequence[np.ndarray]) -> np.ndarray:
     for part in parts:
-        mixed = (mixed ^ (mixed >> 29) ^ part.astype(np.uint64, copy=False)) * FIRST_BASE
+        mixed = (_stir(mixed) ^ part) * _MULTIPLIER
     return mixed
 
 
-def segment_features(tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed features of each segment and which segments exist, as the field takes them."""
-    described = {token: _describe(token) for token in {BREAK, *tokens}}
-    facts, digits = zip(*(described[token] for token in (BREAK, BREAK, *tokens, BREAK)))
-    word, fine, coarse, has_letter, is_break = np.array(facts, np.uint64).T
-    last = np.arange(2, len(tokens) + 2)[:, None]
-    first = np.maximum(last - np.arange(MAX_ENTITY_TOKENS), 1)
-    length = last + 1 - first
+def _slots(mixed: np.ndarray) -> np.ndarray:
+    return (mixed >> _SLOT_SHIFT).view(np.int64)
+
+
+def _digit_slots() -> tuple[np.ndarray, np.ndarray]:
+    """The two features of each count of digits, with or without letters and a valid check digit."""
+    n_digits, *others = np.indices((_MAX_DIGITS + 1, 2, 2), np.uint64).reshape(3, -1)
+    exact, rough = (n_digits, *others), (n_digits >= _CARD_DIGITS, *others)
+    return _slots(_mix(_SEEDS[4], exact)), _slots(_mix(_SEEDS[5], rough))
+
+
+_DIGIT_SLOTS = _digit_slots()
 
-    def within(values: np.ndarray) -> np.ndarray:
-        totals = _running(values)
-        return totals[last + 1] - totals[first]
 
-    figures = np.frombuffer(b"".join(digits), np.uint8) - ord("0")
+def _pass_luhn(digits: bytes, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether the ``digits`` from each ``low`` up to its ``high`` have a valid check digit."""
+    figures = np.frombuffer(digits, np.uint8) - ord("0")
     odd, doubled = np.arange(len(figures)) % 2, _LUHN_DOUBLED[figures]
     sums = np.array([_running(np.where(odd == parity, doubled, figures)) for parity in (0, 1)])
-    bounds = _running([len(part) for part in digits])
-    low, high = bounds[first], bounds[last + 1]
-    n_digits = np.minimum(high - low, 24)
-    passes_luhn = ((sums[high % 2, high] - sums[high % 2, low]) % 10 == 0) & (n_digits >= 14)
-
-    shape, outline = (RollingHash(shapes).at(first, length) for shapes in (fine, coarse))
-    lettered = within(has_letter) > 0
-    coarse_before, word_before, two_before = np.roll(coarse, 1), np.roll(word, 1), np.roll(word, 2)
-    # Each template has parts that its first token settles, hashed once per token, and the others.
-    templates = [
-        ((), ()),
-        ((), (shape,)),
-        ((), (outline,)),
-        ((), (shape, passes_luhn)),
-        ((), (n_digits, lettered, passes_luhn)),
-        ((), (n_digits >= 14, lettered, passes_luhn)),
-        ((), (outline, n_digits)),
-        ((coarse,), (coarse[last],)),
-        ((coarse,), (word[last],)),
-        ((coarse_before, coarse), ()),
-        ((), (coarse[last], coarse[last + 1])),
-        ((word_before, coarse), ()),
-        ((word_before,), (outline,)),
-        ((two_before, word_before, coarse), ()),
-        ((two_before, word_before), (outline,)),
-    ]
-    features = np.empty((len(templates), *first.shape), np.int32)
-    for number, (opening, others) in enumerate(templates):
-        mixed = np.array([xxh3_64_intdigest(bytes([number]))], np.uint64)
-        if opening:
-            mixed = _mix(mixed, opening).take(first)
-        features[number] = _mix(mixed, others) >> (64 - FEATURE_BITS)
-    return features.transpose(1, 2, 0), within(is_break) == 0
+    return (sums[high % 2, high] - sums[high % 2, low]) % 10 == 0
+
+
+def segment_features(tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed features of each segment and which segments exist, as the field takes them."""
+    packed = b"".join(map(_DESCRIBED.__getitem__, (BREAK, BREAK, *tokens, BREAK)))
+    facts = np.frombuffer(packed, np.uint64).reshape(len(tokens) + 3, -1)
+    word, fine, coarse, has_letter, is_break, digit_counts = facts.T.copy()
+    # The tokens run along the last axis until the end, since NumPy is slow on short inner loops.
+    last = np.arange(2, len(tokens) + 2)
+    first = np.maximum(last - np.arange(MAX_ENTITY_TOKENS)[:, None], 1)
+
+    def within(values: np.ndarray) -> np.ndarray:
+        totals = values.cumsum()
+        return (totals[2:-1] - (totals - values)[first]).view(np.int64)
+
+    n_digits = np.minimum(within(digit_counts), _MAX_DIGITS)
+    is_long, passes_luhn = n_digits >= _CARD_DIGITS, np.zeros(first.shape, np.int64)
+    if is_long.any():
+        bounds, ends = _running(digit_counts), last[is_long.nonzero()[1]]
+        low, high = bounds[first[is_long]], bounds[ends + 1]
+        passes_luhn[is_long] = _pass_luhn(_digits("".join(tokens)), low, high)
+    digit_kind = (n_digits << 2) + (np.minimum(within(has_letter), 1) << 1) + passes_luhn
+    shape, outline = (RollingHash(shapes).between(first, last + 1) for shapes in (fine, coarse))
+    before = np.arange(-1, len(word) - 1)
+    coarse_before, word_before, two_before = coarse[before], word[before], word[before - 1]
+
+    # What the first token of a segment settles is hashed once per token, not once per segment.
+    def opening(number: int, *parts: np.ndarray) -> np.ndarray:
+        return _slots(_mix(_SEEDS[number], parts))[first]
+
+    def opening_and(number: int, parts: Sequence[np.ndarray], other: np.ndarray) -> np.ndarray:
+        return _slots((_stir(_mix(_SEEDS[number], parts))[first] ^ other) * _MULTIPLIER)
+
+    def whole(number: int, *parts: np.ndarray) -> np.ndarray:
+        return _slots(_mix(_SEEDS[number], parts))
+
+    features = np.empty((len(_SEEDS), *first.shape), np.int32)
+    features[0] = whole(0)
+    features[1] = whole(1, shape)
+    features[2] = whole(2, outline)
+    features[3] = whole(3, shape, passes_luhn.view(np.uint64))
+    features[4], features[5] = (slots[digit_kind] for slots in _DIGIT_SLOTS)
+    features[6] = whole(6, outline, n_digits.view(np.uint64))
+    features[7] = opening_and(7, [coarse], coarse[2:-1])
+    features[8] = opening_and(8, [coarse], word[2:-1])
+    features[9] = opening(9, coarse_before, coarse)
+    features[10] = whole(10, coarse[2:-1], coarse[3:])
+    features[11] = opening(11, word_before, coarse)
+    features[12] = opening_and(12, [word_before], outline)
+    features[13] = opening(13, two_before, word_before, coarse)
+    features[14] = opening_and(14, [two_before, word_before], outline)
+    return features.T, (within(is_break) == 0).T

@@ -6,6 +6,7 @@ come as an array ``[end, extra, feature]`` of hashed numbers for the segment tha
 Label 0 is a single token outside any entity; it scores zero, and so does a step to or from it.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +18,7 @@ FEATURE_BITS = 18
 
 _IMPOSSIBLE = -1e4
 _ROUNDING = 1e-3
+_UNITS = 126
 _BATCH = 32
 
 # The first token of an entity, the token after its last, and its label.
@@ -109,14 +111,25 @@ class SegmentCRF:
         return used, by_weight, by_step[1:, 1:]
 
     @cached_property
-    def _highest_weights(self) -> np.ndarray:
-        """Per feature its weight for the label it favours most; their sum bounds every score."""
-        return self.weights.max(axis=1, initial=_IMPOSSIBLE)
+    def _ceilings(self) -> tuple[np.ndarray, float]:
+        """Per feature its highest weight, rounded up to whole units, and that unit.
+
+        Their sum bounds every score. At a byte each, they fit into a processor's cache.
+        """
+        unit = float(np.abs(self.weights).max(initial=1)) / _UNITS
+        highest = self.weights.max(axis=1, initial=-_UNITS * unit)
+        return np.ceil(highest / unit).astype(np.int8), unit
 
     def candidates(self, features: np.ndarray, allowed: np.ndarray) -> list[tuple[Segment, float]]:
         """The scored entities that could beat leaving their tokens outside, between any others."""
-        bounds = self._highest_weights.take(features.transpose(2, 0, 1)).sum(axis=0)
-        ends, extras = np.nonzero(allowed & (bounds + 2 * self.steps.max() > -_ROUNDING))
+        ceilings, unit = self._ceilings
+        bounds = np.zeros(allowed.T.shape, np.int32)
+        for feature in features.T:
+            bounds += ceilings.take(feature)
+        hopeful = allowed & (bounds.T >= math.floor(-(2 * self.steps.max() + _ROUNDING) / unit))
+        if not hopeful.any():
+            return []
+        ends, extras = np.nonzero(hopeful)
         scores = self._scores(features[ends, extras])
         rows, kinds = np.nonzero(scores + 2 * self.steps.max() > 0)
         segments = np.column_stack([ends[rows] - extras[rows], ends[rows] + 1, kinds + 1])

@@ -26,7 +26,11 @@ class RollingHash:
 
     def at(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """The hashes of the windows that begin at ``starts``."""
-        return (self._sums[starts + length] - self._sums[starts]) * self._rewind[starts]
+        return self.between(starts, starts + length)
+
+    def between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The hashes of the windows from ``starts`` up to ``stops``."""
+        return (self._sums[stops] - self._sums[starts]) * self._rewind[starts]
 
     def every(self, length: int) -> np.ndarray:
         """The hashes of all windows of ``length``, in order."""
