@@ -23,7 +23,10 @@ STORED = SERIES * DAYS
 
 @contextlib.contextmanager
 def rows_moved(spark):
-    """Counts the rows that the enclosed jobs read from files and write to shuffles."""
+    """Counts the rows that the enclosed jobs read from files and write to shuffles.
+
+    ``per_task`` is the most shuffled rows that the tasks of any stage read on average.
+    """
     context, moved = spark.sparkContext, Counter()
 
     def next_stage():
@@ -41,6 +44,8 @@ def rows_moved(spark):
         if context.statusTracker().getStageInfo(stage_id):
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            per_task = stage.shuffleReadRecords() / max(stage.numTasks(), 1)
+            moved["per_task"] = max(moved["per_task"], per_task)
 
 
 @pytest.mark.parametrize("job", [updates.nav_store_upsert, stream_nav_ingest])

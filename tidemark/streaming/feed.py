@@ -12,6 +12,7 @@ from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
 from tidemark.sources.schemas import InputError, Table
 from tidemark.sources.tables import spread
+from tidemark.workspace import sized_for
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,10 @@ def follow(
     apply_batch: Callable[[DataFrame], None],
     pace: Pace = Pace(),
 ) -> None:
-    """Pass each batch of new Parquet files to ``apply_batch``, resuming where ``name`` stopped."""
+    """Pass each batch of new Parquet files to ``apply_batch``, resuming where ``name`` stopped.
+
+    Batches get more tasks the larger the feed and the stored results are when the stream starts.
+    """
     spark, source = outputs.spark, f"{table.name}.parquet"
     if not files.exists(spark, files.child(data_dir, source)):
         raise InputError(f"{data_dir} holds no {source} to follow")
@@ -45,16 +49,17 @@ def follow(
     # As a glob pattern the source may be a single file as well as a folder.
     stream = reader.parquet(files.child(data_dir, "{" + source + "}"))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(lambda batch, _: apply_batch(spread(batch, table)))
         .option("checkpointLocation", outputs.path(f"_streams/{name}"))
         .trigger(**trigger)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with sized_for(spark, files.child(data_dir, source), outputs.folder):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def merge_latest(table: KeyedTable, batch: DataFrame, value: str, stamp: str) -> None:
