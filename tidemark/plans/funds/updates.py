@@ -15,13 +15,14 @@ from tidemark.plans.funds.responses import (
     known_responses,
     read_responses,
     requested_from,
+    response_store,
 )
 from tidemark.plans.funds.schemes import fund_directory
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.sources.outputs import Outputs
-from tidemark.sources.schemas import NAV_QUOTES
-from tidemark.sources.tables import read_table
-from tidemark.workspace import write_table
+from tidemark.sources.schemas import NAV_PAYLOADS, NAV_QUOTES
+from tidemark.sources.tables import read_table, table_paths
+from tidemark.workspace import sized_for, tasks_for, write_table
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +40,8 @@ def nav_changes(payloads: DataFrame, store: KeyedTable) -> DataFrame:
     return superseding(incoming, stored, NAV.row_key, "nav", "fetched_at")
 
 
-def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return overlay(stored.withColumn("change", F.lit("unchanged")), changes, NAV.row_key)
+def _with_changes(stored: DataFrame, changes: DataFrame, min_tasks: int = 1) -> DataFrame:
+    return overlay(stored.withColumn("change", F.lit("unchanged")), changes, NAV.row_key, min_tasks)
 
 
 def _flagged_performance(history: DataFrame) -> DataFrame:
@@ -61,6 +62,11 @@ def affected_performance(store: KeyedTable, changes: DataFrame) -> DataFrame:
     return _flagged_performance(flagged).where("is_refreshed")
 
 
+def _merge_inputs(outputs: Outputs, data_dir: str) -> list[str]:
+    stores = nav_store(outputs), response_store(outputs)
+    return [*table_paths(data_dir, NAV_QUOTES, NAV_PAYLOADS), *[store.path for store in stores]]
+
+
 def _pending_changes(outputs: Outputs, data_dir: str) -> DataFrame:
     """Fill an empty store from the feed, then find what the responses would change in it."""
     spark, store = outputs.spark, nav_store(outputs)
@@ -86,9 +92,11 @@ def nav_store_upsert(
     ``change`` that this run made to each row.
     """
     outputs = Outputs(spark, output_dir)
-    changes, store = _pending_changes(outputs, data_dir), nav_store(outputs)
-    before = store.read()
-    return _with_changes(before, _commit_changes(store, changes))
+    with sized_for(spark, *_merge_inputs(outputs, data_dir)):
+        changes, store = _pending_changes(outputs, data_dir), nav_store(outputs)
+        before = store.read()
+        saved = _commit_changes(store, changes)
+    return _with_changes(before, saved, tasks_for(spark, store.path))
 
 
 def annual_performance_refresh(
