@@ -11,7 +11,7 @@ from tidemark.operators.dedupe import keep_greatest, overlay
 from tidemark.operators.panel import task_count
 from tidemark.sources import files
 from tidemark.sources.schemas import InputError
-from tidemark.workspace import MAX_BROADCAST_ROWS
+from tidemark.workspace import MAX_BROADCAST_ROWS, tasks_for, widen
 
 _COMMITTED = "_COMMITTED"
 _MIN_BUCKETS = 8
@@ -137,7 +137,9 @@ class KeyedTable:
         parts = [[self._part(name, bucket) for name in names] for bucket, names in buckets if names]
         rows = load([paths[0] for paths in parts])
         if changed := [path for paths in parts for path in paths[1:]]:
+            tasks = tasks_for(self.spark, self.path) if wanted is None else 1
+            changes = widen(load(changed), self.keys, tasks)
             # The folders are numbered, so the greatest path holds a key's newest row.
-            rows = overlay(rows, keep_greatest(load(changed), self.keys, ["_file"]), self.keys)
+            rows = overlay(rows, keep_greatest(changes, self.keys, ["_file"]), self.keys)
         # Knowing that there are no rows, Spark leaves out any join with them.
         return (rows if parts else rows.limit(0)).select(*self.schema.names)
