@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 
 from tests.support import assert_close
+from tidemark.operators import packing
 from tidemark.operators.packing import _run
+from tidemark.plans.inflation.arimax import backtest
+from tidemark.plans.inflation.panel import DRIVERS
 
 
 def test_a_batch_of_series_is_not_held_twice():
@@ -20,3 +23,20 @@ def test_a_batch_of_series_is_not_held_twice():
         tracemalloc.stop()
     assert peak < values.nbytes / 2
     assert_close(found.field("mean"), values.mean(1))
+
+
+def test_a_backtest_hands_over_few_series_at_a_time(spark, configure, monkeypatch):
+    def run_small_batch(kernel, arrays, *rest):
+        if len(arrays[0]) > 1000:
+            raise ValueError(f"{len(arrays[0])} series in one batch")
+        return _run(kernel, arrays, *rest)
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(packing, "_run", run_small_batch)
+    panel = spark.range(600 * 84).selectExpr(
+        "id DIV 84 series_id",
+        "add_months(DATE '2014-01-01', int(id % 84)) month_start",
+        *[f"randn({seed * 100}) {name}" for seed, name in enumerate(("cpi", *DRIVERS))],
+    )
+    forms = spark.range(600).selectExpr("id series_id", "0 d", "false with_trend")
+    assert backtest(panel, forms).where("rmse > 0").count() == 600 * 2 * 2
