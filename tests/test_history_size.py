@@ -5,7 +5,9 @@ import json
 import pandas as pd
 
 from tests.support import add_file, moment
-from tidemark.plans.funds.responses import nav_history_extract
+from tests.test_merge_cost import rows_moved
+from tidemark.plans.funds.responses import nav_history_extract, nav_items
+from tidemark.plans.funds.schemes import ATTRIBUTES
 from tidemark.sources.schemas import BROKER_FUNDS, NAV_PAYLOADS, SCHEMES
 
 
@@ -20,3 +22,19 @@ def test_repeated_attributes_take_little_room(spark, tmp_path):
     parts = list(tmp_path.glob("out/nav_history.csv/part-*"))
     assert list(pd.concat(map(pd.read_csv, parts)).amc) == ["House"] * 1000
     assert sum(part.stat().st_size for part in parts) < 15 * 1000
+
+
+def test_items_are_shuffled_compactly_to_their_attributes(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    days = pd.date_range("2010-01-01", periods=5000)
+    data = [{"date": f"{day:%d-%m-%Y}", "nav": f"{10 + i / 7:.4f}"} for i, day in enumerate(days)]
+    body = json.dumps({"meta": {"scheme_code": 7}, "data": data})
+    payloads = spark.createDataFrame([(1, 7, "url", moment(0), 200, body)], NAV_PAYLOADS.schema)
+    directory = spark.range(9).selectExpr("id scheme_code", *[f"'A' {a}" for a in ATTRIBUTES])
+    with rows_moved(spark) as as_text:
+        payloads.repartition(2).collect()
+    with rows_moved(spark) as moved:
+        items = nav_items(payloads, directory).toArrow()
+    assert len(items) == 5000 and items["nav"].null_count == 0
+    # The body moves once as text and once parsed, which compresses about half as well.
+    assert moved["shuffled_bytes"] < 3.3 * as_text["shuffled_bytes"]

@@ -44,6 +44,7 @@ def rows_moved(spark):
         if context.statusTracker().getStageInfo(stage_id):
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+            moved.update(shuffled_bytes=stage.shuffleWriteBytes())
             per_task = stage.shuffleReadRecords() / max(stage.numTasks(), 1)
             moved["per_task"] = max(moved["per_task"], per_task)
 

@@ -1,6 +1,6 @@
 """Asking the NAV service for each scheme's history, and reading its JSON responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.documents import json_integer, json_number, json_spelling, parse_document
@@ -30,20 +30,27 @@ ITEMS_NAME = "nav_items"
 
 _REQUEST = ["requested_code"]
 _RESPONSE = ["fetch_id", *_REQUEST, "url", "fetched_at", "http_status", "body"]
-_BODY_SCHEMA = (
-    "struct<meta: struct<scheme_code: variant>, data: array<struct<date: variant, nav: variant>>>"
-)
+_BODY_SCHEMA = "struct<meta: struct<scheme_code: variant>, data: variant>"
+_ITEMS_SCHEMA = "array<struct<date: variant, nav: variant>>"
+
+
+def _n_items(data: Column) -> Column:
+    """The length of a variant that was a JSON array; null for anything else."""
+    return F.array_size(F.try_variant_get(data, "$", "array<boolean>"))
 
 
 def read_responses(payloads: DataFrame) -> DataFrame:
-    """Add each response's ``scheme_code`` and ``items``, or else the ``problem`` with it."""
+    """Add each response's ``scheme_code`` and ``items``, or else the ``problem`` with it.
+
+    The items stay one variant, which is much smaller in a shuffle than an array of structs.
+    """
     document = F.col("document")
     scheme_code = json_integer(document.meta.scheme_code)
     problem = (
         F.when(~F.col("http_status").eqNullSafe(200), "request_failed")
         .when(document.isNull(), "not_a_json_object")
         .when(scheme_code.isNull(), "no_scheme_code")
-        .when(document.data.isNull(), "no_data_array")
+        .when(_n_items(document.data).isNull(), "no_data_array")
     )
     return payloads.withColumn("document", parse_document("body", _BODY_SCHEMA)).select(
         *payloads.columns,
@@ -63,7 +70,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     nav = F.coalesce(parse_decimal("nav"), json_number(item.nav))
     return (
         responses.withColumn("body", F.when(F.isnotnull("problem"), F.col("body")))
-        .withColumn("item", F.explode_outer("items"))
+        .withColumn("item", F.explode_outer(F.try_variant_get("items", "$", _ITEMS_SCHEMA)))
         .withColumns({"nav_date": json_spelling(item.date), "nav": json_spelling(item.nav)})
         .withColumns({"nav_date": valid_nav_date("nav_date"), "nav": positive(nav)})
         .withColumn("is_item", item.isNotNull())
@@ -144,7 +151,7 @@ def fetch_histories(
     """Send the requests that have no usable response saved yet, and save all answers."""
 
     def answer(batch: DataFrame) -> DataFrame:
-        return read_responses(service(batch)).withColumn("n_items", F.array_size("items"))
+        return read_responses(service(batch)).withColumn("n_items", _n_items(F.col("items")))
 
     response_store(outputs).fetch_missing(requests, answer, per_save)
 
